@@ -13,8 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY_TYPE = "decimal(19,4)"
-_ONE = F.lit(Decimal("1"))
-_STEP = F.lit(Decimal("0.0001"))
+
+
+def _one() -> Column:
+    return F.lit(Decimal("1"))
 
 
 def _c(x: Column | str) -> Column:
@@ -30,7 +32,7 @@ def exact_line_amount(quantity: Column | str, unit_price: Column | str, discount
     q = _c(quantity).cast("decimal(10,4)")
     p = _c(unit_price).cast(MONEY_TYPE)
     d = _c(discount).cast("decimal(5,4)")
-    return q * p * (_ONE - d)
+    return q * p * (_one() - d)
 
 
 def line_total(quantity: Column | str, unit_price: Column | str, discount: Column | str) -> Column:
@@ -65,8 +67,8 @@ def money_div(a: Column | str, b: Column | str) -> Column:
     bn = F.nullif(b, F.lit(0))
     aa, bb = F.abs(a), F.abs(bn)
     q = F.floor(aa / bb, 4)
-    q = F.when(q * bb > aa, q - _STEP).otherwise(q)
-    sign = F.when((a < 0) != (bn < 0), F.lit(Decimal("-1"))).otherwise(_ONE)
+    q = F.when(q * bb > aa, q - F.lit(Decimal("0.0001"))).otherwise(q)
+    sign = F.when((a < 0) != (bn < 0), F.lit(Decimal("-1"))).otherwise(_one())
     return (q * sign).cast(MONEY_TYPE)
 
 
