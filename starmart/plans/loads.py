@@ -74,6 +74,13 @@ def _stage_entity(entity: str, src: Mapping[str, DataFrame], start: int, end: in
         return stage_products(root, src["categories"], src["suppliers"])
     if entity == "shippers":
         return stage_shippers(root)
+    if start > 0:
+        # Orders whose header or any line changed in the window. Lines already
+        # in the fact are never updated, so a changed line still does not
+        # reach the fact, but a line added to an old order is appended.
+        lines = version_window(src["order_details"], start, end).select("order_id")
+        changed = root.select("order_id").unionByName(lines).distinct()
+        root = src[ROOT_TABLE[entity]].join(changed, "order_id", "left_semi")
     return stage_orders(root, src["order_details"])
 
 
@@ -102,7 +109,8 @@ def run_batch(
     result = LoadResult(batch_id)
 
     with log.step("capture_window_ends", "watermarks") as st:
-        ends = high_water_marks({e: src[ROOT_TABLE[e]] for e in ENTITIES})
+        ends = high_water_marks({**{e: src[ROOT_TABLE[e]] for e in ENTITIES}, "order_details": src["order_details"]})
+        ends["orders"] = max(ends["orders"], ends.pop("order_details"))
         st.notes = ", ".join(f"{e}: {starts.get(e, 0)} -> {ends[e]}" for e in ENTITIES)
     todo = [e for e in ENTITIES if ends[e] > int(starts.get(e, 0))]
     if "orders" not in todo and extra_changed_orders is not None and not extra_changed_orders.isEmpty():
@@ -242,9 +250,10 @@ def incremental_load(
 ) -> LoadResult:
     """Load only rows changed since the stored watermarks (0 when absent).
 
-    An entity whose maximum version did not move is skipped. A changed order
-    header restages all its current lines; a change to a line alone is not
-    seen unless its order is passed in ``extra_changed_orders``.
+    An entity whose maximum version did not move is skipped. An order whose
+    header or any line changed restages all its current lines; only lines not
+    yet in the fact are appended, so a change to an already loaded line is
+    not seen. ``extra_changed_orders`` names further orders to restage.
     """
     marks = wh.watermarks()
     starts = {e: int(marks.get(e, {}).get("last_row_version", 0)) for e in ENTITIES}
