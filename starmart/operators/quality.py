@@ -134,58 +134,45 @@ def gate_findings(
     dims: Mapping[str, DataFrame],
     now: datetime,
 ) -> dict[str, int]:
-    """Offending-row count of each of the ten gate checks.
+    """Offending-row count of each of the ten gate checks, from one Spark job.
 
     Checks of one staged table share one aggregate; orphan checks are anti
-    joins of distinct staged keys against the dimension's keys.
+    joins of distinct staged keys against the dimension's keys. The one-row
+    results are unioned so all checks run as stages of a single job and only
+    ten numbers reach the driver.
     """
     cust, emp, prod, orders = stg["customer"], stg["employee"], stg["product"], stg["order"]
-    c = cust.agg(
-        F.count_if(is_blank("customer_id") | is_blank("company_name")).alias("customer_required"),
-    ).first()
-    dup = cust.groupBy("customer_id").count().filter(F.col("count") > 1).limit(1).count()
-    e = emp.agg(
-        F.count_if(F.col("employee_id").isNull() | is_blank("first_name") | is_blank("last_name")).alias("x")
-    ).first()
     nowlit = F.lit(now).cast("timestamp_ntz")
-    o = orders.agg(
-        F.count_if(
-            (F.col("unit_price") < 0) | (F.col("quantity") <= 0) | ~F.col("discount").between(0, 1)
-        ).alias("ranges"),
-        F.count_if(F.col("order_date") > nowlit).alias("future"),
-        F.count_if(F.col("required_date") < F.col("order_date")).alias("req"),
-    ).first()
-    p = prod.agg(F.count_if(F.col("category_name").isNull() | F.col("supplier_name").isNull()).alias("x")).first()
+
+    def one(name: str, df: DataFrame, agg: Column) -> DataFrame:
+        return df.agg(agg.cast("long").alias("n")).select(F.lit(name).alias("check"), "n")
+
+    def rows(name: str, df: DataFrame) -> DataFrame:
+        return one(name, df, F.count(F.lit(1)))
 
     cur = dims["customer"].filter(F.col("is_current")).select(F.col("customer_id").alias("_k"))
-    oc = (
-        orders.filter(F.col("customer_id").isNotNull())
-        .select(F.upper(F.trim("customer_id")).alias("_k"))
-        .distinct()
-        .join(cur, "_k", "left_anti")
-        .limit(1)
-        .count()
-    )
-    op = (
-        orders.filter(F.col("product_id").isNotNull()).select("product_id").distinct()
-        .join(dims["product"].select("product_id"), "product_id", "left_anti").limit(1).count()
-    )
-    oe = (
-        orders.filter(F.col("employee_id").isNotNull()).select("employee_id").distinct()
-        .join(dims["employee"].select("employee_id"), "employee_id", "left_anti").limit(1).count()
-    )
-    return {
-        "customer_required": int(c["customer_required"] or 0),
-        "customer_duplicates": int(dup),
-        "employee_required": int(e["x"] or 0),
-        "order_ranges": int(o["ranges"] or 0),
-        "orphan_customers": int(oc),
-        "orphan_products": int(op),
-        "orphan_employees": int(oe),
-        "future_orders": int(o["future"] or 0),
-        "required_before_order": int(o["req"] or 0),
-        "product_lookups": int(p["x"] or 0),
-    }
+    parts = [
+        one("customer_required", cust, F.count_if(is_blank("customer_id") | is_blank("company_name"))),
+        rows("customer_duplicates", cust.groupBy("customer_id").count().filter(F.col("count") > 1)),
+        one("employee_required", emp,
+            F.count_if(F.col("employee_id").isNull() | is_blank("first_name") | is_blank("last_name"))),
+        one("order_ranges", orders, F.count_if(
+            (F.col("unit_price") < 0) | (F.col("quantity") <= 0) | ~F.col("discount").between(0, 1))),
+        rows("orphan_customers", orders.filter(F.col("customer_id").isNotNull())
+             .select(F.upper(F.trim("customer_id")).alias("_k")).distinct().join(cur, "_k", "left_anti")),
+        rows("orphan_products", orders.filter(F.col("product_id").isNotNull()).select("product_id").distinct()
+             .join(dims["product"].select("product_id"), "product_id", "left_anti")),
+        rows("orphan_employees", orders.filter(F.col("employee_id").isNotNull()).select("employee_id").distinct()
+             .join(dims["employee"].select("employee_id"), "employee_id", "left_anti")),
+        one("future_orders", orders, F.count_if(F.col("order_date") > nowlit)),
+        one("required_before_order", orders, F.count_if(F.col("required_date") < F.col("order_date"))),
+        one("product_lookups", prod, F.count_if(F.col("category_name").isNull() | F.col("supplier_name").isNull())),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    found = {r["check"]: int(r["n"] or 0) for r in out.collect()}
+    return {name: found.get(name, 0) for name, _, _ in GATE_CHECKS}
 
 
 def gate_verdict(findings: Mapping[str, int]) -> dict[str, int | str]:

@@ -11,6 +11,7 @@ one-row verdict and watermark marks ever reach the driver.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -120,11 +121,12 @@ def run_batch(
     if not todo:
         with log.step("skip_unchanged", None) as st:
             st.status = "SKIPPED"
+        log.flush()
         return result
 
-    # 1. Stage the windows; each staged table is written and read back.
-    staged: dict[str, DataFrame] = {}
-    for e in todo:
+    # 1. Stage the windows; each staged table is written and read back. The
+    # entities are independent, so their jobs are submitted concurrently.
+    def stage(e: str) -> DataFrame:
         with log.step(f"stage_{e}", f"staging/{e}") as st:
             df = _stage_entity(e, src, int(starts.get(e, 0)), ends[e])
             if e == "orders" and extra_changed_orders is not None:
@@ -137,7 +139,9 @@ def run_batch(
                 df = validate_rows(df, allowed_countries=allowed_countries)
             df = df.withColumns({"batch_id": F.lit(batch_id).cast("long"), "loaded_at": F.lit(now).cast("timestamp_ntz")})
             st.rows_extracted = wh.write_snapshot(f"staging/{e}", df, batch_id)
-            staged[e] = wh.read_snapshot(f"staging/{e}", batch_id)
+            return wh.read_snapshot(f"staging/{e}", batch_id)
+
+    staged: dict[str, DataFrame] = dict(zip(todo, _concurrently(stage, todo)))
 
     # 2. Row rules on customers: one error record per rejected row.
     if "customers" in staged:
@@ -171,10 +175,9 @@ def run_batch(
             if fail_on_error and verdict["error_count"] > 0:
                 raise QualityGateFailed(st.notes)
 
-    # 4. Dimension merges: type 2 for customers, type 1 for the others.
-    for e in ("customers", "employees", "products", "shippers"):
-        if e not in staged:
-            continue
+    # 4. Dimension merges: type 2 for customers, type 1 for the others; the
+    # four dimensions are independent and merge concurrently.
+    def merge(e: str) -> DataFrame:
         d = DIM_OF_ENTITY[e]
         with log.step(f"merge_dim_{d}", f"dim_{d}") as st:
             if e == "customers":
@@ -188,7 +191,11 @@ def run_batch(
                 st.rows_inserted = res.counts["inserted"]
                 st.rows_updated = res.counts["updated"]
             wh.write_snapshot(f"dim_{d}", res.dimension, batch_id)
-            dims[d] = wh.read_snapshot(f"dim_{d}", batch_id)
+            return wh.read_snapshot(f"dim_{d}", batch_id)
+
+    to_merge = [e for e in ("customers", "employees", "products", "shippers") if e in staged]
+    for e, merged in zip(to_merge, _concurrently(merge, to_merge)):
+        dims[DIM_OF_ENTITY[e]] = merged
 
     # 5. Calendar and 6. fact lines.
     if "orders" in staged:
@@ -206,12 +213,28 @@ def run_batch(
             result.fact_rows = st.rows_inserted
 
     # 7. Commit: watermarks last.
+    log.flush()
     with log.step("advance_watermarks", "watermarks") as st:
         wh.write_watermarks(result.marks, batch_id, now, micro_batch_id)
         st.rows_inserted = len(result.marks)
+    log.flush()
     return result
 
 
+def _concurrently(fn, items: list) -> list:
+    """Run ``fn`` over ``items`` on driver threads, so independent Spark jobs overlap.
+
+    Results come back in input order; the first error is re-raised after all
+    calls finished.
+    """
+    if len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        futures = [pool.submit(fn, x) for x in items]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
 def _empty_like(wh: Warehouse, entity: str) -> DataFrame:
     schema = {
         "customers": "customer_id string, company_name string",
@@ -306,6 +329,8 @@ def seed_dimensions(
             marks[entity] = 0
     if not seeded:
         return wh.spark.createDataFrame([], "dimension string, business_id string, copies bigint")
+    log.flush()
     with log.step("advance_watermarks", "watermarks") as st:
         wh.write_watermarks(marks, batch_id, now)
+    log.flush()
     return seed_summary(seeded)

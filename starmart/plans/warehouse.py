@@ -18,6 +18,7 @@ pruning on ``etl_batch_id``). This assumes one writer per warehouse.
 
 from __future__ import annotations
 
+import threading
 import traceback
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -121,6 +122,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._marks_cache: list | None = None
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -131,27 +133,38 @@ class Warehouse:
         df = _read_or_none(self.spark, self.table_path("watermarks"), WATERMARK_SCHEMA)
         return df if df is not None else self.spark.createDataFrame([], WATERMARK_SCHEMA)
 
+    def _mark_rows(self) -> list:
+        """All watermark rows, read once and kept until this object writes new ones.
+
+        The table holds a handful of rows per finished batch, so it is small
+        control data, not warehouse data.
+        """
+        if self._marks_cache is None:
+            self._marks_cache = self.watermark_rows().collect()
+        return self._marks_cache
+
+    def refresh(self) -> None:
+        """Forget cached control state (after another writer committed a batch)."""
+        self._marks_cache = None
+
     def committed_batches(self) -> list[int]:
-        """Ids of batches whose watermark rows exist (small: one per batch)."""
-        rows = self.watermark_rows().select("batch_id").distinct().collect()
-        return sorted(int(r["batch_id"]) for r in rows)
+        """Ids of batches whose watermark rows exist."""
+        return sorted({int(r["batch_id"]) for r in self._mark_rows()})
 
     def watermarks(self) -> dict[str, dict]:
         """Latest stored version, batch and micro-batch per entity."""
-        rows = (
-            self.watermark_rows()
-            .groupBy("table_name")
-            .agg(F.max_by(F.struct("last_row_version", "batch_id", "micro_batch_id"), "batch_id").alias("w"))
-            .collect()
-        )
-        return {
-            r["table_name"]: {
-                "last_row_version": int(r["w"]["last_row_version"] or 0),
-                "batch_id": int(r["w"]["batch_id"]),
-                "micro_batch_id": r["w"]["micro_batch_id"],
+        out: dict[str, dict] = {}
+        for r in sorted(self._mark_rows(), key=lambda r: int(r["batch_id"])):
+            out[r["table_name"]] = {
+                "last_row_version": int(r["last_row_version"] or 0),
+                "batch_id": int(r["batch_id"]),
+                "micro_batch_id": r["micro_batch_id"],
             }
-            for r in rows
-        }
+        return out
+
+    def last_micro_batch(self) -> int | None:
+        ids = [int(r["micro_batch_id"]) for r in self._mark_rows() if r["micro_batch_id"] is not None]
+        return max(ids) if ids else None
 
     def last_version(self, entity: str) -> int:
         return int(self.watermarks().get(entity, {}).get("last_row_version", 0))
@@ -174,6 +187,7 @@ class Warehouse:
         self.spark.createDataFrame(rows, WATERMARK_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.table_path("watermarks")
         )
+        self._marks_cache = None
 
     # -- snapshots ----------------------------------------------------------
 
@@ -244,8 +258,11 @@ class StepRecord:
 class RunLog:
     """Execution and error logging for one batch.
 
-    Each step appends one execution-log row when it ends. A step that raises
-    is logged as ``FAILED`` with an error-log row, and the error is re-raised.
+    Each step adds one execution-log row when it ends. Rows are buffered and
+    written by ``flush`` (the loads flush before they commit and after), so a
+    batch writes a few log files rather than one per step. A step that raises
+    is logged as ``FAILED`` with an error-log row, flushed at once, and the
+    error is re-raised.
     """
 
     def __init__(self, wh: Warehouse, batch_id: int, clock=datetime.now):
@@ -257,25 +274,38 @@ class RunLog:
         r = wh.error_log().agg(F.max("error_id").alias("m")).first()
         self._next_err = int(r["m"] or 0) + 1
         self.steps: list[dict] = []
+        self._pending: dict[str, tuple[T.StructType, list[tuple]]] = {}
+        # Steps may run on several driver threads at once.
+        self._lock = threading.RLock()
 
     def _now(self) -> datetime:
         return self.clock().replace(microsecond=0)
 
     def _append(self, table: str, rows: list[tuple], schema: T.StructType) -> None:
-        self.wh.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
-            self.wh.table_path(table)
-        )
+        with self._lock:
+            self._pending.setdefault(table, (schema, []))[1].extend(rows)
+
+    def flush(self) -> None:
+        """Write the buffered execution and error rows (one small file per table)."""
+        with self._lock:
+            pending, self._pending = self._pending, {}
+        for table, (schema, rows) in pending.items():
+            if rows:
+                self.wh.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
+                    self.wh.table_path(table)
+                )
 
     def log_errors(self, procedure: str, execution_id: int | None, messages: list[tuple[str, int, int, str | None]]):
-        """Append error-log rows: (message, number, severity, affected object)."""
+        """Buffer error-log rows: (message, number, severity, affected object)."""
         if not messages:
             return
         now = self._now()
         rows = []
-        for msg, number, severity, obj in messages:
-            rows.append((self._next_err, self.batch_id, execution_id, procedure, now, msg, number, severity, 1, None,
-                         "order-entry", obj, None))
-            self._next_err += 1
+        with self._lock:
+            for msg, number, severity, obj in messages:
+                rows.append((self._next_err, self.batch_id, execution_id, procedure, now, msg, number, severity, 1,
+                             None, "order-entry", obj, None))
+                self._next_err += 1
         self._append("error_log", rows, ERROR_LOG_SCHEMA)
 
     def log_error_frame(self, procedure: str, execution_id: int | None, errors: DataFrame) -> int:
@@ -313,8 +343,9 @@ class RunLog:
     def step(self, procedure: str, target: str | None = None):
         rec = StepRecord(procedure, target)
         start = self._now()
-        exec_id = self._next_exec
-        self._next_exec += 1
+        with self._lock:
+            exec_id = self._next_exec
+            self._next_exec += 1
         rec.execution_id = exec_id
         try:
             yield rec
@@ -329,6 +360,7 @@ class RunLog:
                 EXECUTION_LOG_SCHEMA,
             )
             self.log_errors(procedure, exec_id, [(msg, 50000, 16, target)])
+            self.flush()
             raise
         end = self._now()
         row = (exec_id, self.batch_id, procedure, start, end, int((end - start).total_seconds()), rec.status,
