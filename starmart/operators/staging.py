@@ -190,10 +190,13 @@ def stage_shippers(shippers: DataFrame) -> DataFrame:
 def distinct_lines(order_details: DataFrame) -> DataFrame:
     """Order lines with repeated deliveries of the same line removed.
 
-    Rows equal in (order_id, product_id) are copies, so one per key is kept;
-    the highest version wins if copies ever differ.
+    Rows equal in (order_id, product_id) are copies of one line, so a plain
+    ``distinct`` over the line's columns removes them. It runs as a hash
+    aggregate on grouping keys only, with map-side de-duplication before the
+    shuffle; audit columns are left out so copies written at different times
+    still collapse.
     """
-    return latest_per_key(order_details, ["order_id", "product_id"])
+    return order_details.select("order_id", "product_id", "unit_price", "quantity", "discount").distinct()
 
 
 def stage_orders(order_headers: DataFrame, order_details: DataFrame) -> DataFrame:
