@@ -74,15 +74,65 @@ def customer_changes(src: Mapping[str, DataFrame], start: int, end: int | None =
     )
     joined = cust.join(bridge, "_k", "left").join(demo, ci_key("customer_type_id") == F.col("_t"), "left")
 
-    def inwin(c: str):
-        cond = F.col(c) > F.lit(int(start))
-        if end is not None:
-            cond = cond & (F.col(c) <= F.lit(int(end)))
-        return F.coalesce(cond, F.lit(False))
-
-    return joined.filter(inwin("row_version") | inwin("_bv") | inwin("_dv")).drop("_k", "_t", "_bv", "_dv")
+    changed = _in_window("row_version", start, end) | _in_window("_bv", start, end) | _in_window("_dv", start, end)
+    return joined.filter(changed).drop("_k", "_t", "_bv", "_dv")
 
 
 def changed_keys(df: DataFrame, key: str, start: int, end: int | None = None) -> DataFrame:
     """Distinct business keys of rows in the window."""
     return version_window(df, start, end).select(key).distinct()
+
+
+def _in_window(col: str, start: int, end: int | None):
+    cond = F.col(col) > F.lit(int(start))
+    if end is not None:
+        cond = cond & (F.col(col) <= F.lit(int(end)))
+    return F.coalesce(cond, F.lit(False))
+
+
+def employee_changes(src: Mapping[str, DataFrame], start: int, end: int | None = None) -> DataFrame:
+    """Employees whose own row, a territory assignment or a territory changed in the window.
+
+    One row per (employee, territory): full name, manager name (left join,
+    the manager's own version is not watched), territory description and
+    region id (inner joins).
+    """
+    emp = src["employees"]
+    mgr = emp.select(
+        F.col("employee_id").alias("_mid"),
+        F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("manager_name"),
+    )
+    bridge = src["employee_territories"].select(
+        "employee_id", ci_key("territory_id").alias("_tk"), F.col("row_version").alias("_bv")
+    )
+    terr = F.broadcast(src["territories"].select(
+        ci_key("territory_id").alias("_tk"), "territory_id", F.rtrim("territory_description").alias("territory_description"),
+        "region_id", F.col("row_version").alias("_tv"),
+    ))
+    j = (
+        emp.join(bridge, "employee_id")
+        .join(terr, "_tk")
+        .join(mgr, emp["reports_to"] == mgr["_mid"], "left")
+    )
+    changed = _in_window("row_version", start, end) | _in_window("_bv", start, end) | _in_window("_tv", start, end)
+    return j.filter(changed).select(
+        "employee_id", F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name"),
+        "title", "manager_name", "territory_id", "territory_description", "region_id", "row_version",
+    )
+
+
+def product_changes(src: Mapping[str, DataFrame], start: int, end: int | None = None) -> DataFrame:
+    """Products whose own row, category or supplier changed in the window (inner joins)."""
+    p = src["products"]
+    c = F.broadcast(src["categories"].select(
+        F.col("category_id").alias("_cid"), "category_name", F.col("row_version").alias("_cv")))
+    s = src["suppliers"].select(
+        F.col("supplier_id").alias("_sid"), F.col("company_name").alias("supplier_name"), F.col("row_version").alias("_sv"))
+    j = p.join(c, p["category_id"] == c["_cid"]).join(s, p["supplier_id"] == s["_sid"])
+    changed = _in_window("row_version", start, end) | _in_window("_cv", start, end) | _in_window("_sv", start, end)
+    return j.filter(changed).drop("_cid", "_cv", "_sid", "_sv")
+
+
+def shipper_changes(src: Mapping[str, DataFrame], start: int, end: int | None = None) -> DataFrame:
+    """Id, name, phone and version of shippers changed in the window."""
+    return version_window(src["shippers"], start, end).select("shipper_id", "company_name", "phone", "row_version")

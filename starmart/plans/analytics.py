@@ -395,6 +395,27 @@ MEASURES = {
     "total_units_sold": lambda: F.sum("quantity").cast(UNITS_TYPE),
     "total_discount": lambda: F.sum("discount").cast("decimal(15,4)"),
     "total_order_sales": lambda: F.sum("order_total").cast(MONEY_TYPE),
+    "total_units": lambda: F.sum("quantity").cast(UNITS_TYPE),
+    "orders": lambda: F.countDistinct("order_id").cast("long"),
+}
+
+# Where each sliceable attribute lives: (dimension, column in it).
+SLICE_ATTRIBUTES = {
+    "customer_id": ("customer", "customer_id"),
+    "company_name": ("customer", "company_name"),
+    "city": ("customer", "city"),
+    "country": ("customer", "country"),
+    "product_name": ("product", "product_name"),
+    "category_name": ("product", "category_name"),
+    "supplier_name": ("product", "supplier_name"),
+    "full_name": ("employee", "full_name"),
+    "title": ("employee", "title"),
+    "shipper_name": ("shipper", "company_name"),
+    "year": ("date", "year"),
+    "quarter": ("date", "quarter"),
+    "quarter_name": ("date", "quarter_name"),
+    "month": ("date", "month"),
+    "month_name": ("date", "month_name"),
 }
 
 
@@ -405,36 +426,50 @@ def core_measures(wh: Warehouse) -> DataFrame:
     j = f.join(prod, "product_key").withColumn(
         "order_year", F.when(F.col("date_key_order") > 0, (F.col("date_key_order") / 10000).cast("int"))
     )
-    return j.groupBy("order_year", "category_name").agg(*[m().alias(k) for k, m in MEASURES.items()])
-
-
-def slice_measures(wh: Warehouse, by: tuple[str, str] = ("country", "category_name"), subtotals: bool = True) -> DataFrame:
-    """Sales and units by customer country and category with a rollup.
-
-    ``level`` is the grouping id: 0 for detail rows, 1 for country subtotals,
-    3 for the grand total.
+    names = ("total_sales", "total_units_sold", "total_discount", "total_order_sales")
+    return j.groupBy("order_year", "category_name").agg(*[MEASURES[k]().alias(k) for k in names])
+
+
+def slice_measures(
+    wh: Warehouse,
+    by: tuple[str, ...] = ("country", "category_name"),
+    measures: tuple[str, ...] = ("total_sales", "total_units"),
+    subtotals: str | None = "rollup",
+    role: str = "order",
+    filters: Column | None = None,
+) -> DataFrame:
+    """Measures by any dimension attributes, joining only the dimensions named.
+
+    ``subtotals`` is ``"rollup"``, ``"cube"`` or None; with subtotals, ``level``
+    is the grouping id (0 for detail rows; for a rollup of two attributes, 1
+    for first-attribute subtotals and 3 for the grand total). Date attributes
+    come from the calendar through the ``role`` date key (order, required or
+    shipped); the unknown date is a group of its own (year 1900). Customer
+    attributes come from the version the fact row points at.
     """
     f = _fact(wh)
-    cust = wh.dimension("customer").select("customer_key", "country")
-    prod = wh.dimension("product").select("product_key", "category_name")
-    j = f.join(cust, "customer_key", "left").join(prod, "product_key", "left")
-    grouped = j.rollup(*by) if subtotals else j.groupBy(*by)
-    return grouped.agg(
-        F.grouping_id(*by).cast("int").alias("level"),
-        F.sum("line_total").cast(MONEY_TYPE).alias("total_sales"),
-        F.sum("quantity").cast(UNITS_TYPE).alias("total_units"),
-    ).select("level", *by, "total_sales", "total_units")
+    needed = {SLICE_ATTRIBUTES[a][0] for a in by}
+    keys = {"customer": "customer_key", "product": "product_key", "employee": "employee_key", "shipper": "shipper_key"}
+    for dim in sorted(needed - {"date"}):
+        cols = {SLICE_ATTRIBUTES[a][1]: a for a in by if SLICE_ATTRIBUTES[a][0] == dim}
+        d = wh.dimension(dim).select(keys[dim], *[F.col(c).alias(a) for c, a in cols.items()])
+        f = f.join(F.broadcast(d) if dim == "shipper" else d, keys[dim], "left")
+    if "date" in needed:
+        cal = _cal(wh)
+        cols = [F.col(SLICE_ATTRIBUTES[a][1]).alias(a) for a in by if SLICE_ATTRIBUTES[a][0] == "date"]
+        f = f.join(cal.select("date_key", *cols), f[f"date_key_{role}"] == cal["date_key"], "left")
+    if filters is not None:
+        f = f.filter(filters)
+    aggs = [MEASURES[m]().alias(m) for m in measures]
+    if subtotals is None:
+        return f.groupBy(*by).agg(*aggs)
+    grouped = f.rollup(*by) if subtotals == "rollup" else f.cube(*by)
+    return grouped.agg(F.grouping_id(*by).cast("int").alias("level"), *aggs).select("level", *by, *measures)
 
 
 def measures_by_date_role(wh: Warehouse, role: str = "shipped") -> DataFrame:
     """Sales, units and orders per calendar year and month of another date role."""
-    f = _fact(wh)
-    cal = _cal(wh)
-    j = f.join(cal, f[f"date_key_{role}"] == cal["date_key"])
-    return j.groupBy("year", "month").agg(
-        F.sum("line_total").cast(MONEY_TYPE).alias("total_sales"),
-        F.sum("quantity").cast(UNITS_TYPE).alias("total_units"), orders().alias("orders"),
-    )
+    return slice_measures(wh, ("year", "month"), ("total_sales", "total_units", "orders"), None, role)
 
 
 # ---------------------------------------------------------------------------

@@ -32,6 +32,7 @@ from starmart.operators.quality import (
     validate_rows,
 )
 from starmart.operators.staging import (
+    reconcile_extract,
     stage_customers,
     stage_employees,
     stage_orders,
@@ -139,6 +140,10 @@ def run_batch(
                 df = validate_rows(df, allowed_countries=allowed_countries)
             df = df.withColumns({"batch_id": F.lit(batch_id).cast("long"), "loaded_at": F.lit(now).cast("timestamp_ntz")})
             st.rows_extracted = wh.write_snapshot(f"staging/{e}", df, batch_id)
+            if e == "customers":
+                window = version_window(src["customers"], int(starts.get(e, 0)), ends[e]).count()
+                rec = reconcile_extract(window, st.rows_extracted, int(starts.get(e, 0)), ends[e])
+                st.notes = ", ".join(f"{k} {v}" for k, v in rec.items())
             return wh.read_snapshot(f"staging/{e}", batch_id)
 
     staged: dict[str, DataFrame] = dict(zip(todo, _concurrently(stage, todo)))

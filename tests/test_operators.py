@@ -152,3 +152,18 @@ def test_approx_active_customers_exact_when_small_and_close_when_large(spark):
     assert got[(2020, 1)].active_customers == exact[1][0]
     assert abs(got[(2020, 2)].active_customers - exact[2][0]) / exact[2][0] < 0.05
     assert abs(got[(2020, 2)].active_orders - exact[2][1]) / exact[2][1] < 0.05
+
+
+def test_change_feeds_watch_joined_rows(spark):
+    from starmart.operators.changes import product_changes, version_window
+
+    products = spark.createDataFrame(
+        [(1, "A", 10, 1, 5), (2, "B", 10, 2, 5), (3, "C", 11, 1, 50)],
+        "product_id long, product_name string, supplier_id long, category_id long, row_version long")
+    categories = spark.createDataFrame([(1, "Cat1", 5), (2, "Cat2", 40)], "category_id long, category_name string, row_version long")
+    suppliers = spark.createDataFrame([(10, "S10", 5), (11, "S11", 5)], "supplier_id long, company_name string, row_version long")
+    src = {"products": products, "categories": categories, "suppliers": suppliers}
+    # Only category 2 changed inside (20, 60]: its product is emitted, as is product 3 whose own row changed.
+    assert sorted(r.product_id for r in product_changes(src, 20, 60).collect()) == [2, 3]
+    edges = spark.createDataFrame([(v,) for v in (20, 21, 60, 61)], "row_version long")
+    assert sorted(r.row_version for r in version_window(edges, 20, 60).collect()) == [21, 60]
