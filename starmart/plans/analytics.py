@@ -59,6 +59,32 @@ def discount_amount() -> Column:
     return F.round(F.sum(exact_discount_amount("quantity", "unit_price", "discount")), 4).cast(MONEY_TYPE)
 
 
+def per_key_totals(f: DataFrame, key: str) -> DataFrame:
+    """Additive totals per surrogate key, combined map-side before any shuffle.
+
+    Every order has one customer, employee and shipper, so order counts per
+    key add up exactly to order counts of any grouping of keys. Joining these
+    per-key rows (one per key) to a dimension keeps a hot key out of the join.
+    """
+    return f.groupBy(key).agg(
+        F.countDistinct("order_id").alias("_orders"),
+        F.sum("line_total").alias("_rev"),
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum("quantity").alias("_units"),
+        F.sum("freight").alias("_freight"),
+    )
+
+
+def _rolled() -> list[Column]:
+    return [
+        F.sum("_orders").cast("long").alias("orders"),
+        F.sum("_rev").cast(MONEY_TYPE).alias("revenue"),
+        F.sum("_lines").alias("_lines"),
+        F.sum("_units").cast(UNITS_TYPE).alias("units"),
+        F.sum("_freight").alias("_freight"),
+    ]
+
+
 def key_to_date(k: Column) -> Column:
     """Calendar key ``yyyymmdd`` back to a date (null for key 0 or null)."""
     return F.when(k > 0, F.to_date(k.cast("string"), "yyyyMMdd"))
@@ -225,23 +251,20 @@ def monthly_yoy_growth(wh: Warehouse) -> DataFrame:
 
 def top_customers(wh: Warehouse, n: int = 10) -> DataFrame:
     """The ``n`` current customers with the highest revenue (the unknown member competes)."""
-    f = _fact(wh)
     cur = wh.dimension("customer").filter(F.col("is_current")).select("customer_key", "customer_id", "company_name", "country")
-    g = f.drop("customer_id").join(cur, "customer_key").groupBy("customer_id", "company_name", "country").agg(
-        orders().alias("orders"), revenue().alias("revenue"), avg_line().alias("avg_line")
-    )
+    g = per_key_totals(_fact(wh), "customer_key").join(cur, "customer_key").groupBy(
+        "customer_id", "company_name", "country").agg(*_rolled())
     t = _top(g, n, [F.col("revenue").desc(), F.col("customer_id").asc()])
-    return t.select("rank_no", "customer_id", "company_name", "country", "orders", "revenue", "avg_line")
+    return t.select("rank_no", "customer_id", "company_name", "country", "orders", "revenue",
+                    money_div(F.col("revenue"), F.col("_lines")).alias("avg_line"))
 
 
 def sales_by_country(wh: Warehouse) -> DataFrame:
-    f = _fact(wh)
     cur = wh.dimension("customer").filter(F.col("is_current")).select("customer_key", "customer_id", "country")
-    j = f.drop("customer_id").join(cur, "customer_key")
-    return j.groupBy("country").agg(
-        F.countDistinct("customer_id").cast("long").alias("customers"), orders().alias("orders"),
-        revenue().alias("revenue"), avg_line().alias("avg_line"),
-    )
+    g = per_key_totals(_fact(wh), "customer_key").join(cur, "customer_key").groupBy("country").agg(
+        F.countDistinct("customer_id").cast("long").alias("customers"), *_rolled())
+    return g.select("country", "customers", "orders", "revenue",
+                    money_div(F.col("revenue"), F.col("_lines")).alias("avg_line"))
 
 
 def _scalable_rank(df: DataFrame, col: str, out: str) -> DataFrame:
@@ -260,19 +283,18 @@ def _scalable_rank(df: DataFrame, col: str, out: str) -> DataFrame:
 
 def employee_ranking(wh: Warehouse) -> DataFrame:
     """Employees grouped by full name and title, ranked by revenue with gaps after ties."""
-    f = _fact(wh)
     emp = wh.dimension("employee").select("employee_key", "full_name", "title")
-    j = f.join(emp, "employee_key")
-    g = j.groupBy("full_name", "title").agg(orders().alias("orders"), revenue().alias("revenue"))
+    g = per_key_totals(_fact(wh), "employee_key").join(emp, "employee_key").groupBy("full_name", "title").agg(
+        *_rolled()).select("full_name", "title", "orders", "revenue")
     return _scalable_rank(g, "revenue", "revenue_rank").select("full_name", "title", "orders", "revenue", "revenue_rank")
 
 
 def category_revenue_share(wh: Warehouse) -> DataFrame:
-    f = _fact(wh)
     prod = wh.dimension("product").select("product_key", F.coalesce("category_name", F.lit("Unknown")).alias("category_name"))
-    j = f.join(prod, "product_key")
-    g = j.groupBy("category_name").agg(
-        F.countDistinct("product_key").cast("long").alias("products"), units().alias("units"), revenue().alias("revenue")
+    per_product = _fact(wh).groupBy("product_key").agg(F.sum("quantity").alias("_u"), F.sum("line_total").alias("_r"))
+    g = per_product.join(prod, "product_key").groupBy("category_name").agg(
+        F.countDistinct("product_key").cast("long").alias("products"),
+        F.sum("_u").cast(UNITS_TYPE).alias("units"), F.sum("_r").cast(MONEY_TYPE).alias("revenue"),
     )
     total = F.sum("revenue").over(Window.partitionBy())
     share = F.when(total != 0, percent_2dp(money_div(F.col("revenue"), total)))
@@ -311,21 +333,19 @@ def discount_bands(wh: Warehouse) -> DataFrame:
 
 
 def order_value_by_country(wh: Warehouse) -> DataFrame:
-    f = _fact(wh)
     cur = wh.dimension("customer").filter(F.col("is_current")).select("customer_key", "country")
-    g = f.join(cur, "customer_key").groupBy("country").agg(orders().alias("orders"), revenue().alias("revenue"))
+    g = per_key_totals(_fact(wh), "customer_key").join(cur, "customer_key").groupBy("country").agg(*_rolled())
     rpo = F.round(money_div(F.col("revenue"), F.col("orders")), 2).cast("decimal(19,2)")
     return g.select("country", "orders", "revenue", rpo.alias("revenue_per_order"))
 
 
 def shipper_performance(wh: Warehouse) -> DataFrame:
-    f = _fact(wh)
     shp = F.broadcast(wh.dimension("shipper").select("shipper_key", F.col("company_name").alias("shipper_name")))
-    g = f.join(shp, "shipper_key").groupBy("shipper_name").agg(
-        orders().alias("orders"), F.sum("freight").cast(MONEY_TYPE).alias("total_freight"),
-        money_div(F.sum("freight"), F.count(F.lit(1))).alias("avg_freight"), revenue().alias("revenue"),
+    g = per_key_totals(_fact(wh), "shipper_key").join(shp, "shipper_key").groupBy("shipper_name").agg(*_rolled())
+    return g.select(
+        "shipper_name", "orders", F.col("_freight").cast(MONEY_TYPE).alias("total_freight"),
+        money_div(F.col("_freight"), F.col("_lines")).alias("avg_freight"), "revenue",
     )
-    return g.select("shipper_name", "orders", "total_freight", "avg_freight", "revenue")
 
 
 def quarterly_pivot(wh: Warehouse) -> DataFrame:
@@ -420,14 +440,22 @@ SLICE_ATTRIBUTES = {
 
 
 def core_measures(wh: Warehouse) -> DataFrame:
-    """The four model measures per order year (null when undated) and product category."""
-    f = _fact(wh)
-    prod = wh.dimension("product").select("product_key", "category_name")
-    j = f.join(prod, "product_key").withColumn(
+    """The four model measures per order year (null when undated) and product category.
+
+    All four are sums, so they are first totalled per (year, product key) and
+    only those rows are joined to the product dimension.
+    """
+    f = _fact(wh).withColumn(
         "order_year", F.when(F.col("date_key_order") > 0, (F.col("date_key_order") / 10000).cast("int"))
     )
+    per_product = f.groupBy("order_year", "product_key").agg(
+        F.sum("line_total").alias("line_total"), F.sum("quantity").alias("quantity"),
+        F.sum("discount").alias("discount"), F.sum("order_total").alias("order_total"),
+    )
+    prod = wh.dimension("product").select("product_key", "category_name")
     names = ("total_sales", "total_units_sold", "total_discount", "total_order_sales")
-    return j.groupBy("order_year", "category_name").agg(*[MEASURES[k]().alias(k) for k in names])
+    return per_product.join(prod, "product_key").groupBy("order_year", "category_name").agg(
+        *[MEASURES[k]().alias(k) for k in names])
 
 
 def slice_measures(
@@ -491,15 +519,15 @@ def report_sales_by_year(wh: Warehouse, year: int = 2020) -> DataFrame:
 
 
 def report_top_customers(wh: Warehouse, year: int = 2020, n: int = 10) -> DataFrame:
-    f = _of_year(wh, year)
     cur = wh.dimension("customer").filter(F.col("is_current")).select("customer_key", "customer_id", "company_name", "country")
-    g = f.drop("customer_id").join(cur, "customer_key").groupBy("customer_id", "company_name", "country").agg(
-        orders().alias("total_orders"), units().alias("total_quantity"), revenue().alias("total_revenue"),
-        avg_line().alias("avg_order"),
+    g = per_key_totals(_of_year(wh, year), "customer_key").join(cur, "customer_key").groupBy(
+        "customer_id", "company_name", "country").agg(*_rolled())
+    t = _top(g, n, [F.col("revenue").desc(), F.col("customer_id").asc()])
+    return t.select(
+        "rank_no", "customer_id", "company_name", "country", F.col("orders").alias("total_orders"),
+        F.col("units").alias("total_quantity"), F.col("revenue").alias("total_revenue"),
+        money_div(F.col("revenue"), F.col("_lines")).alias("avg_order"),
     )
-    t = _top(g, n, [F.col("total_revenue").desc(), F.col("customer_id").asc()])
-    return t.select("rank_no", "customer_id", "company_name", "country", "total_orders", "total_quantity",
-                    "total_revenue", "avg_order")
 
 
 def report_product_sales(wh: Warehouse, year: int = 2020) -> DataFrame:
