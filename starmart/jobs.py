@@ -45,13 +45,22 @@ def sources(spark: SparkSession, source_dir: str) -> SourceTables:
     return SourceTables(spark, source_dir)
 
 
+# Warehouses loaded by this application, by path; each keeps its control
+# state (watermarks) cached between queries.
+_LOADED: dict[str, Warehouse] = {}
+
+
 def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """The application's warehouse over ``source_dir``, fully loaded on first use."""
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
     app = spark.sparkContext.applicationId
-    wh = Warehouse(spark, f"{work_root(spark)}/warehouse-{app}-{tag}")
-    if not wh.committed_batches():
-        full_load(sources(spark, source_dir), wh)
+    path = f"{work_root(spark)}/warehouse-{app}-{tag}"
+    wh = _LOADED.get(path)
+    if wh is None or wh.spark is not spark:
+        wh = Warehouse(spark, path)
+        if not wh.committed_batches():
+            full_load(sources(spark, source_dir), wh)
+        _LOADED[path] = wh
     return wh
 
 
