@@ -205,9 +205,10 @@ def stage_orders(order_headers: DataFrame, order_details: DataFrame) -> DataFram
     Null freight becomes 0. ``line_total`` is rounded to 4 decimals and
     ``order_total`` sums the order's line totals; both freight and order total
     repeat on every line of the order. Orders without lines and lines without
-    an order drop out.
+    an order drop out. ``order_id`` is the headers' primary key, so headers are
+    taken as given (a change feed passes the latest version per order).
     """
-    hdr = latest_per_key(order_headers, ["order_id"]).select(
+    hdr = order_headers.select(
         "order_id",
         "customer_id",
         "employee_id",
