@@ -339,3 +339,19 @@ def seed_summary(seeded: Mapping[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+
+def lookup_split(changes: DataFrame, dim_df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Route change rows by whether their business key is already in the dimension.
+
+    Returns (known, unknown): rows whose key matches any dimension version, and
+    the rest. Duplicate keys on either side do not multiply rows (semi and
+    anti joins).
+    """
+    keys = dim_df.select(key).distinct()
+    return changes.join(keys, key, "left_semi"), changes.join(keys, key, "left_anti")
+
+
+def insert_if_absent(current: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Add ``rows`` whose key is not in ``current``; running it again adds nothing."""
+    return current.unionByName(rows.join(current.select(key).distinct(), key, "left_anti"))

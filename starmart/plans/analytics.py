@@ -267,11 +267,13 @@ def sales_by_country(wh: Warehouse) -> DataFrame:
                     money_div(F.col("revenue"), F.col("_lines")).alias("avg_line"))
 
 
-def _scalable_rank(df: DataFrame, col: str, out: str) -> DataFrame:
+def _rank_with_gaps(df: DataFrame, col: str, out: str) -> DataFrame:
     """``1 + number of rows with a strictly higher value`` (rank with gaps).
 
-    Computed from the distinct values and their counts: the cumulative count is
-    a window over distinct values only, then joined back.
+    Rows are first counted per distinct value (a grouped, partially
+    aggregated count); the running count of higher values is then a window
+    over the distinct values only, which are few (one per revenue figure of
+    an employee group), and is joined back.
     """
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
     higher = F.coalesce(
@@ -286,7 +288,7 @@ def employee_ranking(wh: Warehouse) -> DataFrame:
     emp = wh.dimension("employee").select("employee_key", "full_name", "title")
     g = per_key_totals(_fact(wh), "employee_key").join(emp, "employee_key").groupBy("full_name", "title").agg(
         *_rolled()).select("full_name", "title", "orders", "revenue")
-    return _scalable_rank(g, "revenue", "revenue_rank").select("full_name", "title", "orders", "revenue", "revenue_rank")
+    return _rank_with_gaps(g, "revenue", "revenue_rank").select("full_name", "title", "orders", "revenue", "revenue_rank")
 
 
 def category_revenue_share(wh: Warehouse) -> DataFrame:
