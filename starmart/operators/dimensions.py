@@ -283,7 +283,14 @@ def initial_rows(src: Mapping[str, DataFrame], dim: str) -> DataFrame:
                 F.col("region_id").cast("string").alias("region_description"),
             )
         )
-        pairs = et.join(t, "_tk").select("employee_id", "territory_description", "region_description").distinct()
+        # Distinct (territory, region) pairs per employee; descriptions compare
+        # ignoring case and trailing spaces, keeping one written form.
+        pairs = (
+            et.join(t, "_tk")
+            .groupBy("employee_id", ci_key("territory_description").alias("_td"), "region_description")
+            .agg(F.min("territory_description").alias("territory_description"))
+            .drop("_td")
+        )
         mgr = e.select(
             F.col("employee_id").alias("_mid"),
             F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("manager_name"),
