@@ -52,6 +52,7 @@ def exact_discount_amount(quantity: Column | str, unit_price: Column | str, disc
 
 
 def round_money(x: Column, scale: int = 4) -> Column:
+    """Round half up to ``scale`` decimals and store as money."""
     return F.round(x, scale).cast(MONEY_TYPE)
 
 

@@ -42,6 +42,7 @@ DEFAULT_CATEGORY = "Seafood"
 
 
 def sources(spark: SparkSession, source_dir: str) -> SourceTables:
+    """The source tables under ``source_dir``, read lazily with their declared schemas."""
     return SourceTables(spark, source_dir)
 
 
@@ -65,6 +66,7 @@ def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def fresh_warehouse(spark: SparkSession) -> Warehouse:
+    """A new, empty warehouse under the session's work folder."""
     return Warehouse(spark, new_run_dir(spark, "warehouse"))
 
 
@@ -85,24 +87,29 @@ def _dimension_sync(spark: SparkSession, source_dir: str, entity: str, dim: str,
 
 
 def customer_dimension_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 2 customer dimension synced from the customer tables into a new warehouse."""
     cols = [f.name for f in DIM_SCHEMAS["customer"].fields if f.name not in ("created_date", "modified_date")]
     return _dimension_sync(spark, source_dir, "customers", "customer", cols)
 
 
 def employee_dimension_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 1 employee dimension (manager, territory, region) synced into a new warehouse."""
     cols = [f.name for f in DIM_SCHEMAS["employee"].fields if f.name not in ("created_date", "modified_date")]
     return _dimension_sync(spark, source_dir, "employees", "employee", cols)
 
 
 def shipper_dimension_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 1 shipper dimension synced into a new warehouse, with the unknown member."""
     return _dimension_sync(spark, source_dir, "shippers", "shipper", ["shipper_key", "shipper_id", "company_name", "phone"])
 
 
 def calendar_dimension_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar 1990-2030, the unknown date and out-of-range order days."""
     return build_calendar(spark, sources(spark, source_dir)["order_headers"])
 
 
 def initial_dimension_seed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-time seed of empty dimensions: rows written per dimension and business id."""
     return seed_dimensions(sources(spark, source_dir), fresh_warehouse(spark))
 
 
@@ -120,6 +127,7 @@ def staging_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_row_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each staged customer with its row-rule verdict and messages."""
     stg = staged_sources(sources(spark, source_dir))["customer"]
     return validate_rows(stg).select("customer_id", "is_valid", "validation_message")
 
@@ -165,26 +173,32 @@ deployment_health_report = _over_warehouse(analytics.deployment_health_report)
 
 
 def measures_by_shipped_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, units and orders per year and month of the shipped date."""
     return analytics.measures_by_date_role(loaded_warehouse(spark, source_dir), "shipped")
 
 
 def report_sales_by_year(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Yearly sales report: one row of orders, units, revenue and average line."""
     return analytics.report_sales_by_year(loaded_warehouse(spark, source_dir), year)
 
 
 def report_top_customers(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Top ten current customers of one year by revenue."""
     return analytics.report_top_customers(loaded_warehouse(spark, source_dir), year)
 
 
 def report_product_sales(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Product sales of one year per product name and category."""
     return analytics.report_product_sales(loaded_warehouse(spark, source_dir), year)
 
 
 def report_employee_performance(spark: SparkSession, source_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Orders, quantity and revenue handled per employee in one year."""
     return analytics.report_employee_performance(loaded_warehouse(spark, source_dir), year)
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and revenue conserved from source to fact, per order year."""
     return monitoring.revenue_reconciliation(sources(spark, source_dir), loaded_warehouse(spark, source_dir))
 
 
@@ -192,30 +206,37 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-based distinct customers and orders per month, exact in small months."""
     return monitoring.approx_monthly_active_customers(sources(spark, source_dir)["order_headers"])
 
 
 def source_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Primary-key and unique-name violations of the source tables."""
     return audit_source_keys(sources(spark, source_dir))
 
 
 def source_foreign_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan rows per declared source reference."""
     return audit_foreign_keys(sources(spark, source_dir))
 
 
 def source_check_audit(spark: SparkSession, source_dir: str, now: datetime | None = None) -> DataFrame:
+    """Violations of the declared check constraints of the source tables."""
     return audit_checks(sources(spark, source_dir), now or datetime.now().replace(microsecond=0))
 
 
 def source_column_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Not-null and maximum-length violations per declared source column."""
     return audit_columns(sources(spark, source_dir))
 
 
 def observed_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar attributes of every day used by an order, required or shipped date."""
     return observed_dates_op(sources(spark, source_dir)["order_headers"])
 
 
 def employee_reporting_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top manager, depth, direct and all reports of every employee."""
     return reporting_chain(sources(spark, source_dir)["employees"])
 
 

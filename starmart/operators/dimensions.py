@@ -107,6 +107,7 @@ def unknown_member(spark: SparkSession, dim: str) -> DataFrame:
 
 
 def empty_dimension(spark: SparkSession, dim: str) -> DataFrame:
+    """An empty dimension with its declared schema."""
     return spark.createDataFrame([], DIM_SCHEMAS[dim])
 
 

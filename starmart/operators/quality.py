@@ -34,24 +34,29 @@ DQ_ERROR_SEVERITY = 1
 
 
 def rule_blank_key(col: str = "customer_id") -> Column:
+    """Message when the key is null or blank."""
     return F.when(is_blank(col), F.lit(MSG_NULL_ID))
 
 
 def rule_duplicate_key(dup_flag: str = "_dup") -> Column:
+    """Message when the row's key occurs on more than one staged row."""
     return F.when(F.col(dup_flag), F.lit(MSG_DUPLICATE_ID))
 
 
 def rule_required_text(col: str = "company_name") -> Column:
+    """Message when the required name is null or blank."""
     return F.when(is_blank(col), F.lit(MSG_MISSING_NAME))
 
 
 def rule_allowed_values(col: str = "country", allowed: Sequence[str] = KNOWN_COUNTRIES) -> Column:
+    """Message when a non-null value is outside the allowed list (case and trailing spaces ignored)."""
     folded = [a.upper() for a in allowed]
     bad = F.col(col).isNotNull() & ~ci_key(col).isin(folded)
     return F.when(bad, F.concat(F.lit(MSG_BAD_COUNTRY), F.col(col)))
 
 
 def rule_has_digit(col: str = "phone") -> Column:
+    """Message when a non-null phone holds no digit."""
     bad = F.col(col).isNotNull() & ~F.col(col).rlike("[0-9]")
     return F.when(bad, F.concat(F.lit(MSG_NO_DIGIT), F.col(col)))
 

@@ -40,22 +40,27 @@ def _cal(wh: Warehouse, prefix: str = "") -> DataFrame:
 
 
 def revenue() -> Column:
+    """Sum of line totals, as money."""
     return F.sum("line_total").cast(MONEY_TYPE)
 
 
 def units() -> Column:
+    """Sum of quantities."""
     return F.sum("quantity").cast(UNITS_TYPE)
 
 
 def orders() -> Column:
+    """Exact number of distinct orders."""
     return F.countDistinct("order_id").cast("long")
 
 
 def avg_line() -> Column:
+    """Average line total, truncated at 4 decimals."""
     return money_div(F.sum("line_total"), F.count(F.lit(1)))
 
 
 def discount_amount() -> Column:
+    """Sum of discount * unit price * quantity, exact, rounded to 4 decimals."""
     return F.round(F.sum(exact_discount_amount("quantity", "unit_price", "discount")), 4).cast(MONEY_TYPE)
 
 
@@ -133,6 +138,7 @@ def sales_by_customer(wh: Warehouse) -> DataFrame:
 
 
 def sales_by_employee(wh: Warehouse) -> DataFrame:
+    """Per employee dimension row reached by the fact: orders, units, revenue, average line."""
     f = _fact(wh)
     emp = wh.dimension("employee").select("employee_key", "employee_id", "full_name", "title", "country")
     agg = f.groupBy("employee_key").agg(
@@ -144,6 +150,7 @@ def sales_by_employee(wh: Warehouse) -> DataFrame:
 
 
 def sales_by_product(wh: Warehouse) -> DataFrame:
+    """Per product dimension row reached by the fact: sales, average price and discount amount."""
     f = _fact(wh)
     prod = wh.dimension("product").select(
         "product_key", "product_id", "product_name", "category_name", "supplier_name", "discontinued"
@@ -161,6 +168,7 @@ def sales_by_product(wh: Warehouse) -> DataFrame:
 
 
 def sales_by_shipper(wh: Warehouse) -> DataFrame:
+    """Per shipper reached by the fact: sales and freight, counted once per line."""
     f = _fact(wh)
     shp = F.broadcast(wh.dimension("shipper").select("shipper_key", "shipper_id", "company_name"))
     agg = f.groupBy("shipper_key").agg(
@@ -174,6 +182,7 @@ def sales_by_shipper(wh: Warehouse) -> DataFrame:
 
 
 def monthly_revenue_trend(wh: Warehouse) -> DataFrame:
+    """Dated revenue, orders, units and average line per calendar month."""
     f = _dated(_fact(wh))
     cal = _cal(wh)
     j = f.join(cal, f["date_key_order"] == cal["date_key"])
@@ -260,6 +269,7 @@ def top_customers(wh: Warehouse, n: int = 10) -> DataFrame:
 
 
 def sales_by_country(wh: Warehouse) -> DataFrame:
+    """Per current customer's country: customers, orders, revenue, average line."""
     cur = wh.dimension("customer").filter(F.col("is_current")).select("customer_key", "customer_id", "country")
     g = per_key_totals(_fact(wh), "customer_key").join(cur, "customer_key").groupBy("country").agg(
         F.countDistinct("customer_id").cast("long").alias("customers"), *_rolled())
@@ -292,6 +302,7 @@ def employee_ranking(wh: Warehouse) -> DataFrame:
 
 
 def category_revenue_share(wh: Warehouse) -> DataFrame:
+    """Per product category: products, units, revenue and share of total revenue."""
     prod = wh.dimension("product").select("product_key", F.coalesce("category_name", F.lit("Unknown")).alias("category_name"))
     per_product = _fact(wh).groupBy("product_key").agg(F.sum("quantity").alias("_u"), F.sum("line_total").alias("_r"))
     g = per_product.join(prod, "product_key").groupBy("category_name").agg(
@@ -304,6 +315,7 @@ def category_revenue_share(wh: Warehouse) -> DataFrame:
 
 
 def top_products_by_name(wh: Warehouse, n: int = 10) -> DataFrame:
+    """The ``n`` (product name, category) groups with the highest revenue."""
     f = _fact(wh)
     prod = wh.dimension("product").select("product_key", "product_name", "category_name")
     j = f.join(prod, "product_key")
@@ -327,6 +339,7 @@ def discount_band(d: Column) -> Column:
 
 
 def discount_bands(wh: Warehouse) -> DataFrame:
+    """Lines, orders, revenue and discount amount per discount band."""
     f = _fact(wh)
     return f.groupBy(discount_band(F.col("discount")).alias("discount_band")).agg(
         F.count(F.lit(1)).cast("long").alias("lines"), orders().alias("orders"), revenue().alias("revenue"),
@@ -335,6 +348,7 @@ def discount_bands(wh: Warehouse) -> DataFrame:
 
 
 def order_value_by_country(wh: Warehouse) -> DataFrame:
+    """Per current customer's country: orders, revenue and revenue per order."""
     cur = wh.dimension("customer").filter(F.col("is_current")).select("customer_key", "country")
     g = per_key_totals(_fact(wh), "customer_key").join(cur, "customer_key").groupBy("country").agg(*_rolled())
     rpo = F.round(money_div(F.col("revenue"), F.col("orders")), 2).cast("decimal(19,2)")
@@ -342,6 +356,7 @@ def order_value_by_country(wh: Warehouse) -> DataFrame:
 
 
 def shipper_performance(wh: Warehouse) -> DataFrame:
+    """Per shipper name: orders, total and average freight per line, revenue."""
     shp = F.broadcast(wh.dimension("shipper").select("shipper_key", F.col("company_name").alias("shipper_name")))
     g = per_key_totals(_fact(wh), "shipper_key").join(shp, "shipper_key").groupBy("shipper_name").agg(*_rolled())
     return g.select(
@@ -351,6 +366,7 @@ def shipper_performance(wh: Warehouse) -> DataFrame:
 
 
 def quarterly_pivot(wh: Warehouse) -> DataFrame:
+    """Dated revenue per year with one column per quarter and the yearly total."""
     f = _dated(_fact(wh))
     cal = _cal(wh)
     j = f.join(cal, f["date_key_order"] == cal["date_key"])
@@ -521,6 +537,7 @@ def report_sales_by_year(wh: Warehouse, year: int = 2020) -> DataFrame:
 
 
 def report_top_customers(wh: Warehouse, year: int = 2020, n: int = 10) -> DataFrame:
+    """Top ``n`` current customers of one year by revenue."""
     cur = wh.dimension("customer").filter(F.col("is_current")).select("customer_key", "customer_id", "company_name", "country")
     g = per_key_totals(_of_year(wh, year), "customer_key").join(cur, "customer_key").groupBy(
         "customer_id", "company_name", "country").agg(*_rolled())
@@ -533,6 +550,7 @@ def report_top_customers(wh: Warehouse, year: int = 2020, n: int = 10) -> DataFr
 
 
 def report_product_sales(wh: Warehouse, year: int = 2020) -> DataFrame:
+    """One year's sales per product name and category."""
     f = _of_year(wh, year)
     prod = wh.dimension("product").select("product_key", "product_name", "category_name")
     return f.join(prod, "product_key").groupBy("product_name", "category_name").agg(
@@ -542,6 +560,7 @@ def report_product_sales(wh: Warehouse, year: int = 2020) -> DataFrame:
 
 
 def report_employee_performance(wh: Warehouse, year: int = 2020) -> DataFrame:
+    """One year's orders, quantity and revenue per employee dimension row."""
     f = _of_year(wh, year)
     emp = wh.dimension("employee").select("employee_key", "employee_id", "full_name", "title")
     g = f.groupBy("employee_key").agg(
@@ -592,6 +611,7 @@ def deployment_health_report(wh: Warehouse) -> DataFrame:
 
 
 def failed_steps(wh: Warehouse) -> DataFrame:
+    """Logged load steps that failed."""
     return wh.execution_log().filter(F.col("status") == "FAILED").select(
         "execution_id", "procedure_name", "status", "error_message", "start_time"
     )

@@ -53,6 +53,7 @@ def _lines(src: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def active_products_with_category(src: Mapping[str, DataFrame]) -> DataFrame:
+    """Products not discontinued, with all their columns and category name."""
     p = src["products"].filter(~F.col("discontinued"))
     c = F.broadcast(src["categories"].select(F.col("category_id").alias("_cid"), "category_name"))
     return p.join(c, p["category_id"] == c["_cid"]).select(
@@ -62,10 +63,12 @@ def active_products_with_category(src: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def current_products(src: Mapping[str, DataFrame]) -> DataFrame:
+    """Id and name of every product not discontinued."""
     return src["products"].filter(~F.col("discontinued")).select("product_id", "product_name")
 
 
 def products_by_category(src: Mapping[str, DataFrame]) -> DataFrame:
+    """Active products with category, pack size, stock and discontinued flag."""
     p = src["products"].filter(~F.col("discontinued"))
     c = F.broadcast(src["categories"].select(F.col("category_id").alias("_cid"), "category_name"))
     return p.join(c, p["category_id"] == c["_cid"]).select(
@@ -82,6 +85,7 @@ def products_above_average_price(src: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def contacts_by_city(src: Mapping[str, DataFrame]) -> DataFrame:
+    """Distinct city, company and contact of customers and suppliers, tagged by kind."""
     cols = ["city", "company_name", "contact_name"]
     c = src["customers"].select(*cols, F.lit("Customers").alias("relationship"))
     s = src["suppliers"].select(*cols, F.lit("Suppliers").alias("relationship"))
@@ -89,6 +93,7 @@ def contacts_by_city(src: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def orders_with_customer(src: Mapping[str, DataFrame]) -> DataFrame:
+    """Order headers with the ordering customer's name and address."""
     o = src["order_headers"]
     c = src["customers"].select(
         ci_key("customer_id").alias("_ck"), "company_name", "address", "city", "region", "postal_code", "country"
@@ -100,6 +105,7 @@ def orders_with_customer(src: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def order_details_extended(src: Mapping[str, DataFrame]) -> DataFrame:
+    """Distinct order lines with product name and 2-decimal extended price."""
     lines = _lines(src)
     p = src["products"].select(F.col("product_id").alias("_pid"), "product_name")
     return lines.join(p, lines["product_id"] == p["_pid"]).select(
@@ -161,6 +167,7 @@ def product_sales_for_year(src: Mapping[str, DataFrame], year: int = DEFAULT_YEA
 
 
 def category_sales_for_year(src: Mapping[str, DataFrame], year: int = DEFAULT_YEAR) -> DataFrame:
+    """Extended sales per category for orders shipped in ``year``."""
     return product_sales_for_year(src, year).groupBy("category_name").agg(
         F.sum("product_sales").cast(MONEY_TYPE).alias("category_sales")
     )
@@ -184,6 +191,7 @@ def customers_with_orders(src: Mapping[str, DataFrame], year: int = DEFAULT_YEAR
 
 
 def large_orders(src: Mapping[str, DataFrame], year: int = DEFAULT_YEAR, threshold: float = 2500) -> DataFrame:
+    """Orders shipped in ``year`` with a known customer and a subtotal above ``threshold``."""
     o = src["order_headers"].filter(_year_range("shipped_date", year))
     c = src["customers"].select(ci_key("customer_id").alias("_ck"), "company_name")
     subs = order_subtotals(src)
@@ -210,12 +218,14 @@ def customer_product_history(src: Mapping[str, DataFrame], customers: Keys = Non
 
 
 def customer_orders(src: Mapping[str, DataFrame], customers: Keys = None) -> DataFrame:
+    """Order ids and dates for the given customers (all when None)."""
     o = src["order_headers"].filter(F.col("customer_id").isNotNull())
     o = _keep_keys(o, "customer_id", customers, text=True)
     return o.select("customer_id", "order_id", "order_date", "required_date", "shipped_date")
 
 
 def order_line_prices(src: Mapping[str, DataFrame], orders: Keys = None) -> DataFrame:
+    """Lines of the given orders with rounded price, whole discount percent and line total."""
     lines = _keep_keys(_lines(src), "order_id", orders)
     p = src["products"].select(F.col("product_id").alias("_pid"), "product_name")
     ext = F.round(F.round(exact_line_amount("quantity", "unit_price", "discount"), 4), 2)
@@ -232,6 +242,7 @@ def _shipped_between(src: Mapping[str, DataFrame], begin: datetime, end: datetim
 
 
 def employee_sales_by_country(src: Mapping[str, DataFrame], begin: datetime, end: datetime) -> DataFrame:
+    """Order subtotals with the employee's country and name, shipped between ``begin`` and ``end``."""
     o = _shipped_between(src, begin, end)
     e = src["employees"].select(F.col("employee_id").alias("_eid"), "country", "last_name", "first_name")
     j = o.join(e, o["employee_id"] == e["_eid"]).join(order_subtotals(src), "order_id")
@@ -239,6 +250,7 @@ def employee_sales_by_country(src: Mapping[str, DataFrame], begin: datetime, end
 
 
 def shipped_sales_between(src: Mapping[str, DataFrame], begin: datetime, end: datetime) -> DataFrame:
+    """Order subtotals shipped between ``begin`` and ``end``, with the year as text."""
     o = _shipped_between(src, begin, end)
     j = o.join(order_subtotals(src), "order_id")
     return j.select("shipped_date", "order_id", "subtotal", F.date_format("shipped_date", "yyyy").alias("year"))
@@ -281,6 +293,7 @@ def customer_order_lines(
     from_date: datetime | None = None,
     to_date: datetime | None = None,
 ) -> DataFrame:
+    """Order lines of the given customers (all when None), optionally bounded by order date."""
     o = _keep_keys(src["order_headers"], "customer_id", customers, text=True)
     if from_date is not None:
         o = o.filter(F.col("order_date") >= F.lit(from_date).cast("timestamp_ntz"))
@@ -303,6 +316,7 @@ def customer_order_lines(
 
 
 def low_stock_products(src: Mapping[str, DataFrame], threshold: int | None = None) -> DataFrame:
+    """Active products at or below ``threshold`` units, or their own reorder level."""
     p = src["products"].filter(~F.col("discontinued"))
     limit = F.lit(int(threshold)) if threshold is not None else F.col("reorder_level")
     p = p.filter(F.col("units_in_stock") <= limit)
@@ -314,6 +328,7 @@ def low_stock_products(src: Mapping[str, DataFrame], threshold: int | None = Non
 
 
 def order_summary_header(src: Mapping[str, DataFrame], orders: Keys = None) -> DataFrame:
+    """Header of the given orders with customer, sales representative and shipper."""
     o = _keep_keys(src["order_headers"], "order_id", orders)
     c = src["customers"].select(ci_key("customer_id").alias("_ck"), "company_name", "contact_name")
     e = src["employees"].select(
@@ -332,6 +347,7 @@ def order_summary_header(src: Mapping[str, DataFrame], orders: Keys = None) -> D
 
 
 def order_summary_lines(src: Mapping[str, DataFrame], orders: Keys = None) -> DataFrame:
+    """Lines of the given orders with product, category and line total."""
     lines = _keep_keys(_lines(src), "order_id", orders)
     p = src["products"].select(F.col("product_id").alias("_pid"), "product_name", F.col("category_id").alias("_pcat"))
     c = F.broadcast(src["categories"].select(F.col("category_id").alias("_cid"), "category_name"))
