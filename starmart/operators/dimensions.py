@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from starmart.functions.money import MONEY_TYPE
 from starmart.functions.text import ci_key
-from starmart.operators.keys import assign_surrogate_keys
+from starmart.operators.keys import assign_surrogate_keys, assign_surrogate_keys_counted
 from starmart.operators.staging import (
     CUSTOMER_ATTRIBUTES,
     EMPLOYEE_ATTRIBUTES,
@@ -165,9 +165,8 @@ def scd1_merge(
         bk, *attrs, nowlit.alias("created_date"), nowlit.alias("modified_date")
     )
     start = _max_key(dim_df, key)
-    keyed = assign_surrogate_keys(new_rows, key, [bk], start_after=start)
+    keyed, n_inserted = assign_surrogate_keys_counted(new_rows, key, [bk], start_after=start)
     n_updated = known.join(stg.select(bk), bk, "left_semi").count()
-    n_inserted = keyed.count()
     out = ensure_unknown_member(
         updated.unionByName(keyed.select(*updated.columns)).unionByName(
             dim_df.filter(F.col(key) == F.lit(UNKNOWN_KEY)).select(*updated.columns)

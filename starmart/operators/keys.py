@@ -27,6 +27,16 @@ def assign_surrogate_keys(
     start_after: int = 0,
 ) -> DataFrame:
     """Give ``new_rows`` keys ``start_after + 1, start_after + 2, ...`` in business-key order."""
+    return assign_surrogate_keys_counted(new_rows, key_col, order_by, start_after)[0]
+
+
+def assign_surrogate_keys_counted(
+    new_rows: DataFrame,
+    key_col: str,
+    order_by: Sequence[str],
+    start_after: int = 0,
+) -> tuple[DataFrame, int]:
+    """``assign_surrogate_keys`` that also returns how many keys it gave out."""
     spark = new_rows.sparkSession
     ensure_checkpoint_dir(spark)
     nparts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -43,7 +53,7 @@ def assign_surrogate_keys(
         offsets[int(row["_pid"])] = running
         running += int(row["_n"])
     if not offsets:
-        return ranged.withColumn(key_col, F.lit(None).cast("long")).limit(0).select(key_col, *new_rows.columns)
+        return ranged.withColumn(key_col, F.lit(None).cast("long")).limit(0).select(key_col, *new_rows.columns), 0
     offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])
     keyed = with_id.withColumn(key_col, (offset_map[F.col("_pid")] + F.col("_pos") + F.lit(1)).cast("long"))
-    return keyed.select(key_col, *new_rows.columns)
+    return keyed.select(key_col, *new_rows.columns), running - int(start_after)

@@ -147,13 +147,17 @@ def run_batch(
             return wh.read_snapshot(f"staging/{e}", batch_id)
 
     staged: dict[str, DataFrame] = dict(zip(todo, _concurrently(stage, todo)))
+    staged_rows = {r["procedure_name"][len("stage_"):]: r["rows"] for r in log.steps
+                   if r["procedure_name"].startswith("stage_")}
 
     # 2. Row rules on customers: one error record per rejected row.
+    rejected = 0
     if "customers" in staged:
         with log.step("validate_customers", "staging/customers") as st:
             cust = staged["customers"]
             st.rows_rejected = log.log_error_frame("validate_customers", st.execution_id, rejected_rows(cust))
-            st.rows_extracted = cust.count()
+            st.rows_extracted = staged_rows.get("customers")
+            rejected = st.rows_rejected
             st.status = "WARNING" if st.rows_rejected else "SUCCESS"
 
     dims = {d: wh.dimension(d) for d in ("customer", "employee", "product", "shipper")}
@@ -189,7 +193,7 @@ def run_batch(
                 res = scd2_merge(dims[d], staged[e].filter(F.col("is_valid")), d, now)
                 st.rows_inserted = res.counts["inserted"]
                 st.rows_updated = res.counts["expired"]
-                st.rows_rejected = staged[e].filter(~F.col("is_valid")).count()
+                st.rows_rejected = rejected
                 st.notes = f"new {res.counts['new']}, expired {res.counts['expired']}"
             else:
                 res = scd1_merge(dims[d], staged[e], d, now)
@@ -213,7 +217,7 @@ def run_batch(
             candidates = resolve_fact_lines(
                 staged["orders"], dims["customer"], dims["product"], dims["employee"], dims["shipper"], batch_id, now
             )
-            st.rows_extracted = staged["orders"].count()
+            st.rows_extracted = staged_rows.get("orders")
             st.rows_inserted = wh.append_fact(new_fact_lines(candidates, fact_before), batch_id)
             result.fact_rows = st.rows_inserted
 

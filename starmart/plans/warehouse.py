@@ -369,5 +369,6 @@ class RunLog:
                rec.rows_extracted, rec.rows_inserted, rec.rows_updated, rec.rows_rejected, None, "order-entry",
                target, rec.notes)
         self._append("execution_log", [row], EXECUTION_LOG_SCHEMA)
-        self.steps.append({"procedure_name": procedure, "status": rec.status})
+        with self._lock:
+            self.steps.append({"procedure_name": procedure, "status": rec.status, "rows": rec.rows_extracted})
 
