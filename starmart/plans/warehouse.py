@@ -236,8 +236,9 @@ class Warehouse:
             df.drop("etl_batch_id")
             .observe(obs, F.count(F.lit(1)).alias("rows"))
             # Every task writes its own rows, sorted so it keeps one year's file
-            # open at a time; a year is never funnelled into a single task.
-            .sortWithinPartitions("order_year")
+            # open at a time (a year is never funnelled into a single task) and
+            # its row groups cover narrow order-id ranges.
+            .sortWithinPartitions("order_year", "order_id")
             .write.mode("overwrite")
             .partitionBy("order_year")
             .parquet(path)
