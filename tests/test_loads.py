@@ -77,6 +77,26 @@ def test_failed_batch_stays_invisible_and_rerun_converges(spark, src, loaded, mo
     assert ref.exceptAll(wh.fact().select(FIXED)).count() == 0
 
 
+@pytest.mark.parametrize("target", ["scd2_merge", "resolve_fact_lines"])
+def test_failure_inside_a_step_converges_on_rerun(spark, src, loaded, monkeypatch, target):
+    import starmart.plans.loads as loads
+
+    wh = new_wh(spark)
+
+    def boom(*a, **k):
+        raise RuntimeError("executor lost")
+
+    monkeypatch.setattr(loads, target, boom)
+    with pytest.raises(RuntimeError):
+        full_load(src, wh)
+    assert wh.committed_batches() == [] and wh.fact().count() == 0
+    monkeypatch.undo()
+    full_load(src, wh)
+    ref = loaded[0].fact().select(FIXED)
+    assert wh.fact().select(FIXED).exceptAll(ref).count() == 0 and ref.exceptAll(wh.fact().select(FIXED)).count() == 0
+    assert wh.dimension("customer").count() == loaded[0].dimension("customer").count()
+
+
 def test_incremental_after_earlier_state_equals_full_load(spark, src, loaded):
     cut = src["order_headers"].approxQuantile("row_version", [0.7], 0.0)[0]
     earlier = SourceTables(spark, None, {t: src[t].filter(F.col("row_version") <= int(cut)) for t in SOURCE_TABLES})
