@@ -20,6 +20,7 @@ from starmart.operators.calendar import observed_dates as observed_dates_op
 from starmart.operators.dimensions import DIM_SCHEMAS
 from starmart.operators.hierarchy import reporting_chain
 from starmart.operators.quality import (
+    GATE_CHECKS,
     audit_checks,
     audit_columns,
     audit_foreign_keys,
@@ -126,6 +127,20 @@ def staging_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def quality_gate_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each of the ten gate checks with its level, offending rows and whether it fired.
+
+    The same staging and empty dimensions as ``staging_quality_gate``, but per
+    check, so a failed gate shows which rule fired and how widely.
+    """
+    src = sources(spark, source_dir)
+    wh = fresh_warehouse(spark)
+    dims = {d: wh.dimension(d) for d in ("customer", "employee", "product", "shipper")}
+    found = gate_findings(staged_sources(src), dims, datetime.now().replace(microsecond=0))
+    rows = [(name, level, desc, int(found[name]), found[name] > 0) for name, level, desc in GATE_CHECKS]
+    return spark.createDataFrame(rows, "check string, level string, description string, offending_rows bigint, fired boolean")
+
+
 def customer_row_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each staged customer with its row-rule verdict and messages."""
     stg = staged_sources(sources(spark, source_dir))["customer"]
@@ -170,6 +185,7 @@ late_shipments = _over_warehouse(analytics.late_shipments)
 core_measures = _over_warehouse(analytics.core_measures)
 measure_slices = _over_warehouse(analytics.slice_measures)
 deployment_health_report = _over_warehouse(analytics.deployment_health_report)
+unresolved_fact_lines = _over_warehouse(analytics.unresolved_fact_lines)
 
 
 def measures_by_shipped_month(spark: SparkSession, source_dir: str) -> DataFrame:

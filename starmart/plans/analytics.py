@@ -610,6 +610,33 @@ def deployment_health_report(wh: Warehouse) -> DataFrame:
     return out
 
 
+def unresolved_fact_lines(wh: Warehouse) -> DataFrame:
+    """Fact lines and revenue that resolved to an unknown member, per reference kind.
+
+    One aggregate over the fact: lines whose customer, product, employee or
+    shipper key is -1, or whose order, required or shipped date key is 0.
+    """
+    f = _fact(wh)
+    kinds = [
+        ("customer", F.col("customer_key") == -1), ("product", F.col("product_key") == -1),
+        ("employee", F.col("employee_key") == -1), ("shipper", F.col("shipper_key") == -1),
+        ("order_date", F.col("date_key_order") == 0), ("required_date", F.col("date_key_required") == 0),
+        ("shipped_date", F.col("date_key_shipped") == 0),
+    ]
+    aggs = []
+    for i, (_, cond) in enumerate(kinds):
+        aggs += [F.count_if(cond).cast("long").alias(f"l{i}"),
+                 F.sum(F.when(cond, F.col("line_total"))).alias(f"r{i}")]
+    row = f.agg(F.count(F.lit(1)).cast("long").alias("_all"), *aggs)
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("reference"), F.col(f"l{i}").alias("lines"),
+                 F.coalesce(F.col(f"r{i}"), F.lit(0)).cast(MONEY_TYPE).alias("revenue"))
+        for i, (k, _) in enumerate(kinds)
+    ]))
+    return row.select("_all", stacked.alias("s")).select(
+        "s.reference", "s.lines", "s.revenue", F.col("_all").alias("all_lines"))
+
+
 def failed_steps(wh: Warehouse) -> DataFrame:
     """Logged load steps that failed."""
     return wh.execution_log().filter(F.col("status") == "FAILED").select(

@@ -45,3 +45,12 @@ def test_yearly_reports_prune_the_year_partition(spark, sf001):
 def test_source_queries_stay_in_the_jvm(spark, sf001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf001))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_gate_findings_agree_with_the_gate(spark, sf001):
+    per_check = jobs.quality_gate_findings(spark, sf001).collect()
+    gate = jobs.staging_quality_gate(spark, sf001).first()
+    assert len(per_check) == 10
+    assert sum(1 for r in per_check if r.fired and r.level == "ERROR") == gate.error_count
+    assert sum(1 for r in per_check if r.fired and r.level == "WARNING") == gate.warning_count
+    assert all(r.fired == (r.offending_rows > 0) for r in per_check)
