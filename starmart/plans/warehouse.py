@@ -18,6 +18,7 @@ pruning on ``etl_batch_id``). This assumes one writer per warehouse.
 
 from __future__ import annotations
 
+import os
 import threading
 import traceback
 from contextlib import contextmanager
@@ -103,7 +104,21 @@ def _observed(obs: Observation, name: str, default: int = 0) -> int:
     return default if value is None else int(value)
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def _local_path(path: str) -> str | None:
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path if path.startswith("/") else None
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """Read a warehouse table, or None when it was never written.
+
+    Local folders are checked first so no failing read is issued; on shared
+    file systems a missing path shows up as the read's analysis error.
+    """
+    local = _local_path(path)
+    if local is not None and not os.path.isdir(local):
+        return None
     try:
         reader = spark.read
         if schema is not None:
@@ -130,7 +145,7 @@ class Warehouse:
     # -- control tables ---------------------------------------------------
 
     def watermark_rows(self) -> DataFrame:
-        df = _read_or_none(self.spark, self.table_path("watermarks"), WATERMARK_SCHEMA)
+        df = read_if_exists(self.spark, self.table_path("watermarks"), WATERMARK_SCHEMA)
         return df if df is not None else self.spark.createDataFrame([], WATERMARK_SCHEMA)
 
     def _mark_rows(self) -> list:
@@ -170,11 +185,11 @@ class Warehouse:
         return int(self.watermarks().get(entity, {}).get("last_row_version", 0))
 
     def execution_log(self) -> DataFrame:
-        df = _read_or_none(self.spark, self.table_path("execution_log"), EXECUTION_LOG_SCHEMA)
+        df = read_if_exists(self.spark, self.table_path("execution_log"), EXECUTION_LOG_SCHEMA)
         return df if df is not None else self.spark.createDataFrame([], EXECUTION_LOG_SCHEMA)
 
     def error_log(self) -> DataFrame:
-        df = _read_or_none(self.spark, self.table_path("error_log"), ERROR_LOG_SCHEMA)
+        df = read_if_exists(self.spark, self.table_path("error_log"), ERROR_LOG_SCHEMA)
         return df if df is not None else self.spark.createDataFrame([], ERROR_LOG_SCHEMA)
 
     def next_batch_id(self) -> int:
@@ -223,7 +238,7 @@ class Warehouse:
     def fact(self, batches: list[int] | None = None) -> DataFrame:
         """Fact lines of committed batches (or of the given batches)."""
         committed = self.committed_batches() if batches is None else batches
-        df = _read_or_none(self.spark, self.table_path("fact_orders"), FACT_SCHEMA)
+        df = read_if_exists(self.spark, self.table_path("fact_orders"), FACT_SCHEMA)
         if df is None:
             return self.spark.createDataFrame([], FACT_SCHEMA)
         return df.filter(F.col("etl_batch_id").isin([int(b) for b in committed]))
