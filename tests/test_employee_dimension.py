@@ -37,3 +37,26 @@ def test_manager_territory_and_region(spark):
     assert dim[1].manager_name == "N/A" and dim[4].full_name == "Di Fox"
     assert (dim[-1].employee_key, dim[-1].full_name, dim[-1].last_name) == (-1, "Unknown", "Unknown")
     assert len({r.employee_key for r in dim.values()}) == 5
+
+
+def test_customer_staging_takes_lowest_type(spark):
+    from starmart.operators.staging import stage_customers
+
+    # Made-up customers and demographic links.
+    cust = frame(spark, "customers", [
+        {"customer_id": "abcde ", "company_name": "One", "row_version": 1},
+        {"customer_id": "FGHIJ", "company_name": "Two", "row_version": 1},
+        {"customer_id": "KLMNO", "company_name": "Three", "row_version": 1},
+    ])
+    demo = frame(spark, "customer_demographics", [
+        {"customer_type_id": "RETAIL", "customer_desc": "Shops", "row_version": 1},
+        {"customer_type_id": "VIP", "customer_desc": "Special", "row_version": 1},
+    ])
+    links = frame(spark, "customer_customer_demo", [
+        {"customer_id": "ABCDE", "customer_type_id": "VIP", "row_version": 1},
+        {"customer_id": "abcde ", "customer_type_id": "RETAIL", "row_version": 1},
+        {"customer_id": "FGHIJ", "customer_type_id": "LEGACY", "row_version": 1},
+        {"customer_id": "FGHIJ", "customer_type_id": "VIP", "row_version": 1},
+    ])
+    got = {r.customer_id: r.customer_desc for r in stage_customers(cust, links, demo).collect()}
+    assert got == {"ABCDE": "Shops", "FGHIJ": None, "KLMNO": None}
