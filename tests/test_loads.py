@@ -133,3 +133,15 @@ def test_streaming_load_replays_and_matches_full_load(spark, src, loaded):
     batch = spark.read.parquet(f"{landing}/order_headers/part-1").select(
         F.lit("order_headers").alias("table_name"), F.struct("*").alias("order_headers"))
     assert apply_changes(batch, int(recorded), wh) is None
+
+
+def test_seed_runs_once(spark, src):
+    from starmart.plans.loads import seed_dimensions
+
+    wh = new_wh(spark)
+    first = seed_dimensions(src, wh)
+    per_dim = {r.dimension: r.n for r in first.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert set(per_dim) == {"customer", "employee", "product", "shipper"}
+    unknown = {r.dimension: r.business_id for r in first.filter(F.col("business_id").isin("UNK", "-1")).collect()}
+    assert unknown == {"customer": "UNK", "employee": "-1", "product": "-1", "shipper": "-1"}
+    assert seed_dimensions(src, wh).count() == 0
