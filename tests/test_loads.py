@@ -145,3 +145,21 @@ def test_seed_runs_once(spark, src):
     unknown = {r.dimension: r.business_id for r in first.filter(F.col("business_id").isin("UNK", "-1")).collect()}
     assert unknown == {"customer": "UNK", "employee": "-1", "product": "-1", "shipper": "-1"}
     assert seed_dimensions(src, wh).count() == 0
+
+
+def test_health_report_and_history_after_a_load(spark, src, loaded):
+    from starmart.plans import analytics
+
+    wh = loaded[0]
+    health = {(r.check, r.object): r.value for r in analytics.deployment_health_report(wh).collect()}
+    assert health[("row_count", "fact_orders")] == wh.fact().count()
+    assert health[("row_count", "dim_shipper")] == src["shippers"].count() + 1
+    assert health[("row_count", "dim_date")] >= 14975 + 1
+    assert health[("orphan_customer_key", "fact_orders")] == 0 and health[("orphan_product_key", "fact_orders")] == 0
+    assert health[("failed_steps", "execution_log")] == 0
+    history = analytics.execution_history(wh).collect()
+    ids = [r.execution_id for r in history]
+    assert ids == sorted(ids, reverse=True) and len(set(ids)) == len(ids)
+    assert all(r.duration_seconds is not None and r.duration_seconds >= 0 for r in history)
+    assert {r.procedure_name for r in history} >= {"stage_orders", "quality_gate", "merge_dim_customer",
+                                                    "load_fact_orders", "advance_watermarks"}
