@@ -163,3 +163,30 @@ def test_health_report_and_history_after_a_load(spark, src, loaded):
     assert all(r.duration_seconds is not None and r.duration_seconds >= 0 for r in history)
     assert {r.procedure_name for r in history} >= {"stage_orders", "quality_gate", "merge_dim_customer",
                                                     "load_fact_orders", "advance_watermarks"}
+
+
+def test_customer_sync_closes_and_reopens_changed_rows(spark, src):
+    from datetime import datetime
+
+    from starmart.plans.loads import sync_dimension
+
+    wh = new_wh(spark)
+    first = sync_dimension("customers", src, wh, now=datetime(2030, 1, 1))
+    assert first.processed == ["customers"]
+    top = src["customers"].agg(F.max("row_version")).first()[0]
+    # The later state moves every fifth customer to another city with a higher version.
+    moved = F.abs(F.hash("customer_id")) % 5 == 0
+    later_customers = src["customers"].withColumns({
+        "city": F.when(moved, F.lit("Moved")).otherwise(F.col("city")),
+        "row_version": F.when(moved, F.lit(top + 1)).otherwise(F.col("row_version")),
+    })
+    later = SourceTables(spark, None, {**{t: src[t] for t in SOURCE_TABLES}, "customers": later_customers})
+    sync_dimension("customers", later, wh, now=datetime(2030, 2, 1))
+    dim = wh.dimension("customer").cache()
+    reopened = dim.filter(F.col("is_current") & (F.col("valid_from") == datetime(2030, 2, 1)))
+    closed = dim.filter(~F.col("is_current"))
+    assert reopened.count() == closed.count() > 0
+    assert reopened.filter(F.col("city") != "Moved").count() == 0
+    assert closed.filter(F.col("valid_to") != datetime(2030, 2, 1)).count() == 0
+    assert dim.filter("is_current").groupBy("customer_id").count().filter("count > 1").count() == 0
+    assert wh.watermarks()["customers"]["last_row_version"] == top + 1
