@@ -60,3 +60,23 @@ def test_customer_staging_takes_lowest_type(spark):
     ])
     got = {r.customer_id: r.customer_desc for r in stage_customers(cust, links, demo).collect()}
     assert got == {"ABCDE": "Shops", "FGHIJ": None, "KLMNO": None}
+
+
+def test_employee_feed_sees_territory_changes(spark):
+    from starmart.operators.changes import employee_changes
+
+    emps = frame(spark, "employees", [
+        {"employee_id": 1, "first_name": "Ann", "last_name": "Lee", "row_version": 5},
+        {"employee_id": 2, "first_name": "Bo", "last_name": "Kim", "reports_to": 1, "row_version": 5},
+    ])
+    terr = frame(spark, "territories", [
+        {"territory_id": "10001", "territory_description": "North", "region_id": 1, "row_version": 50},
+        {"territory_id": "10002", "territory_description": "South", "region_id": 2, "row_version": 5},
+    ])
+    bridge = frame(spark, "employee_territories", [
+        {"employee_id": 1, "territory_id": "10002", "row_version": 5},
+        {"employee_id": 2, "territory_id": "10001", "row_version": 5},
+    ])
+    src = {"employees": emps, "territories": terr, "employee_territories": bridge}
+    got = [(r.employee_id, r.manager_name, r.territory_description) for r in employee_changes(src, 10, 60).collect()]
+    assert got == [(2, "Ann Lee", "North")]
