@@ -80,3 +80,25 @@ def test_employee_feed_sees_territory_changes(spark):
     src = {"employees": emps, "territories": terr, "employee_territories": bridge}
     got = [(r.employee_id, r.manager_name, r.territory_description) for r in employee_changes(src, 10, 60).collect()]
     assert got == [(2, "Ann Lee", "North")]
+
+
+def test_customer_feed_sees_bridge_and_demographic_changes(spark):
+    from starmart.operators.changes import customer_changes
+
+    # Made-up customers: only AAAAA's bridge row and BBBBB's demographic changed inside (10, 60].
+    cust = frame(spark, "customers", [
+        {"customer_id": "AAAAA", "company_name": "One", "row_version": 5},
+        {"customer_id": "BBBBB", "company_name": "Two", "row_version": 5},
+        {"customer_id": "CCCCC", "company_name": "Three", "row_version": 5},
+    ])
+    demo = frame(spark, "customer_demographics", [
+        {"customer_type_id": "RETAIL", "customer_desc": "Shops", "row_version": 5},
+        {"customer_type_id": "VIP", "customer_desc": "Special", "row_version": 40},
+    ])
+    links = frame(spark, "customer_customer_demo", [
+        {"customer_id": "AAAAA", "customer_type_id": "RETAIL", "row_version": 30},
+        {"customer_id": "BBBBB", "customer_type_id": "VIP", "row_version": 5},
+        {"customer_id": "CCCCC", "customer_type_id": "RETAIL", "row_version": 5},
+    ])
+    src = {"customers": cust, "customer_demographics": demo, "customer_customer_demo": links}
+    assert sorted(r.customer_id for r in customer_changes(src, 10, 60).collect()) == ["AAAAA", "BBBBB"]
