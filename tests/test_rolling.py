@@ -35,3 +35,32 @@ def test_rolling_window_skips_missing_months(spark):
     }
     growth = {r.month: r.prior_revenue for r in analytics.monthly_yoy_growth(wh).collect()}
     assert all(v is None for v in growth.values())
+
+
+def _warehouse(spark, orders):
+    """A loaded warehouse from (order_id, order_date, unit_price, quantity) made-up rows."""
+    t0 = datetime(2015, 1, 1)
+    audit = {"row_version": 1, "created_date": t0, "updated_date": t0}
+    data = {
+        "order_headers": [{"order_id": o, "order_date": d, **audit} for o, d, _, _ in orders],
+        "order_details": [{"order_id": o, "product_id": 1, "unit_price": Decimal(p), "quantity": q,
+                           "discount": Decimal("0"), **audit} for o, _, p, q in orders],
+    }
+    frames = {}
+    for t in SOURCE_TABLES:
+        fields = SOURCE_SCHEMAS[t].fieldNames()
+        frames[t] = spark.createDataFrame([tuple(r.get(f) for f in fields) for r in data.get(t, [])], SOURCE_SCHEMAS[t])
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh")
+    full_load(SourceTables(spark, None, frames), wh, now=datetime(2021, 1, 1))
+    return wh
+
+
+def test_growth_uses_latest_earlier_year_and_null_for_zero_prior(spark):
+    wh = _warehouse(spark, [
+        (1, datetime(2018, 1, 5), "100", 1), (2, datetime(2020, 1, 5), "150", 1),
+        (3, datetime(2019, 2, 5), "10", 0), (4, datetime(2020, 2, 5), "10", 1),
+    ])
+    got = {(r.year, r.month): (r.prior_revenue, r.growth_pct) for r in analytics.monthly_yoy_growth(wh).collect()}
+    assert got[(2020, 1)] == (Decimal("100.0000"), Decimal("50.00"))
+    assert got[(2020, 2)] == (Decimal("0.0000"), None)
+    assert got[(2018, 1)] == (None, None)
