@@ -64,3 +64,12 @@ def test_growth_uses_latest_earlier_year_and_null_for_zero_prior(spark):
     assert got[(2020, 1)] == (Decimal("100.0000"), Decimal("50.00"))
     assert got[(2020, 2)] == (Decimal("0.0000"), None)
     assert got[(2018, 1)] == (None, None)
+
+
+def test_rank_with_gaps_after_ties(spark):
+    from starmart.plans.analytics import _rank_with_gaps
+
+    df = spark.createDataFrame([("a", Decimal("10")), ("b", Decimal("10")), ("c", Decimal("5")), ("d", Decimal("1"))],
+                               "name string, revenue decimal(19,4)")
+    got = {r.name: r.rank for r in _rank_with_gaps(df, "revenue", "rank").collect()}
+    assert got == {"a": 1, "b": 1, "c": 3, "d": 4}
