@@ -73,3 +73,13 @@ def test_rank_with_gaps_after_ties(spark):
                                "name string, revenue decimal(19,4)")
     got = {r.name: r.rank for r in _rank_with_gaps(df, "revenue", "rank").collect()}
     assert got == {"a": 1, "b": 1, "c": 3, "d": 4}
+
+
+def test_out_of_range_and_missing_dates_get_key_zero(spark):
+    from pyspark.sql import functions as F
+
+    wh = _warehouse(spark, [(1, datetime(2031, 3, 1, 10), "5", 1), (2, None, "5", 1), (3, datetime(2020, 5, 1), "5", 1)])
+    keys = {r.order_id: (r.date_key_order, r.order_year) for r in wh.fact().collect()}
+    assert keys == {1: (0, 2031), 2: (0, None), 3: (20200501, 2020)}
+    assert wh.calendar().filter(F.col("date_key") == 20310301).count() == 1
+    assert analytics.revenue_by_quarter(wh).count() == 1
