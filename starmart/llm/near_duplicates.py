@@ -5,9 +5,9 @@
    equal coordinates close to the Jaccard similarity.
 2. Texts with equal sets share one representative. The sketches of representatives are cut into bands; texts that
    agree in a whole band are candidates.
-3. Candidates are compared on their full sets. In each bucket all members are first compared with a few pivots; only
-   members still in different components are then compared with each other, so a large group of copies never
-   becomes a list of all its pairs.
+3. Candidates are compared on their full sets. In each bucket all members are first compared with one of them, which
+   settles most groups. Members still apart are then held against the rest of their group in blocks, so a large group
+   never becomes a list of all its pairs.
 """
 
 from __future__ import annotations
@@ -83,7 +83,6 @@ def near_duplicates(
     percent: int = 80,
     bands: int = 36,
     rows: int = 6,
-    pivots: int = 3,
 ) -> DataFrame:
     """One row per document: ``<id_col>, n_shingles, component_id, kept``.
 
@@ -132,33 +131,16 @@ def near_duplicates(
     items = chosen.mapInArrow(sets, f"id {kind}, items binary").checkpoint()
 
     labels = wanted.select("id", F.col("id").alias("label")).checkpoint()
-    for k in range(pivots + 1):
+    for find in (_pivot_links, _block_links):
         placed = members.join(labels, members["first"] == labels["id"]).select("key", "id", "n", "label")
-        if k < pivots:
-            order = F.struct(F.xxhash64("id", F.lit(k)), "id", "n", "label")
-            other = placed.groupBy("key").agg(F.min(order).alias("p"))
-            other = other.select("key", "p.id", "p.n", "p.label")
-            apart = F.col("x.label") != F.col("y.label")
-        else:
-            other = placed
-            apart = F.col("x.label") < F.col("y.label")
-        alike = (F.col("x.n") * 100 >= F.col("y.n") * percent) & (F.col("y.n") * 100 >= F.col("x.n") * percent)
-        pairs = (
-            placed.alias("x")
-            .join(other.alias("y"), F.col("x.key") == F.col("y.key"))
-            .filter(apart & alike)
-            .select(F.col("x.id").alias("a"), F.col("x.label").alias("la"), F.col("y.id").alias("b"), F.col("y.label").alias("lb"))
-            .distinct()
-        )
-        links = _linked(pairs, items, percent).checkpoint()
-        if links.isEmpty():
-            continue
-        merged = connected_components(links)
-        labels = (
-            labels.join(merged, labels["label"] == merged["node"], "left")
-            .select("id", F.coalesce("component", "label").alias("label"))
-            .checkpoint()
-        )
+        links = find(placed, labels, items, percent).checkpoint()
+        if not links.isEmpty():
+            merged = connected_components(links)
+            labels = (
+                labels.join(merged, labels["label"] == merged["node"], "left")
+                .select("id", F.coalesce("component", "label").alias("label"))
+                .checkpoint()
+            )
 
     groups = equal.join(labels, equal["first"] == labels["id"], "left").select(
         "print", F.coalesce("label", "first").alias("component")
@@ -172,26 +154,121 @@ def near_duplicates(
     )
 
 
-def _linked(pairs: DataFrame, items: DataFrame, percent: int) -> DataFrame:
-    """Labels ``(a, b)`` of the pairs whose full sets are similar enough."""
+def _pivot_links(placed: DataFrame, labels: DataFrame, items: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between labels, found by comparing the members of each bucket with one of them."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate((a, b))
+                both = np.concatenate((np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)))
                 both.sort(kind="stable")
                 same = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * same >= percent * (len(both) - same))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    kind = pairs.schema["la"].dataType.simpleString()
+    pivots = placed.groupBy("key").agg(F.min(F.struct(F.xxhash64("id"), "id", "n", "label")).alias("p"))
+    alike = (F.col("n") * 100 >= F.col("p.n") * percent) & (F.col("p.n") * 100 >= F.col("n") * percent)
+    pairs = placed.join(pivots, "key").filter((F.col("label") != F.col("p.label")) & alike)
+    kind = labels.schema["label"].dataType.simpleString()
     return (
-        pairs.join(items.select(F.col("id").alias("a"), F.col("items").alias("x")), "a")
-        .join(items.select(F.col("id").alias("b"), F.col("items").alias("y")), "b")
-        .select("la", "lb", "x", "y")
-        .mapInArrow(compare, f"la {kind}, lb {kind}")
-        .select(F.col("la").alias("a"), F.col("lb").alias("b"))
+        pairs.select("id", F.col("p.id").alias("pivot"), F.col("label").alias("a"), F.col("p.label").alias("b"))
+        .distinct()
+        .join(items.withColumnRenamed("items", "x"), "id")
+        .join(items.select(F.col("id").alias("pivot"), F.col("items").alias("y")), "pivot")
+        .select("a", "b", "x", "y")
+        .mapInArrow(compare, f"a {kind}, b {kind}")
         .distinct()
     )
+
+
+def _block_links(
+    placed: DataFrame, labels: DataFrame, items: DataFrame, percent: int, block_rows: int = 2048
+) -> DataFrame:
+    """Links ``(a, b)`` between labels that still share a bucket.
+
+    In each bucket the texts outside its commonest label are the open ones. They are gathered under that label in
+    blocks of about ``block_rows``, and every text of the label, and every open one, is held against a whole block at
+    once. So the rows grow with the size of a group, not with its square, and a task holds one block at a time.
+    """
+    commonest = (
+        placed.groupBy("key", "label")
+        .count()
+        .groupBy("key")
+        .agg(F.max(F.struct("count", "label"))["label"].alias("main"), F.count("label").alias("labels"))
+        .filter("labels > 1")
+    )
+    open_rows = placed.join(commonest, "key").filter("label != main").select("main", "id", "label").distinct().checkpoint()
+    blocks = open_rows.groupBy("main").agg(F.ceil(F.count("id") / block_rows).alias("blocks"))
+    asked = open_rows.join(blocks, "main").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    settled = labels.join(blocks, labels["label"] == blocks["main"]).select("main", "id", "label", "blocks")
+    every = open_rows.join(blocks, "main").unionByName(settled)
+    every = every.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    columns = ["main", "block", "turn", "label", "items"]
+    rows = asked.withColumn("turn", F.lit(0)).unionByName(every.withColumn("turn", F.lit(1)))
+    kind = labels.schema["label"].dataType.simpleString()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, block = None, _Block(percent)
+        for batch in batches:
+            found: list[tuple] = []
+            for main, number, turn, label, packed in zip(*batch.columns, strict=True):
+                if (main.as_py(), number.as_py()) != group:
+                    group, block = (main.as_py(), number.as_py()), _Block(percent)
+                own = np.frombuffer(packed.as_buffer(), np.uint64)
+                if turn.as_py() == 0:
+                    block.add(label.as_py(), own)
+                else:
+                    found += block.links(label.as_py(), own)
+            ends = [pa.array([x[k] for x in found], batch.column(3).type) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays(ends, ["a", "b"])
+
+    return (
+        rows.join(items, "id")
+        .select(columns)
+        .repartition("main", "block")
+        .sortWithinPartitions("main", "block", "turn")
+        .mapInArrow(compare, f"a {kind}, b {kind}")
+        .distinct()
+    )
+
+
+class _Block:
+    """Sets that other sets are held against, all at once."""
+
+    def __init__(self, percent: int):
+        self.percent = percent
+        self.labels: list = []
+        self.sets: list[np.ndarray] = []
+        self.root: dict = {}
+        self.items: np.ndarray | None = None
+
+    def add(self, label: object, own: np.ndarray) -> None:
+        self.labels.append(label)
+        self.sets.append(own.copy())
+
+    def _find(self, label: object) -> object:
+        while (up := self.root.get(label, label)) != label:
+            self.root[label] = self.root.get(up, up)
+            label = up
+        return label
+
+    def links(self, label: object, own: np.ndarray) -> list[tuple]:
+        """Links of ``own`` to sets of the block, without those that follow from earlier ones."""
+        if self.items is None:
+            self.sizes = np.array([len(x) for x in self.sets])
+            items = np.concatenate(self.sets)
+            order = np.argsort(items, kind="stable")
+            self.items, self.owners = items[order], np.repeat(np.arange(len(self.sets)), self.sizes)[order]
+            self.sets = []
+        low, high = (np.searchsorted(self.items, own, side) for side in ("left", "right"))
+        runs = high - low
+        at = np.arange(runs.sum()) + np.repeat(low - np.cumsum(runs) + runs, runs)
+        same = np.bincount(self.owners[at], minlength=len(self.sizes))
+        out = []
+        for k in np.flatnonzero(100 * same >= self.percent * (self.sizes + len(own) - same)):
+            a, b = self._find(self.labels[k]), self._find(label)
+            if a != b:
+                self.root[a] = b
+                out.append((self.labels[k], label))
+        return out
