@@ -11,7 +11,10 @@ from starmart.llm.byte_pairs import decode_ids, encode_texts
 from starmart.llm.exact_duplicates import exact_duplicates, single_spaced, text_digest
 from starmart.llm.mixing import mix_sources
 from starmart.llm.near_duplicates import near_duplicates
+from starmart.llm.piece_counts import count_pieces
 from starmart.llm.quality import AdditiveModel, learn_quality, quality_score
+from starmart.llm.web_archives import read_archives, write_archives
+from starmart.session import new_run_dir
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -70,3 +73,25 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     model = learned_quality(spark, docs, source_dir)
     scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_piece_counts(spark: SparkSession, source_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Words and greedy longest-match word pieces of every document."""
+    return count_pieces(_table(spark, source_dir, "documents"), rank_file or default_rank_file())
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every web page to compressed archives and list the records read back from them."""
+    folder = new_run_dir(spark, "archives")
+    write_archives(_table(spark, source_dir, "pages"), folder)
+
+    def number(column: str) -> Column:
+        return F.substring_index(column, ":", -1).cast("long")
+
+    return read_archives(spark, folder).select(
+        number("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        number("refers_to").alias("refers_to"),
+    )
