@@ -13,6 +13,9 @@ from starmart.llm.mixing import mix_sources
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.piece_counts import count_pieces
 from starmart.llm.quality import AdditiveModel, learn_quality, quality_score
+from starmart.llm.quality_rules import judge_texts
+from starmart.llm.surrogates import replace_personal_data
+from starmart.llm.url_filters import UrlRule, judge_urls
 from starmart.llm.web_archives import read_archives, write_archives
 from starmart.session import new_run_dir
 
@@ -95,3 +98,29 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
         "record_type",
         number("refers_to").alias("refers_to"),
     )
+
+
+def judged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule counts of every document and whether it reads enough like the documents labelled good."""
+    trusted = _table(spark, source_dir, "labels").filter("quality = 1")
+    return judge_texts(_table(spark, source_dir, "documents"), trusted)
+
+
+#: Listed verdicts for web addresses.
+URL_RULES = [
+    UrlRule("allow", "com"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+]
+
+
+def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Verdict on the address of every web page, by the listed rules or those mined from them."""
+    return judge_urls(_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def pseudonymous_documents(spark: SparkSession, source_dir: str, key: str = "starmart") -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    return replace_personal_data(_table(spark, source_dir, "documents"), key)
