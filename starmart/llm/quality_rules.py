@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SPACE = r"[\x20\x09-\x0D]"
-_BLANKS = " \t\n\x0b\x0c\r"
-_SYMBOLS = "#*$%&|<>"
+_SYMBOL = "[#*$%&|<>]"
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -23,17 +22,19 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"{_SPACE}+"), "")
+    """Hash of every word, in order."""
+    return F.transform(F.array_remove(F.split(text, f"{_SPACE}+"), ""), lambda w: F.xxhash64(w))
 
 
-def _runs(words: Column, width: int) -> Column:
-    """Hash of every run of ``width`` neighbouring words, in order."""
-    places = F.sequence(F.lit(0), F.size(words) - width)
-    hashes = F.transform(places, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(width)]))
-    return F.when(F.size(words) >= width, hashes).otherwise(F.array().cast("array<bigint>"))
+def _next(runs: Column, words: Column, width: int) -> Column:
+    """Hashes of all runs of ``width`` words from those of the runs one word shorter."""
+    count = F.greatest(F.size(words) - (width - 1), F.lit(0))
+    return F.zip_with(
+        F.slice(runs, 1, count), F.slice(words, width, count), lambda run, word: F.xxhash64(run, word)
+    )
 
 
-def repeated_run_words(words: Column, width: int = 3) -> Column:
+def repeated_run_words(runs: Column, width: int) -> Column:
     """Words that lie in a run of ``width`` words found twice or more, its first place included."""
 
     def covered(places: Column) -> Column:
@@ -49,17 +50,9 @@ def repeated_run_words(words: Column, width: int = 3) -> Column:
 
         return F.array_sort(F.transform(F.filter(ordered, twice), lambda x: x["place"]))
 
-    def search(runs: Column) -> Column:
-        placed = F.transform(runs, lambda run, place: F.struct(run.alias("run"), place.alias("place")))
-        found = _with(F.sort_array(placed), lambda ordered: _with(repeated(ordered), covered))
-        return F.when(F.size(F.array_distinct(runs)) == F.size(runs), F.lit(0)).otherwise(found)
-
-    return _with(_runs(words, width), search)
-
-
-def _buckets(words: Column, buckets: int) -> Column:
-    both = F.concat(_runs(words, 1), _runs(words, 2))
-    return F.transform(both, lambda x: F.pmod(x, F.lit(buckets)).cast("int"))
+    placed = F.transform(runs, lambda run, place: F.struct(run.alias("run"), place.alias("place")))
+    found = _with(F.sort_array(placed), lambda ordered: _with(repeated(ordered), covered))
+    return F.when(F.size(F.array_distinct(runs)) == F.size(runs), F.lit(0)).otherwise(found)
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str, buckets: int) -> DataFrame:
@@ -67,9 +60,9 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: s
     marked = docs.join(trusted.select(F.col(id_col).alias("trusted_id")).distinct(), F.col(id_col) == F.col("trusted_id"), "left")
     parts = marked.select(
         F.col("trusted_id").isNotNull().cast("int").alias("good"),
-        F.explode(_with(_words(F.col(text_col)), lambda w: _buckets(w, buckets))).alias("bucket"),
+        F.explode(_with(_words(F.col(text_col)), lambda w: F.concat(w, _next(w, w, 2)))).alias("hash"),
     )
-    counts = parts.groupBy("bucket").agg(F.count("good").alias("raw"), F.sum("good").alias("good"))
+    counts = parts.groupBy(F.pmod("hash", F.lit(buckets)).cast("int").alias("bucket")).agg(F.count("good").alias("raw"), F.sum("good").alias("good"))
     every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
     filled = every.join(counts, "bucket", "left").fillna(0)
     table = filled.agg(
@@ -105,28 +98,26 @@ def judge_texts(
     texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias(text_col))
     weights = bucket_weights(texts, trusted, id_col, text_col, buckets).scalar()
     text = F.col(text_col)
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, _BLANKS, "")) > 0)
-
-    def score(words: Column, table: Column) -> Column:
-        def mean(parts: Column) -> Column:
-            total = F.aggregate(parts, F.lit(0.0), lambda a, k: a + F.get(table, k))
-            return F.when(F.size(parts) > 0, total / F.size(parts)).otherwise(0.0)
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
 
-        return _with(_buckets(words, buckets), mean)
+    def score(parts: Column, table: Column) -> Column:
+        total = F.aggregate(parts, F.lit(0.0), lambda a, x: a + F.get(table, F.pmod(x, F.lit(buckets)).cast("int")))
+        return F.when(F.size(parts) > 0, total / F.size(parts)).otherwise(0.0)
 
-    def measures(words: Column) -> Column:
+    def measures(words: Column, pairs: Column) -> Column:
+        repeats = _with(_next(pairs, words, 3), lambda runs: repeated_run_words(runs, 3))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
-            repeated_run_words(words).cast("long").alias("n_repeat_words"),
-            _with(F.col("weights"), lambda table: score(words, table)).alias("score"),
+            repeats.cast("long").alias("n_repeat_words"),
+            _with(F.col("weights"), lambda table: _with(F.concat(words, pairs), lambda x: score(x, table))).alias("score"),
         )
 
     measured = texts.withColumn("weights", weights).select(
         F.col(id_col),
-        F.length(F.translate(text, _BLANKS, "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, _SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        (F.length(text) - F.regexp_count(text, F.lit(_SPACE))).cast("long").alias("word_chars"),
+        F.regexp_count(text, F.lit(_SYMBOL)).cast("long").alias("n_symbols"),
         _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        _with(_words(text), measures).alias("m"),
+        _with(_words(text), lambda words: _with(_next(words, words, 2), lambda pairs: measures(words, pairs))).alias("m"),
     )
     few = F.col("n_words") < least_words
     repeats = 100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")

@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 from starmart.session import ensure_checkpoint_dir
 
 #: Words before a secret value, and titles before the name of a woman or a man; they stay in the text.
-_SECRET = r"""\b(?i:token|secret|password|passwd|api_?key|access_?key)["']?\s{0,3}[=:]\s{0,3}["']?"""
-_WOMAN = r"\b(?:Mrs|MRS|Ms|MS|Miss|MISS|Frau|FRAU|Mme|MME|Sra|SRA|Г-жа)\b\.? "
-_MAN = r"\b(?:Mr|MR|Herr|HERR|Monsieur|MONSIEUR|Sr|SR|Г-н)\b\.? "
+_SECRET = r"""(?=[AaPpSsTt])\b(?i:token|secret|password|passwd|api_?key|access_?key)["']?\s{0,3}[=:]\s{0,3}["']?"""
+_WOMAN = r"(?=[MFSГ])\b(?:Mrs|MRS|Ms|MS|Miss|MISS|Frau|FRAU|Mme|MME|Sra|SRA|Г-жа)\b\.? "
+_MAN = r"(?=[MHSГ])\b(?:Mr|MR|Herr|HERR|Monsieur|MONSIEUR|Sr|SR|Г-н)\b\.? "
+#: A text with a title has one of these, which are quick to look for.
+_TITLE_PARTS = ("Mr", "MR", "Ms", "MS", "Miss", "MISS", "Mme", "MME", "Mons", "MONS", "Frau", "FRAU", "Herr", "HERR", "Sr", "SR", "Г-")
 _LETTER = r"A-Za-zÀ-ÖØ-öø-ɏЀ-ӿ"
 
 #: What is searched for, in this order. Each pattern can begin at few characters only, so long texts are read quickly.
 ENTITIES = {
     "secret": _SECRET + r"[\w+/-]{16,512}",
     "email": rf"(?<![{_LETTER}\d_.%+-])[{_LETTER}\d_.%+-]{{1,64}}+@[{_LETTER}\d-]{{1,63}}(?:\.[{_LETTER}\d-]{{1,63}}){{1,9}}(?<=[{_LETTER}])",
-    "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "address": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)",
-    "number": r"(?<![\w.-])(?:(?:\d{4}[ -]?){3}\d{1,7}|\d{3}-\d{2}-\d{4})(?![\w-])",
+    "number": r"(?=\d)(?<![\w.-])(?:(?:\d{4}[ -]?){3}\d{1,7}|\d{3}-\d{2}-\d{4})(?![\w-])",
     "woman": _WOMAN + rf"[{_LETTER}]{{2,40}}",
     "man": _MAN + rf"[{_LETTER}]{{2,40}}",
 }
@@ -151,7 +153,11 @@ def replace_personal_data(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    touched = F.coalesce(F.col("text").rlike(_ANY), F.lit(False))
+    text = F.col("text")
+    possible = text.rlike("[0-9@=:]")
+    for title in _TITLE_PARTS:
+        possible = possible | text.contains(title)
+    touched = F.coalesce(possible & text.rlike(_ANY), F.lit(False))
     found = texts.filter(touched).withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
     each = found.select("row", F.posexplode(F.regexp_extract_all("text", F.lit(_ANY), F.lit(0))).alias("at", "found"))
