@@ -57,7 +57,9 @@ def repeated_run_words(runs: Column, width: int) -> Column:
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str, buckets: int) -> DataFrame:
     """One row with ``weights``, an array of ``buckets`` log ratios of trusted to raw shares, each count plus one."""
-    marked = docs.join(trusted.select(F.col(id_col).alias("trusted_id")).distinct(), F.col(id_col) == F.col("trusted_id"), "left")
+    # The same kind of join at every size: the trusted ids grow with the corpus.
+    good = trusted.select(F.col(id_col).alias("trusted_id")).distinct().hint("merge")
+    marked = docs.join(good, F.col(id_col) == F.col("trusted_id"), "left")
     parts = marked.select(
         F.col("trusted_id").isNotNull().cast("int").alias("good"),
         F.explode(_with(_words(F.col(text_col)), lambda w: F.concat(w, _next(w, w, 2)))).alias("hash"),
