@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import re
+import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _WORDS = regex.compile(PATTERN)
-_WIDE_GAP = re.compile(r"\s | \s|^ | $")
+_WIDE_GAP = re.compile(r" (?:\s|(?<=\s ))")
 _PACK_BYTES = 4 << 20
 _MOST_PARTS = 400_000
 
@@ -60,41 +61,57 @@ class _Parts(dict):
         return found
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _single_spaced(text: str) -> bool:
+    """Whether every space stands between two characters that are no white space."""
+    return not (text[:1] == " " or text[-1:] == " " or _WIDE_GAP.search(text))
+
+
+def _packed(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _rows(block: int, places: list[int], packs: list[bytes]) -> pa.RecordBatch:
+    """Packs from or for the texts of ``block``; ``place`` says where they go next, or in which order they are read."""
+    columns = [pa.array([block] * len(packs), pa.int32()), pa.array(places, pa.int32()), pa.array(packs, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["block", "place", "pack"])
+
+
+def _distinct_words(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """The distinct words of an input split, dealt by a checksum so that equal words of all splits meet."""
     words: set[str] = set()
-    parts: set[str] = set()
+    spaced: set[str] = set()
     block = 0
     for batch in batches:
-        for number, text in zip(batch.column(0), batch.column(1), strict=True):
-            block, text = number.as_py(), text.as_py()
-            if _WIDE_GAP.search(text):
-                words.update(_WORDS.findall(text))
-            else:
+        for text in batch.column(1).to_pylist():
+            if _single_spaced(text):
                 first, *rest = text.split(" ")
                 words.update(_WORDS.findall(first))
-                parts.update(rest)
-    for part in parts:
+                spaced.update(rest)
+            else:
+                words.update(_WORDS.findall(text))
+        block = batch.column(0)[0].as_py() if len(batch) else block
+    for part in spaced:
         words.update(_WORDS.findall(" " + part))
-    del parts
-    if words:
-        column = pa.array(words, pa.string())
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(column), block, np.int32)), column], ["block", "word"])
+    del spaced
+    dealt: list[list[str]] = [[] for _ in range(parts)]
+    for word in sorted(words):
+        dealt[zlib.crc32(word.encode()) % parts].append(word)
+    for place, own in enumerate(dealt):
+        if own:
+            yield _rows(block, [place], [_packed(pa.RecordBatch.from_arrays([pa.array(own, pa.string())], ["word"]))])
 
 
-def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``(block, id, text)`` as compressed packs, one pack a row."""
+def _text_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of an input split with their ids, some megabytes to a pack."""
     for batch in batches:
         row = 0
         while row < len(batch):
             part = batch.slice(row, max(1, _PACK_BYTES * len(batch) // max(1, batch.nbytes)))
             row += len(part)
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                out.write_batch(part)
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0).slice(0, 1), pa.nulls(1, pa.string()), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
-                ["block", "word", "data"],
-            )
+            yield _rows(part.column(0)[0].as_py(), [1], [_packed(part.select([1, 2]))])
 
 
 def encode_texts(
@@ -116,54 +133,62 @@ def encode_texts(
     )
     kind = texts.schema["id"].dataType.simpleString()
 
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _word_encoder(vocabulary.value)
         known: dict[str, bytes] = {}
         for batch in batches:
-            ids = []
-            for word in batch.column(1).to_pylist():
-                found = known.get(word)
-                if found is None:
-                    known[word] = found = encode(word)
-                ids.append(found)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], ["block", "word", "data"])
+            for block, pack in zip(batch.column(0), batch.column(2), strict=True):
+                words = pa.ipc.open_stream(pack.as_buffer()).read_all().column(0)
+                ids = []
+                for word in words.to_pylist():
+                    found = known.get(word)
+                    if found is None:
+                        known[word] = found = encode(word)
+                    ids.append(found)
+                table = pa.RecordBatch.from_arrays([words.combine_chunks(), pa.array(ids, pa.binary())], ["word", "ids"])
+                yield _rows(block.as_py(), [0], [_packed(table)])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _word_encoder(vocabulary.value)
         known: dict[str, bytes] = {}
-        # A word can be missing only if a lost split was read again in another cut; it is then encoded here.
-        join = lambda words: b"".join([known.get(w) or encode(w) for w in words])
-        parts, block = _Parts(join), None
+
+        def join(words: list[str]) -> bytes:
+            # A word can be missing only if a lost split was read again in another cut; it is then encoded here.
+            return b"".join([known.get(w) or encode(w) for w in words])
+
+        spaced, block = _Parts(join), None
         for batch in batches:
-            for number, word, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if number != block:
-                    block = number
+            for number, place, pack in zip(*batch.columns, strict=True):
+                if number.as_py() != block:
+                    block = number.as_py()
                     known.clear()
-                    parts.clear()
-                if word is not None:
-                    known[word] = data
+                    spaced.clear()
+                table = pa.ipc.open_stream(pack.as_buffer()).read_all()
+                if place.as_py() == 0:
+                    known.update(zip(table.column(0).to_pylist(), table.column(1).to_pylist(), strict=True))
                     continue
-                for pack in pa.ipc.open_stream(data):
-                    ids = []
-                    for text in pack.column(2).to_pylist():
-                        if _WIDE_GAP.search(text):
-                            ids.append(join(_WORDS.findall(text)))
-                        else:
-                            first, *rest = text.split(" ")
-                            ids.append(join(_WORDS.findall(first)) + b"".join(map(parts.__getitem__, rest)))
-                    sizes = pa.array([len(x) // 4 for x in ids], pa.int64())
-                    yield pa.RecordBatch.from_arrays(
-                        [pack.column(1), sizes, pa.array(ids, pa.binary())], ["id", "n_tokens", "ids"]
-                    )
-
-    words = texts.select("block", "text").mapInArrow(_distinct_words, "block int, word string").repartition("word")
-    packs = texts.mapInArrow(_packs, "block int, word string, data binary")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+                ids = []
+                for text in table.column(1).to_pylist():
+                    if _single_spaced(text):
+                        first, *rest = text.split(" ")
+                        ids.append(join(_WORDS.findall(first)) + b"".join(map(spaced.__getitem__, rest)))
+                    else:
+                        ids.append(join(_WORDS.findall(text)))
+                sizes = pa.array([len(x) // 4 for x in ids], pa.int64())
+                names = table.column(0).combine_chunks()
+                yield pa.RecordBatch.from_arrays([names, sizes, pa.array(ids, pa.binary())], ["id", "n_tokens", "ids"])
+
+    columns = "block int, place int, pack binary"
     return (
-        words.mapInArrow(encode_words, "block int, word string, data binary")
-        .union(packs)
+        texts.select("block", "text")
+        .mapInArrow(lambda batches: _distinct_words(batches, parts), columns)
+        .repartitionById(parts, F.col("place"))
+        .mapInArrow(encode_words, columns)
+        .union(texts.mapInArrow(_text_packs, columns))
         .repartitionById(parts, F.pmod("block", F.lit(parts)))
-        .sortWithinPartitions("block", F.col("word").isNull())
+        .sortWithinPartitions("block", "place")
         .mapInArrow(assemble, f"id {kind}, n_tokens long, ids binary")
         .withColumnRenamed("id", id_col)
     )
