@@ -26,7 +26,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _WORDS = regex.compile(PATTERN)
 _WIDE_GAP = re.compile(r" (?:\s|(?<=\s ))")
 _PACK_BYTES = 4 << 20
-_MOST_PARTS = 400_000
+_MOST_PARTS = 200_000
 
 
 @lru_cache(maxsize=1)
@@ -85,7 +85,7 @@ def _distinct_words(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[p
     spaced: set[str] = set()
     block = 0
     for batch in batches:
-        for text in batch.column(1).to_pylist():
+        for text in map(pa.StringScalar.as_py, batch.column(1)):
             if _single_spaced(text):
                 first, *rest = text.split(" ")
                 words.update(_WORDS.findall(first))
@@ -170,7 +170,7 @@ def encode_texts(
                     known.update(zip(table.column(0).to_pylist(), table.column(1).to_pylist(), strict=True))
                     continue
                 ids = []
-                for text in table.column(1).to_pylist():
+                for text in map(pa.StringScalar.as_py, table.column(1)):
                     if _single_spaced(text):
                         first, *rest = text.split(" ")
                         ids.append(join(_WORDS.findall(first)) + b"".join(map(spaced.__getitem__, rest)))
@@ -206,12 +206,7 @@ def decode_ids(encoded: DataFrame, rank_file: str, ids_col: str = "ids", to: str
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
         token = {rank: token for token, rank in read_ranks(vocabulary.value).items()}
-        return pa.array(
-            [
-                None if x is None else b"".join(map(token.__getitem__, np.frombuffer(x, dtype="<u4").tolist()))
-                for x in ids.to_pylist()
-            ],
-            pa.binary(),
-        )
+        found = (np.frombuffer(x.as_buffer(), dtype="<u4").tolist() if x.is_valid else None for x in ids)
+        return pa.array((None if x is None else b"".join(map(token.__getitem__, x)) for x in found), pa.binary())
 
     return encoded.withColumn(to, decode(F.col(ids_col)))
