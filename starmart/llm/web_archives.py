@@ -77,9 +77,10 @@ def write_archives(
     revisits = digests.filter(F.col("size") >= least_revisit).join(largest, "sha1").filter("page != original")
     revisits = revisits.select("page", "original").distinct()
 
-    sample = rows.select(F.xxhash64("page").alias("order"), "page", F.left("html", F.lit(4000)).alias("start"))
-    chosen = sample.orderBy("order", "page", "start").limit(dictionary_pages).collect()
-    dictionary = "".join(r["start"] for r in chosen).encode() or b"WARC/1.1\r\n"
+    chosen = digests.select("page").orderBy(F.xxhash64("page"), "page").limit(dictionary_pages).collect()
+    starts = rows.filter(F.col("page").isin([r["page"] for r in chosen])).select(F.left("html", F.lit(4000)).alias("start"))
+    kept = starts.distinct().orderBy("start").limit(dictionary_pages).collect() if chosen else []
+    dictionary = "".join(r["start"] for r in kept).encode() or b"WARC/1.1\r\n"
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
