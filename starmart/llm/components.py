@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.session import ensure_checkpoint_dir
@@ -23,20 +23,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         hung = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        down = hung.filter("a != b").distinct()
+        down = hung.filter("a != b")
         least = down.groupBy("a").agg(F.min("b").alias("least"))
+        state = Observation()
         edges = (
             down.join(least, "a")
             .select(F.col("b").alias("a"), F.col("least").alias("b"))
             .union(least.select("a", F.col("least").alias("b")))
             .filter("a != b")
             .distinct()
+            .observe(state, F.count("a").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum"))
             .checkpoint()
         )
-        now = edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        if state.get == before:
             break
-        before = now
+        before = state.get
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", F.col("b").alias("component")).distinct()
     )

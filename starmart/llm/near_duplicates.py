@@ -167,7 +167,7 @@ def _pivot_links(placed: DataFrame, labels: DataFrame, items: DataFrame, percent
                 keep.append(100 * same >= percent * (len(both) - same))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    pivots = placed.groupBy("key").agg(F.min(F.struct(F.xxhash64("id"), "id", "n", "label")).alias("p"))
+    pivots = placed.groupBy("key").agg(F.min(F.struct("id", "n", "label")).alias("p"))
     alike = (F.col("n") * 100 >= F.col("p.n") * percent) & (F.col("p.n") * 100 >= F.col("n") * percent)
     pairs = placed.join(pivots, "key").filter((F.col("label") != F.col("p.label")) & alike)
     kind = labels.schema["label"].dataType.simpleString()
