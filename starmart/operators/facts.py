@@ -4,7 +4,9 @@ One fact row per distinct (order_id, product_id). Keys that cannot be
 resolved become the unknown member -1; dates outside the calendar, or null,
 get date key 0. The fact is append-only: a line already loaded is never
 appended again nor updated, so a later change to a loaded line (for example a
-new shipped date) does not reach the fact.
+new shipped date) does not reach the fact. What an order only learns later, its
+total after more lines and a customer, employee or shipper that arrives after
+it, is kept in one correction row per order and applied when the fact is read.
 """
 
 from __future__ import annotations
@@ -50,6 +52,15 @@ FACT_SCHEMA = T.StructType(
     ]
 )
 
+# Columns that all lines of an order share and that can change after a line was loaded.
+ORDER_COLUMNS = (
+    "customer_id", "customer_key", "employee_id", "employee_key", "shipper_id", "shipper_key", "order_total",
+)
+
+CORRECTION_SCHEMA = T.StructType(
+    [FACT_SCHEMA["order_id"], *[FACT_SCHEMA[c] for c in ORDER_COLUMNS], FACT_SCHEMA["etl_batch_id"]]
+)
+
 
 def resolve_fact_lines(
     staged_orders: DataFrame,
@@ -123,3 +134,61 @@ def new_fact_lines(candidates: DataFrame, existing_fact: DataFrame | None) -> Da
     orders = candidates.select("order_id").distinct()
     loaded = existing_fact.select("order_id", "product_id").join(orders, "order_id", "left_semi")
     return candidates.join(loaded, ["order_id", "product_id"], "left_anti")
+
+
+def order_corrections(
+    fact: DataFrame,
+    staged_orders: DataFrame | None,
+    order_headers: DataFrame,
+    dim_customer: DataFrame,
+    dim_employee: DataFrame,
+    dim_shipper: DataFrame,
+) -> DataFrame:
+    """``order_id`` and ``ORDER_COLUMNS`` of loaded orders whose total or resolved ids have changed.
+
+    Looks at orders that were staged again and at those with a customer, employee or shipper still unknown. An id once
+    resolved stays as it is.
+    """
+    unk = F.lit(UNKNOWN_KEY).cast("long")
+    if staged_orders is None:
+        seen = fact.withColumn("new_total", F.lit(None).cast("decimal(19,4)"))
+    else:
+        totals = staged_orders.groupBy("order_id").agg(F.max("order_total").cast("decimal(19,4)").alias("new_total"))
+        seen = fact.join(totals, "order_id", "left")
+    unknown = (F.col("customer_key") == unk) | (F.col("employee_key") == unk) | (F.col("shipper_key") == unk)
+    stored = seen.filter(unknown | F.col("new_total").isNotNull()).select("order_id", *ORDER_COLUMNS, "new_total").distinct()
+    headers = order_headers.select(
+        F.col("order_id").alias("_oid"),
+        business_key("customer_id").alias("_ck"),
+        F.col("employee_id").alias("_eid"),
+        F.col("ship_via").alias("_sid"),
+    )
+    open_orders = stored.join(headers, stored["order_id"] == headers["_oid"])
+    known = {}
+    for name, dim, key in (
+        ("customer", dim_customer.filter("is_current"), "_ck"),
+        ("employee", dim_employee, "_eid"),
+        ("shipper", dim_shipper, "_sid"),
+    ):
+        rows = dim.filter(F.col(f"{name}_key") != unk)
+        rows = rows.select(F.col(f"{name}_id").alias(key), F.col(f"{name}_key").alias(f"new_{name}"))
+        open_orders = open_orders.join(rows, key, "left")
+        found = (F.col(f"{name}_key") == unk) & F.col(f"new_{name}").isNotNull()
+        known[f"{name}_id"] = F.when(found, F.col(key)).otherwise(F.col(f"{name}_id"))
+        known[f"{name}_key"] = F.when(found, F.col(f"new_{name}")).otherwise(F.col(f"{name}_key"))
+    known["order_total"] = F.coalesce("new_total", "order_total")
+    changed = F.lit(False)
+    for column, value in known.items():
+        changed = changed | ~value.eqNullSafe(F.col(column))
+    return open_orders.filter(changed).select("order_id", *[known[c].alias(c) for c in ORDER_COLUMNS])
+
+
+def with_corrections(fact: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Fact lines with the newest correction of their order that is younger than the line."""
+    newest = corrections.groupBy(F.col("order_id").alias("_oid")).agg(
+        F.max(F.struct("etl_batch_id", *ORDER_COLUMNS)).alias("_new")
+    )
+    joined = fact.join(newest, fact["order_id"] == newest["_oid"], "left")
+    younger = F.col("_new.etl_batch_id") > F.col("etl_batch_id")
+    fixed = {c: F.when(younger, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in ORDER_COLUMNS}
+    return joined.select(*[fixed.get(c, F.col(c)) for c in fact.columns])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starmart.operators.calendar import build_calendar
 from starmart.operators.changes import high_water_marks, version_window
 from starmart.operators.dimensions import initial_dimension, scd1_merge, scd2_merge, seed_summary
-from starmart.operators.facts import FACT_COLUMNS, new_fact_lines, resolve_fact_lines
+from starmart.operators.facts import FACT_COLUMNS, new_fact_lines, order_corrections, resolve_fact_lines
 from starmart.operators.quality import (
     GATE_CHECKS,
     KNOWN_COUNTRIES,
@@ -40,6 +40,7 @@ from starmart.operators.staging import (
     stage_shippers,
 )
 from starmart.plans.warehouse import ENTITIES, RunLog, Warehouse
+from starmart.sources.schemas import SOURCE_TABLES
 
 # Root source table of each load entity; its row_version drives the window.
 ROOT_TABLE = {
@@ -97,12 +98,15 @@ def run_batch(
     extra_changed_orders: DataFrame | None = None,
     micro_batch_id: int | None = None,
     run_gate: bool = True,
+    changed_keys: Mapping[str, DataFrame] | None = None,
 ) -> LoadResult:
     """Load one batch for the entities whose window ``start < version <= end`` is not empty.
 
     ``starts`` gives each entity's stored watermark; ends are the tables'
     current maxima, fixed before staging. ``extra_changed_orders`` (a frame of
     ``order_id``) adds orders whose lines arrived without a header change.
+    With ``changed_keys``, one frame of key values per entity, exactly those
+    rows are staged whatever their version, so rows that arrive late count.
     """
     spark = wh.spark
     now = load_time(now)
@@ -115,6 +119,8 @@ def run_batch(
         ends["orders"] = max(ends["orders"], ends.pop("order_details"))
         st.notes = ", ".join(f"{e}: {starts.get(e, 0)} -> {ends[e]}" for e in ENTITIES)
     todo = [e for e in ENTITIES if ends[e] > int(starts.get(e, 0))]
+    if changed_keys is not None:
+        todo = [e for e in ENTITIES if e in changed_keys]
     if "orders" not in todo and extra_changed_orders is not None and not extra_changed_orders.isEmpty():
         todo.append("orders")
     result.processed = todo
@@ -129,7 +135,13 @@ def run_batch(
     # entities are independent, so their jobs are submitted concurrently.
     def stage(e: str) -> DataFrame:
         with log.step(f"stage_{e}", f"staging/{e}") as st:
-            df = _stage_entity(e, src, int(starts.get(e, 0)), ends[e])
+            if changed_keys is None:
+                df = _stage_entity(e, src, int(starts.get(e, 0)), ends[e])
+            else:
+                table = ROOT_TABLE[e]
+                keys = changed_keys[e].distinct()
+                touched = src[table].join(keys, keys.columns, "left_semi")
+                df = _stage_entity(e, {**{t: src[t] for t in SOURCE_TABLES}, table: touched}, 0, ends[e])
             if e == "orders" and extra_changed_orders is not None:
                 extra = stage_orders(
                     src["order_headers"].join(extra_changed_orders.select("order_id").distinct(), "order_id", "left_semi"),
@@ -141,7 +153,9 @@ def run_batch(
             df = df.withColumns({"batch_id": F.lit(batch_id).cast("long"), "loaded_at": F.lit(now).cast("timestamp_ntz")})
             st.rows_extracted = wh.write_snapshot(f"staging/{e}", df, batch_id)
             if e == "customers":
-                window = version_window(src["customers"], int(starts.get(e, 0)), ends[e]).count()
+                window = st.rows_extracted
+                if changed_keys is None:
+                    window = version_window(src["customers"], int(starts.get(e, 0)), ends[e]).count()
                 rec = reconcile_extract(window, st.rows_extracted, int(starts.get(e, 0)), ends[e])
                 st.notes = ", ".join(f"{k} {v}" for k, v in rec.items())
             return wh.read_snapshot(f"staging/{e}", batch_id)
@@ -207,13 +221,13 @@ def run_batch(
         dims[DIM_OF_ENTITY[e]] = merged
 
     # 5. Calendar and 6. fact lines.
+    fact_before = wh.fact() if wh.committed_batches() else None
     if "orders" in staged:
         with log.step("build_calendar", "dim_date") as st:
             existing = wh.calendar() if wh.snapshot_batch("dim_date") is not None else None
             cal = build_calendar(spark, src["order_headers"], existing)
             st.rows_inserted = wh.write_snapshot("dim_date", cal, batch_id)
         with log.step("load_fact_orders", "fact_orders") as st:
-            fact_before = wh.fact()
             candidates = resolve_fact_lines(
                 staged["orders"], dims["customer"], dims["product"], dims["employee"], dims["shipper"], batch_id, now
             )
@@ -221,6 +235,13 @@ def run_batch(
             st.rows_inserted = wh.append_fact(new_fact_lines(candidates, fact_before), batch_id)
             result.fact_rows = st.rows_inserted
 
+    if fact_before is not None and any(e in staged for e in ("orders", "customers", "employees", "shippers")):
+        with log.step("correct_fact_orders", "fact_corrections") as st:
+            fixes = order_corrections(
+                fact_before, staged.get("orders"), src["order_headers"], dims["customer"], dims["employee"], dims["shipper"]
+            )
+            st.rows_updated = wh.write_corrections(fixes, batch_id)
+
     # 7. Commit: watermarks last.
     log.flush()
     with log.step("advance_watermarks", "watermarks") as st:
@@ -279,6 +300,7 @@ def incremental_load(
     allowed_countries: Sequence[str] = KNOWN_COUNTRIES,
     extra_changed_orders: DataFrame | None = None,
     micro_batch_id: int | None = None,
+    changed_keys: Mapping[str, DataFrame] | None = None,
 ) -> LoadResult:
     """Load only rows changed since the stored watermarks (0 when absent).
 
@@ -290,7 +312,8 @@ def incremental_load(
     marks = wh.watermarks()
     starts = {e: int(marks.get(e, {}).get("last_row_version", 0)) for e in ENTITIES}
     return run_batch(
-        src, wh, starts, now, batch_id, False, allowed_countries, extra_changed_orders, micro_batch_id
+        src, wh, starts, now, batch_id, False, allowed_countries, extra_changed_orders, micro_batch_id,
+        changed_keys=changed_keys,
     )
 
 

@@ -32,7 +32,7 @@ from pyspark.errors import AnalysisException
 
 from starmart.operators.calendar import CALENDAR_COLUMNS, unknown_date
 from starmart.operators.dimensions import DIM_SCHEMAS, empty_dimension
-from starmart.operators.facts import FACT_SCHEMA
+from starmart.operators.facts import CORRECTION_SCHEMA, FACT_SCHEMA, with_corrections
 
 TS = T.TimestampNTZType()
 
@@ -241,7 +241,18 @@ class Warehouse:
         df = read_if_exists(self.spark, self.table_path("fact_orders"), FACT_SCHEMA)
         if df is None:
             return self.spark.createDataFrame([], FACT_SCHEMA)
-        return df.filter(F.col("etl_batch_id").isin([int(b) for b in committed]))
+        lines = df.filter(F.col("etl_batch_id").isin([int(b) for b in committed]))
+        fixes = read_if_exists(self.spark, self.table_path("fact_corrections"), CORRECTION_SCHEMA)
+        if fixes is None:
+            return lines
+        return with_corrections(lines, fixes.filter(F.col("etl_batch_id").isin(self.committed_batches())))
+
+    def write_corrections(self, df: DataFrame, batch_id: int) -> int:
+        """Write a batch's corrections of orders loaded earlier; return the row count."""
+        obs = Observation()
+        path = f"{self.table_path('fact_corrections')}/etl_batch_id={int(batch_id)}"
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        return _observed(obs, "rows")
 
     def append_fact(self, df: DataFrame, batch_id: int) -> int:
         """Write a batch's fact lines, partitioned by order year; return the row count."""
@@ -369,12 +380,12 @@ class RunLog:
             yield rec
         except Exception as exc:
             end = self._now()
-            msg = f"{type(exc).__name__}: {exc}"[:4000]
+            msg = f"{type(exc).__name__}: {exc}"
             self._append(
                 "execution_log",
                 [(exec_id, self.batch_id, procedure, start, end, int((end - start).total_seconds()), "FAILED",
                   rec.rows_extracted, rec.rows_inserted, rec.rows_updated, rec.rows_rejected, msg, "order-entry",
-                  target, traceback.format_exc(limit=3)[-2000:])],
+                  target, traceback.format_exc())],
                 EXECUTION_LOG_SCHEMA,
             )
             self.log_errors(procedure, exec_id, [(msg, 50000, 16, target)])

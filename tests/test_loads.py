@@ -19,11 +19,8 @@ from starmart.streaming.change_load import apply_changes, run_change_load
 
 # Columns that do not depend on when a dimension row arrived.
 FIXED = ["order_id", "product_id", "quantity", "unit_price", "discount", "freight", "line_total", "order_total",
-         "date_key_order", "date_key_required", "date_key_shipped", "order_year"]
-
-# Lines of one order can arrive in different deliveries; lines loaded first keep
-# the order total known then, because loaded fact lines are never updated.
-STREAM_FIXED = [c for c in FIXED if c != "order_total"]
+         "date_key_order", "date_key_required", "date_key_shipped", "order_year", "customer_id", "employee_id",
+         "shipper_id"]
 
 
 def new_wh(spark):
@@ -125,8 +122,8 @@ def test_streaming_load_replays_and_matches_full_load(spark, src, loaded):
         df.filter((F.col("row_version") > mid) | (F.col("row_version") % 5 == 0)).coalesce(1).write.parquet(
             f"{landing}/{t}/part-1")
     run_change_load(spark, landing, wh, max_files_per_trigger=1)
-    ref = loaded[0].fact().select(STREAM_FIXED)
-    got = wh.fact().select(STREAM_FIXED)
+    ref = loaded[0].fact().select(FIXED)
+    got = wh.fact().select(FIXED)
     assert got.exceptAll(ref).count() == 0 and ref.exceptAll(got).count() == 0
     # A micro-batch already recorded is not applied again.
     recorded = wh.watermark_rows().agg(F.max("micro_batch_id")).first()[0]
