@@ -104,6 +104,14 @@ def shipper_dimension_sync(spark: SparkSession, source_dir: str) -> DataFrame:
     return _dimension_sync(spark, source_dir, "shippers", "shipper", ["shipper_key", "shipper_id", "company_name", "phone"])
 
 
+def product_dimension_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 1 product dimension with category and supplier names, synced into a new warehouse."""
+    columns = ["product_key", "product_id", "product_name", "category_name", "supplier_name", "quantity_per_unit",
+               "unit_price", "units_in_stock", "units_on_order", "reorder_level", "discontinued"]
+    products = _dimension_sync(spark, source_dir, "products", "product", columns)
+    return products.withColumnRenamed("supplier_name", "supplier_company_name")
+
+
 def calendar_dimension_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar 1990-2030, the unknown date and out-of-range order days."""
     return build_calendar(spark, sources(spark, source_dir)["order_headers"])

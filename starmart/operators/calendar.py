@@ -66,7 +66,8 @@ def order_days(order_headers: DataFrame) -> DataFrame:
 
 def append_missing_dates(cal: DataFrame, order_headers: DataFrame) -> DataFrame:
     """Add calendar rows for order days the calendar lacks (outside its range)."""
-    missing = order_days(order_headers).join(cal.select("full_date"), "full_date", "left_anti")
+    # The unknown date has key 0 but looks like 1900-01-01; a real order of that day still needs its row.
+    missing = order_days(order_headers).join(cal.filter("date_key != 0").select("full_date"), "full_date", "left_anti")
     return cal.unionByName(_with_attributes(missing, 0, "S").select(*CALENDAR_COLUMNS))
 
 
