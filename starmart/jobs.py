@@ -14,7 +14,9 @@ import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.operators import changes
 from starmart.operators.calendar import build_calendar
 from starmart.operators.calendar import observed_dates as observed_dates_op
 from starmart.operators.dimensions import DIM_SCHEMAS
@@ -33,13 +35,15 @@ from starmart.operators.staging import staged_sources
 from starmart.plans import analytics, monitoring, operational
 from starmart.plans.loads import fact_of_batch, full_load, seed_dimensions, sync_dimension
 from starmart.plans.warehouse import Warehouse
-from starmart.session import new_run_dir, work_root
+from starmart.session import ensure_checkpoint_dir, new_run_dir, work_root
 from starmart.sources.reader import SourceTables
 
 DEFAULT_YEAR = 2020
 DEFAULT_BEGIN = datetime(2020, 1, 1)
 DEFAULT_END = datetime(2020, 12, 31)
 DEFAULT_CATEGORY = "Seafood"
+#: Value of the row-version counter at the start of 2020.
+DEFAULT_VERSION = 63115200000000
 
 
 def sources(spark: SparkSession, source_dir: str) -> SourceTables:
@@ -299,3 +303,49 @@ most_expensive_products = _over_sources(operational.most_expensive_products)
 customer_order_lines = _over_sources(operational.customer_order_lines)
 low_stock_products = _over_sources(operational.low_stock_products)
 order_summary_header = _over_sources(operational.order_summary_header)
+
+
+# -- change feeds ------------------------------------------------------------
+
+
+def customer_changes(spark: SparkSession, source_dir: str, start: int = DEFAULT_VERSION, end: int | None = None) -> DataFrame:
+    """Customers with their types, where the customer, an assignment or a type changed in the version window."""
+    return changes.customer_changes(sources(spark, source_dir), start, end).select(
+        "customer_id", "company_name", "contact_name", "contact_title", "address", "city", "region", "postal_code",
+        "country", "phone", "fax", "row_version", "customer_desc",
+    )
+
+
+def employee_changes(spark: SparkSession, source_dir: str, start: int = DEFAULT_VERSION, end: int | None = None) -> DataFrame:
+    """Employees with manager and territory, where employee, assignment or territory changed in the version window."""
+    return changes.employee_changes(sources(spark, source_dir), start, end).select(
+        "employee_id", "last_name", "first_name", "full_name", "title", "title_of_courtesy", "birth_date", "hire_date",
+        "address", "city", "region", "postal_code", "country", "home_phone", "extension", "photo", "notes", "reports_to",
+        "manager_name", "photo_path", "territory_description", F.col("region_id").cast("string").alias("region_description"),
+    )
+
+
+def product_changes(spark: SparkSession, source_dir: str, start: int = DEFAULT_VERSION, end: int | None = None) -> DataFrame:
+    """Products with category and supplier, where one of the three changed in the version window."""
+    return changes.product_changes(sources(spark, source_dir), start, end).select(
+        "product_id", "product_name", F.col("supplier_name").alias("company_name"), "category_name", "quantity_per_unit",
+        "unit_price", "units_in_stock", "units_on_order", "reorder_level", "discontinued",
+    )
+
+
+def shipper_changes(spark: SparkSession, source_dir: str, start: int = DEFAULT_VERSION, end: int | None = None) -> DataFrame:
+    """Shippers changed in the version window."""
+    return changes.shipper_changes(sources(spark, source_dir), start, end).drop("row_version")
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often two products are in the same order, and how much more often than chance."""
+    ensure_checkpoint_dir(spark)
+    return analytics.products_bought_together(sources(spark, source_dir))
+
+
+def error_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected customers and fired quality checks of a full load, as logged."""
+    return loaded_warehouse(spark, source_dir).error_log().select(
+        "error_id", "batch_id", "procedure_name", "error_time", "error_number", "error_severity", "error_message"
+    )

@@ -78,11 +78,6 @@ def customer_changes(src: Mapping[str, DataFrame], start: int, end: int | None =
     return joined.filter(changed).drop("_k", "_t", "_bv", "_dv")
 
 
-def changed_keys(df: DataFrame, key: str, start: int, end: int | None = None) -> DataFrame:
-    """Distinct business keys of rows in the window."""
-    return version_window(df, start, end).select(key).distinct()
-
-
 def _in_window(col: str, start: int, end: int | None):
     cond = F.col(col) > F.lit(int(start))
     if end is not None:
@@ -93,32 +88,22 @@ def _in_window(col: str, start: int, end: int | None):
 def employee_changes(src: Mapping[str, DataFrame], start: int, end: int | None = None) -> DataFrame:
     """Employees whose own row, a territory assignment or a territory changed in the window.
 
-    One row per (employee, territory): full name, manager name (left join,
-    the manager's own version is not watched), territory description and
-    region id (inner joins).
+    One row per (employee, territory) with all employee columns, ``full_name``, ``manager_name`` (the manager's own
+    version is not watched), the territory and its region. Employees without an existing territory are left out.
     """
-    emp = src["employees"]
-    mgr = emp.select(
-        F.col("employee_id").alias("_mid"),
-        F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("manager_name"),
-    )
+    name = F.concat("first_name", F.lit(" "), "last_name")
+    emp = src["employees"].withColumn("full_name", name)
+    managers = emp.groupBy(F.col("employee_id").alias("_mid")).agg(F.max_by("full_name", "row_version").alias("manager_name"))
     bridge = src["employee_territories"].select(
         "employee_id", ci_key("territory_id").alias("_tk"), F.col("row_version").alias("_bv")
     )
-    terr = F.broadcast(src["territories"].select(
+    territories = src["territories"].select(
         ci_key("territory_id").alias("_tk"), "territory_id", F.rtrim("territory_description").alias("territory_description"),
         "region_id", F.col("row_version").alias("_tv"),
-    ))
-    j = (
-        emp.join(bridge, "employee_id")
-        .join(terr, "_tk")
-        .join(mgr, emp["reports_to"] == mgr["_mid"], "left")
     )
+    joined = emp.join(bridge, "employee_id").join(F.broadcast(territories), "_tk")
     changed = _in_window("row_version", start, end) | _in_window("_bv", start, end) | _in_window("_tv", start, end)
-    return j.filter(changed).select(
-        "employee_id", F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name"),
-        "title", "manager_name", "territory_id", "territory_description", "region_id", "row_version",
-    )
+    return joined.filter(changed).join(managers, F.col("reports_to") == F.col("_mid"), "left").drop("_tk", "_bv", "_tv", "_mid")
 
 
 def product_changes(src: Mapping[str, DataFrame], start: int, end: int | None = None) -> DataFrame:

@@ -1,17 +1,13 @@
-"""Employee reporting chains resolved with distributed pointer jumping.
+"""Employee reporting chains resolved with distributed pointer doubling.
 
-Each round joins every unresolved employee to the employee its pointer names
-and either finishes (the target already knows its top manager) or doubles the
-jump, so a chain of length L resolves in about log2(L) rounds of ordinary
-joins. Chains that never finish revisit an employee (a cycle). Subtree sizes
-are then summed bottom-up one depth level per round, again as joins and
-grouped sums. Every round is checkpointed to keep the plan short.
+Each pass joins every employee to the one its pointer names and takes over that employee's pointer, so the distance
+looked at doubles and a chain of length L takes about log2(L) joins. The numbers of people below are summed in the same
+passes. Chains still open after more steps than there are employees run into a cycle. Its members are then cut from
+their managers, which leaves trees again, and every member gets the people of the whole cycle.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,77 +15,73 @@ from starmart.operators.changes import latest_per_key
 from starmart.session import ensure_checkpoint_dir
 
 
-def reporting_chain(employees: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Top manager, depth, direct and all reports of every employee.
+def _climb(links: DataFrame) -> DataFrame:
+    """``employee_id, ptr, top, depth, least, team`` from ``links(employee_id, ptr)``, whose ``ptr`` is the manager.
 
-    ``top_manager_id`` is the last employee reached before a null
-    ``reports_to`` or one naming no employee; ``depth`` counts the steps. Both
-    are null when the chain revisits an employee. ``all_reports`` counts the
-    employees whose chain passes through this one (itself excluded); it is
-    null for employees on or leading into a cycle.
+    ``top`` is the last employee of the chain, ``depth`` the steps to it, ``least`` the smallest id on the way and
+    ``team`` the number of people below, with the employee. ``ptr`` is null in the result unless the chain never ends.
     """
-    spark = employees.sparkSession
-    ensure_checkpoint_dir(spark)
-    emp = latest_per_key(employees.select("employee_id", "reports_to", "row_version"), ["employee_id"]).select(
-        "employee_id", "reports_to"
-    )
-    ids = emp.select(F.col("employee_id").alias("_id"))
-    linked = emp.join(ids, emp["reports_to"] == ids["_id"], "left").select(
-        "employee_id", F.col("_id").alias("ptr")
-    )
-    state = linked.select(
-        "employee_id",
-        "ptr",
-        F.when(F.col("ptr").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
-        F.when(F.col("ptr").isNull(), F.col("employee_id")).alias("top"),
-        F.when(F.col("ptr").isNull(), F.lit(0)).alias("depth"),
+    me = F.col("employee_id")
+    state = links.select(
+        "employee_id", "ptr", me.alias("top"), F.lit(0).alias("depth"), me.alias("least"), F.lit(1).cast("long").alias("team")
     ).checkpoint()
-    n = state.count()
-    rounds = max_rounds if max_rounds is not None else int(math.ceil(math.log2(max(n, 2)))) + 2
-    for _ in range(rounds):
-        pending = state.filter(F.col("top").isNull()).limit(1).count()
-        if not pending:
-            break
-        t = state.select(
-            F.col("employee_id").alias("_t"), F.col("ptr").alias("_tptr"), F.col("dist").alias("_tdist"),
-            F.col("top").alias("_ttop"), F.col("depth").alias("_tdepth"),
+    people, steps = state.count(), 1
+    while steps <= 2 * people and not state.filter("ptr is not null").isEmpty():
+        ahead = state.select(F.struct("employee_id", "ptr", "top", "depth", "least").alias("next"))
+        more = state.filter("ptr is not null").groupBy(F.col("ptr").alias("employee_id")).agg(F.sum("team").alias("more"))
+        moved = F.col("ptr").isNotNull()
+        state = (
+            state.join(ahead, F.col("ptr") == F.col("next.employee_id"), "left")
+            .join(more, "employee_id", "left")
+            .select(
+                "employee_id",
+                F.col("next.ptr").alias("ptr"),
+                F.when(moved, F.col("next.top")).otherwise(F.col("top")).alias("top"),
+                F.when(moved, F.col("next.depth") + steps).otherwise(F.col("depth")).cast("int").alias("depth"),
+                F.least("least", "next.least").alias("least"),
+                (F.col("team") + F.coalesce("more", F.lit(0))).alias("team"),
+            )
+            .checkpoint()
         )
-        j = state.join(t, state["ptr"] == t["_t"], "left")
-        open_ = F.col("top").isNull()
-        target_done = F.col("_ttop").isNotNull()
-        state = j.select(
-            "employee_id",
-            F.when(open_ & ~target_done, F.col("_tptr")).otherwise(F.col("ptr")).alias("ptr"),
-            F.when(open_ & ~target_done, F.col("dist") + F.col("_tdist")).otherwise(F.col("dist")).alias("dist"),
-            F.when(open_ & target_done, F.col("_ttop")).otherwise(F.col("top")).alias("top"),
-            F.when(open_ & target_done, F.col("dist") + F.col("_tdepth")).otherwise(F.col("depth")).alias("depth"),
-        ).checkpoint()
-    resolved = state.select("employee_id", F.col("top").alias("top_manager_id"), F.col("depth").cast("int").alias("depth"))
+        steps *= 2
+    return state
+
 
-    direct = emp.filter(F.col("reports_to").isNotNull()).groupBy(F.col("reports_to").alias("employee_id")).agg(
-        F.count(F.lit(1)).cast("long").alias("direct_reports")
+def reporting_chain(employees: DataFrame) -> DataFrame:
+    """Top manager, depth, direct and all reports of every employee.
+
+    ``top_manager_id`` is the last employee reached before a null ``reports_to`` or one naming no employee; ``depth``
+    counts the steps. Both are null when the chain revisits an employee. ``all_reports`` counts the employees whose
+    chain passes through this one (itself excluded), on a cycle too.
+    """
+    ensure_checkpoint_dir(employees.sparkSession)
+    emp = latest_per_key(employees.select("employee_id", "reports_to", "row_version"), ["employee_id"])
+    ids = emp.select(F.col("employee_id").alias("ptr"))
+    links = emp.join(ids, emp["reports_to"] == ids["ptr"], "left").select("employee_id", "ptr").checkpoint()
+    state = _climb(links)
+    chains = state.filter("ptr is null").select(
+        "employee_id", F.col("top").alias("top_manager_id"), "depth", (F.col("team") - 1).alias("all_reports")
     )
 
-    # Subtree sizes, deepest level first: size(x) = 1 + sizes of x's children.
-    tree = resolved.filter(F.col("depth").isNotNull()).join(linked, "employee_id").select(
-        "employee_id", "ptr", "depth"
-    ).checkpoint()
-    max_depth = tree.agg(F.max("depth").alias("m")).first()["m"] or 0
-    sizes = tree.select("employee_id", "depth", F.lit(0).cast("long").alias("below"))
-    for d in range(int(max_depth), 0, -1):
-        level = sizes.filter(F.col("depth") == d).join(tree.select("employee_id", "ptr"), "employee_id")
-        up = level.groupBy(F.col("ptr").alias("employee_id")).agg(
-            F.sum(F.col("below") + F.lit(1)).alias("_add")
+    endless = state.filter("ptr is not null")
+    if not endless.isEmpty():
+        # Equally many steps from everywhere end on every member of a cycle, and on nobody else.
+        members = endless.select(F.col("ptr").alias("employee_id")).distinct()
+        cycles = endless.join(members, "employee_id").select("employee_id", F.col("least").alias("cycle"))
+        cut = links.join(endless, "employee_id", "left_semi").join(cycles, "employee_id", "left")
+        teams = _climb(cut.select("employee_id", F.when(F.col("cycle").isNull(), F.col("ptr")).alias("ptr")))
+        teams = teams.select("employee_id", "team").join(cycles, "employee_id", "left")
+        whole = teams.filter("cycle is not null").groupBy("cycle").agg(F.sum("team").alias("whole"))
+        chains = chains.unionByName(
+            teams.join(whole, "cycle", "left").select(
+                "employee_id",
+                F.lit(None).cast(chains.schema["top_manager_id"].dataType).alias("top_manager_id"),
+                F.lit(None).cast("int").alias("depth"),
+                (F.coalesce("whole", "team") - 1).alias("all_reports"),
+            )
         )
-        sizes = sizes.join(up, "employee_id", "left").select(
-            "employee_id", "depth", (F.col("below") + F.coalesce(F.col("_add"), F.lit(0))).alias("below")
-        ).checkpoint()
-    out = (
-        resolved.join(direct, "employee_id", "left")
-        .join(sizes.select("employee_id", F.col("below").alias("all_reports")), "employee_id", "left")
-    )
-    return out.select(
-        "employee_id", "top_manager_id", "depth",
-        F.coalesce(F.col("direct_reports"), F.lit(0)).cast("long").alias("direct_reports"),
-        F.col("all_reports").cast("long").alias("all_reports"),
+
+    direct = emp.groupBy(F.col("reports_to").alias("employee_id")).agg(F.count("employee_id").alias("direct_reports"))
+    return chains.join(direct, "employee_id", "left").select(
+        "employee_id", "top_manager_id", "depth", F.coalesce("direct_reports", F.lit(0)).alias("direct_reports"), "all_reports"
     )

@@ -642,3 +642,27 @@ def failed_steps(wh: Warehouse) -> DataFrame:
     return wh.execution_log().filter(F.col("status") == "FAILED").select(
         "execution_id", "procedure_name", "status", "error_message", "start_time"
     )
+
+
+def products_bought_together(src: Mapping[str, DataFrame]) -> DataFrame:
+    """Pairs of products that share orders, with the orders of both and of each, and the lift over chance.
+
+    Only orders and products that exist count, and repeated lines count once. Pairs are made within an order only.
+    """
+    lines = src["order_details"].select("order_id", "product_id").distinct()
+    held = lines.join(src["order_headers"], "order_id", "left_semi").join(src["products"], "product_id", "left_semi").checkpoint()
+    orders = held.select("order_id").distinct().count()
+    a = held.select("order_id", F.col("product_id").alias("product_id_a"))
+    b = held.select("order_id", F.col("product_id").alias("product_id_b"))
+    pairs = a.join(b, "order_id").filter("product_id_a < product_id_b").groupBy("product_id_a", "product_id_b")
+    counts = held.groupBy("product_id").count()
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return (
+        pairs.agg(F.count("order_id").alias("orders_together"))
+        .join(counts.toDF("product_id_a", "orders_a"), "product_id_a")
+        .join(counts.toDF("product_id_b", "orders_b"), "product_id_b")
+        .select(
+            "product_id_a", "product_id_b", "orders_together", "orders_a", "orders_b",
+            (F.col("orders_together").cast("double") * orders / chance).alias("lift"),
+        )
+    )
