@@ -23,6 +23,7 @@ from starmart.operators.dimensions import DIM_SCHEMAS
 from starmart.operators.hierarchy import reporting_chain
 from starmart.operators.quality import (
     GATE_CHECKS,
+    QualityGateFailed,
     audit_checks,
     audit_columns,
     audit_foreign_keys,
@@ -349,3 +350,13 @@ def error_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return loaded_warehouse(spark, source_dir).error_log().select(
         "error_id", "batch_id", "procedure_name", "error_time", "error_number", "error_severity", "error_message"
     )
+
+
+def failed_steps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failed steps, with their messages, of a full load that errors in the quality gate halt."""
+    wh = fresh_warehouse(spark)
+    try:
+        full_load(sources(spark, source_dir), wh, fail_on_error=True)
+    except QualityGateFailed:
+        pass  # The log holds the failure, which is what this job reports.
+    return analytics.failed_steps(wh)

@@ -134,6 +134,25 @@ GATE_CHECKS: tuple[tuple[str, str, str], ...] = (
 )
 
 
+#: Names of the two validation steps in the logs.
+GATE_STEP = "DW_ValidateStagingData"
+ROW_RULES_STEP = "DW_ValidateStagingCustomers"
+
+#: What the error log says of each check that fires.
+GATE_MESSAGES = {
+    "customer_required": "NULL or empty CustomerID / CompanyName detected in staging.Customer",
+    "customer_duplicates": "Duplicate CustomerID values found in staging.Customer",
+    "employee_required": "NULL or empty mandatory Employee fields detected in staging.Employee",
+    "order_ranges": "Invalid UnitPrice (<0), Quantity (<=0), or Discount (outside 0-1) in staging.Order",
+    "orphan_customers": "WARNING: Orders reference CustomerIDs not present in DimCustomer (IsCurrent = 1)",
+    "orphan_products": "WARNING: Orders reference ProductIDs not present in DimProduct",
+    "orphan_employees": "WARNING: Orders reference EmployeeIDs not present in DimEmployee",
+    "future_orders": "WARNING: Future OrderDate values detected in staging.Order",
+    "required_before_order": "WARNING: RequiredDate is before OrderDate in staging.Order",
+    "product_lookups": "WARNING: Products without a category or supplier name in staging.Product",
+}
+
+
 def gate_findings(
     stg: Mapping[str, DataFrame],
     dims: Mapping[str, DataFrame],

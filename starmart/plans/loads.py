@@ -23,7 +23,9 @@ from starmart.operators.changes import high_water_marks, version_window
 from starmart.operators.dimensions import initial_dimension, scd1_merge, scd2_merge, seed_summary
 from starmart.operators.facts import FACT_COLUMNS, new_fact_lines, order_corrections, resolve_fact_lines
 from starmart.operators.quality import (
-    GATE_CHECKS,
+    GATE_MESSAGES,
+    GATE_STEP,
+    ROW_RULES_STEP,
     KNOWN_COUNTRIES,
     QualityGateFailed,
     gate_findings,
@@ -167,9 +169,9 @@ def run_batch(
     # 2. Row rules on customers: one error record per rejected row.
     rejected = 0
     if "customers" in staged:
-        with log.step("validate_customers", "staging/customers") as st:
+        with log.step(ROW_RULES_STEP, "staging/customers") as st:
             cust = staged["customers"]
-            st.rows_rejected = log.log_error_frame("validate_customers", st.execution_id, rejected_rows(cust))
+            st.rows_rejected = log.log_error_frame(ROW_RULES_STEP, st.execution_id, rejected_rows(cust))
             st.rows_extracted = staged_rows.get("customers")
             rejected = st.rows_rejected
             st.status = "WARNING" if st.rows_rejected else "SUCCESS"
@@ -178,7 +180,7 @@ def run_batch(
 
     # 3. Batch quality gate over what was staged, against the dimensions before the merge.
     if run_gate:
-        with log.step("quality_gate", "staging") as st:
+        with log.step(GATE_STEP, "staging") as st:
             stg_for_gate = {
                 "customer": staged.get("customers", _empty_like(wh, "customers")),
                 "employee": staged.get("employees", _empty_like(wh, "employees")),
@@ -188,15 +190,13 @@ def run_batch(
             findings = gate_findings(stg_for_gate, dims, now)
             verdict = gate_verdict(findings)
             result.gate = {**verdict, "findings": findings}
-            fired = [(f"{desc}: {findings[name]} row(s)", 50000 if level == "ERROR" else 50001,
-                      16 if level == "ERROR" else 10, name)
-                     for name, level, desc in GATE_CHECKS if findings[name] > 0]
-            log.log_errors("quality_gate", st.execution_id, fired)
+            fired = [(message, None, None, name) for name, message in GATE_MESSAGES.items() if findings[name] > 0]
+            log.log_errors(GATE_STEP, st.execution_id, fired)
             st.rows_rejected = verdict["error_count"]
             st.status = "WARNING" if fired else "SUCCESS"
             st.notes = f"{verdict['validation_result']}: {verdict['error_count']} errors, {verdict['warning_count']} warnings"
             if fail_on_error and verdict["error_count"] > 0:
-                raise QualityGateFailed(st.notes)
+                raise QualityGateFailed(f"{GATE_STEP}: Validation errors found. ETL halted.")
 
     # 4. Dimension merges: type 2 for customers, type 1 for the others; the
     # four dimensions are independent and merge concurrently.

@@ -33,6 +33,7 @@ from pyspark.errors import AnalysisException
 from starmart.operators.calendar import CALENDAR_COLUMNS, unknown_date
 from starmart.operators.dimensions import DIM_SCHEMAS, empty_dimension
 from starmart.operators.facts import CORRECTION_SCHEMA, FACT_SCHEMA, with_corrections
+from starmart.operators.quality import QualityGateFailed
 
 TS = T.TimestampNTZType()
 
@@ -324,7 +325,7 @@ class RunLog:
                     self.wh.table_path(table)
                 )
 
-    def log_errors(self, procedure: str, execution_id: int | None, messages: list[tuple[str, int, int, str | None]]):
+    def log_errors(self, procedure: str, execution_id: int | None, messages: list[tuple[str, int | None, int | None, str | None]]):
         """Buffer error-log rows: (message, number, severity, affected object)."""
         if not messages:
             return
@@ -380,7 +381,7 @@ class RunLog:
             yield rec
         except Exception as exc:
             end = self._now()
-            msg = f"{type(exc).__name__}: {exc}"
+            msg = str(exc) if isinstance(exc, QualityGateFailed) else f"{type(exc).__name__}: {exc}"
             self._append(
                 "execution_log",
                 [(exec_id, self.batch_id, procedure, start, end, int((end - start).total_seconds()), "FAILED",

@@ -158,7 +158,7 @@ def test_health_report_and_history_after_a_load(spark, src, loaded):
     ids = [r.execution_id for r in history]
     assert ids == sorted(ids, reverse=True) and len(set(ids)) == len(ids)
     assert all(r.duration_seconds is not None and r.duration_seconds >= 0 for r in history)
-    assert {r.procedure_name for r in history} >= {"stage_orders", "quality_gate", "merge_dim_customer",
+    assert {r.procedure_name for r in history} >= {"stage_orders", "DW_ValidateStagingData", "merge_dim_customer",
                                                     "load_fact_orders", "advance_watermarks"}
 
 

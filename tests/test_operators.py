@@ -135,7 +135,22 @@ def test_reporting_chain_with_cycle_and_dangling_manager(spark):
     assert got[6] == (1, 3, 0, 0)
     assert got[2] == (1, 1, 1, 2)
     assert got[5] == (5, 0, 0, 0)
-    assert got[7][:2] == (None, None) and got[9][:2] == (None, None)
+    assert got[7] == (None, None, 2, 2)
+    assert got[8] == (None, None, 1, 2)
+    assert got[9] == (None, None, 0, 0)
+
+
+def test_products_bought_together_counts_existing_orders_and_products_once(spark):
+    from starmart.plans.analytics import products_bought_together
+
+    lines = [(1, 10), (1, 20), (1, 20), (2, 10), (2, 20), (2, 30), (3, 10), (4, 20), (4, 10), (3, 77)]
+    src = {
+        "order_details": spark.createDataFrame(lines, "order_id long, product_id long"),
+        "order_headers": spark.createDataFrame([(1,), (2,), (3,)], "order_id long"),
+        "products": spark.createDataFrame([(10,), (20,), (30,)], "product_id long"),
+    }
+    got = {tuple(r) for r in products_bought_together(src).collect()}
+    assert got == {(10, 20, 2, 3, 2, 1.0), (10, 30, 1, 3, 1, 1.0), (20, 30, 1, 2, 1, 1.5)}
 
 
 def test_approx_active_customers_exact_when_small_and_close_when_large(spark):
