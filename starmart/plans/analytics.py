@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import MONEY_TYPE, exact_discount_amount, money_div, percent_2dp
+from starmart.operators.keys import assign_surrogate_keys
 from starmart.plans.warehouse import Warehouse
 
 UNITS_TYPE = "decimal(28,4)"
@@ -278,19 +279,16 @@ def sales_by_country(wh: Warehouse) -> DataFrame:
 
 
 def _rank_with_gaps(df: DataFrame, col: str, out: str) -> DataFrame:
-    """``1 + number of rows with a strictly higher value`` (rank with gaps).
+    """``1 + number of rows with a strictly higher value`` (rank with gaps; null is lowest).
 
-    Rows are first counted per distinct value (a grouped, partially
-    aggregated count); the running count of higher values is then a window
-    over the distinct values only, which are few (one per revenue figure of
-    an employee group), and is joined back.
+    Rows are numbered across range partitions, highest value first, and equal
+    values share the lowest of their numbers, so no task sorts all rows.
     """
-    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_c"))
-    higher = F.coalesce(
-        F.sum("_c").over(Window.orderBy(F.col(col).desc()).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-    )
-    ranks = counts.select(col, (higher + 1).cast("int").alias(out))
-    return df.join(ranks, df[col].eqNullSafe(ranks[col]), "left").drop(ranks[col])
+    falling = df.withColumns({"_none": F.col(col).isNull(), "_falling": -F.col(col)})
+    order = ["_none", "_falling", *[c for c in df.columns if c != col]]
+    numbered = assign_surrogate_keys(falling, "_row", order)
+    ranks = numbered.groupBy(F.col(col).alias("_value")).agg(F.min("_row").cast("int").alias(out))
+    return numbered.join(ranks, F.col(col).eqNullSafe(F.col("_value"))).select(*df.columns, out)
 
 
 def employee_ranking(wh: Warehouse) -> DataFrame:
@@ -491,11 +489,17 @@ def slice_measures(
     for first-attribute subtotals and 3 for the grand total). Date attributes
     come from the calendar through the ``role`` date key (order, required or
     shipped); the unknown date is a group of its own (year 1900). Customer
-    attributes come from the version the fact row points at.
+    attributes come from the version the fact row points at. Without filters,
+    measures that are sums are first totalled per combination of the keys used,
+    so the joins and the subtotals see those rows instead of every line.
     """
     f = _fact(wh)
     needed = {SLICE_ATTRIBUTES[a][0] for a in by}
     keys = {"customer": "customer_key", "product": "product_key", "employee": "employee_key", "shipper": "shipper_key"}
+    if filters is None and "orders" not in measures:
+        used = [f"date_key_{role}" if d == "date" else keys[d] for d in sorted(needed)]
+        f = f.groupBy(*used).agg(
+            *[F.sum(c).alias(c) for c in ("line_total", "quantity", "discount", "order_total")])
     for dim in sorted(needed - {"date"}):
         cols = {SLICE_ATTRIBUTES[a][1]: a for a in by if SLICE_ATTRIBUTES[a][0] == dim}
         d = wh.dimension(dim).select(keys[dim], *[F.col(c).alias(a) for c, a in cols.items()])
@@ -600,7 +604,8 @@ def deployment_health_report(wh: Warehouse) -> DataFrame:
     for check, key, dim in (("orphan_customer_key", "customer_key", "customer"),
                             ("orphan_product_key", "product_key", "product")):
         keys = wh.dimension(dim).select(key).distinct()
-        n = f.select(key).join(keys, key, "left_anti").agg(F.count(F.lit(1)).cast("long").alias("value"))
+        used = f.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        n = used.join(keys, key, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("value"))
         parts.append(n.select(F.lit(check).alias("check"), F.lit("fact_orders").alias("object"), "value"))
     failed = wh.execution_log().agg(F.count_if(F.col("status") == "FAILED").cast("long").alias("value"))
     parts.append(failed.select(F.lit("failed_steps").alias("check"), F.lit("execution_log").alias("object"), "value"))

@@ -48,8 +48,12 @@ def _year_range(col: str, year: int) -> Column:
     return F.col(col).between(lo, hi)
 
 
-def _lines(src: Mapping[str, DataFrame]) -> DataFrame:
-    return distinct_lines(src["order_details"]).select("order_id", "product_id", "unit_price", "quantity", "discount")
+def _lines(src: Mapping[str, DataFrame], orders: DataFrame | None = None) -> DataFrame:
+    """Distinct order lines; with ``orders``, only theirs, chosen before the lines are compared."""
+    lines = src["order_details"]
+    if orders is not None:
+        lines = lines.join(orders.select("order_id"), "order_id", "left_semi")
+    return distinct_lines(lines).select("order_id", "product_id", "unit_price", "quantity", "discount")
 
 
 def active_products_with_category(src: Mapping[str, DataFrame]) -> DataFrame:
@@ -114,9 +118,9 @@ def order_details_extended(src: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def order_subtotals(src: Mapping[str, DataFrame]) -> DataFrame:
-    """Sum of 2-decimal extended prices per order present in the lines."""
-    return _lines(src).groupBy("order_id").agg(
+def order_subtotals(src: Mapping[str, DataFrame], orders: DataFrame | None = None) -> DataFrame:
+    """Sum of 2-decimal extended prices per order present in the lines (only of ``orders`` when given)."""
+    return _lines(src, orders).groupBy("order_id").agg(
         F.sum(extended_price("quantity", "unit_price", "discount")).cast(MONEY_TYPE).alias("subtotal")
     )
 
@@ -151,18 +155,25 @@ def invoices(src: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _category_lines(src: Mapping[str, DataFrame], orders: DataFrame) -> DataFrame:
-    lines = _lines(src).join(orders.select("order_id"), "order_id", "left_semi")
-    p = src["products"].select(F.col("product_id").alias("_pid"), "product_name", F.col("category_id").alias("_pcat"))
+def _product_sales(src: Mapping[str, DataFrame], orders: DataFrame) -> DataFrame:
+    """Extended sales of the given orders per product id, so that a product with many lines joins as one row."""
+    return _lines(src, orders).groupBy(F.col("product_id").alias("_pid")).agg(
+        F.sum(extended_price("quantity", "unit_price", "discount")).alias("_sales")
+    )
+
+
+def _category_sales(src: Mapping[str, DataFrame], orders: DataFrame) -> DataFrame:
+    p = src["products"].select("product_id", "product_name", F.col("category_id").alias("_pcat"))
     c = F.broadcast(src["categories"].select("category_id", "category_name"))
-    return lines.join(p, lines["product_id"] == p["_pid"]).join(c, F.col("_pcat") == c["category_id"])
+    sales = _product_sales(src, orders)
+    return sales.join(p, sales["_pid"] == p["product_id"]).join(c, F.col("_pcat") == c["category_id"])
 
 
 def product_sales_for_year(src: Mapping[str, DataFrame], year: int = DEFAULT_YEAR) -> DataFrame:
     """Extended sales per category and product for orders shipped in ``year``."""
     o = src["order_headers"].filter(_year_range("shipped_date", year))
-    return _category_lines(src, o).groupBy("category_name", "product_name").agg(
-        F.sum(extended_price("quantity", "unit_price", "discount")).cast(MONEY_TYPE).alias("product_sales")
+    return _category_sales(src, o).groupBy("category_name", "product_name").agg(
+        F.sum("_sales").cast(MONEY_TYPE).alias("product_sales")
     )
 
 
@@ -176,8 +187,8 @@ def category_sales_for_year(src: Mapping[str, DataFrame], year: int = DEFAULT_YE
 def sales_by_category(src: Mapping[str, DataFrame], year: int = DEFAULT_YEAR) -> DataFrame:
     """Extended sales per category and product for orders placed in ``year``."""
     o = src["order_headers"].filter(_year_range("order_date", year))
-    return _category_lines(src, o).groupBy("category_id", "category_name", "product_name").agg(
-        F.sum(extended_price("quantity", "unit_price", "discount")).cast(MONEY_TYPE).alias("product_sales")
+    return _category_sales(src, o).groupBy("category_id", "category_name", "product_name").agg(
+        F.sum("_sales").cast(MONEY_TYPE).alias("product_sales")
     )
 
 
@@ -194,8 +205,7 @@ def large_orders(src: Mapping[str, DataFrame], year: int = DEFAULT_YEAR, thresho
     """Orders shipped in ``year`` with a known customer and a subtotal above ``threshold``."""
     o = src["order_headers"].filter(_year_range("shipped_date", year))
     c = src["customers"].select(ci_key("customer_id").alias("_ck"), "company_name")
-    subs = order_subtotals(src)
-    j = o.join(c, ci_key(o["customer_id"]) == c["_ck"]).join(subs, "order_id")
+    j = o.join(c, ci_key(o["customer_id"]) == c["_ck"]).join(order_subtotals(src, o), "order_id")
     return j.filter(F.col("subtotal") > F.lit(threshold)).select("order_id", "subtotal", "company_name", "shipped_date")
 
 
@@ -245,14 +255,14 @@ def employee_sales_by_country(src: Mapping[str, DataFrame], begin: datetime, end
     """Order subtotals with the employee's country and name, shipped between ``begin`` and ``end``."""
     o = _shipped_between(src, begin, end)
     e = src["employees"].select(F.col("employee_id").alias("_eid"), "country", "last_name", "first_name")
-    j = o.join(e, o["employee_id"] == e["_eid"]).join(order_subtotals(src), "order_id")
+    j = o.join(e, o["employee_id"] == e["_eid"]).join(order_subtotals(src, o), "order_id")
     return j.select("country", "last_name", "first_name", "shipped_date", "order_id", "subtotal")
 
 
 def shipped_sales_between(src: Mapping[str, DataFrame], begin: datetime, end: datetime) -> DataFrame:
     """Order subtotals shipped between ``begin`` and ``end``, with the year as text."""
     o = _shipped_between(src, begin, end)
-    j = o.join(order_subtotals(src), "order_id")
+    j = o.join(order_subtotals(src, o), "order_id")
     return j.select("shipped_date", "order_id", "subtotal", F.date_format("shipped_date", "yyyy").alias("year"))
 
 
@@ -270,11 +280,11 @@ def category_purchases(
     y = int(year) if int(year) in allowed else allowed[-1]
     o = src["order_headers"].filter(F.year("order_date") == F.lit(y))
     cats = src["categories"].filter(ci_key("category_name") == F.lit(category.rstrip(" ").upper()))
-    lines = _lines(src).join(o.select("order_id"), "order_id", "left_semi")
-    p = src["products"].select(F.col("product_id").alias("_pid"), "product_name", "category_id")
-    j = lines.join(p, lines["product_id"] == p["_pid"]).join(F.broadcast(cats.select("category_id")), "category_id", "left_semi")
-    return j.groupBy("product_name").agg(
-        F.round(F.sum(extended_price("quantity", "unit_price", "discount")), 0).cast("decimal(14,0)").alias("total_purchase")
+    sales = _product_sales(src, o)
+    p = src["products"].select("product_id", "product_name", "category_id")
+    wanted = p.join(F.broadcast(cats.select("category_id")), "category_id", "left_semi")
+    return sales.join(wanted, sales["_pid"] == wanted["product_id"]).groupBy("product_name").agg(
+        F.round(F.sum("_sales"), 0).cast("decimal(14,0)").alias("total_purchase")
     )
 
 
