@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starmart.operators import changes
 from starmart.operators.calendar import build_calendar
 from starmart.operators.calendar import observed_dates as observed_dates_op
-from starmart.operators.dimensions import DIM_SCHEMAS
+from starmart.operators.dimensions import DIM_SCHEMAS, UNKNOWN_KEY
 from starmart.operators.hierarchy import reporting_chain
 from starmart.operators.quality import (
     GATE_CHECKS,
@@ -27,17 +27,21 @@ from starmart.operators.quality import (
     audit_checks,
     audit_columns,
     audit_foreign_keys,
-    gate_findings,
-    gate_verdict,
     source_key_audit as audit_source_keys,
-    validate_rows,
 )
-from starmart.operators.staging import staged_sources
 from starmart.plans import analytics, monitoring, operational
-from starmart.plans.loads import fact_of_batch, full_load, seed_dimensions, sync_dimension
+from starmart.plans.loads import (
+    check_staging,
+    fact_of_batch,
+    full_load,
+    incremental_load,
+    seed_dimensions,
+    sync_dimension,
+    validate_customers,
+)
 from starmart.plans.warehouse import Warehouse
 from starmart.session import ensure_checkpoint_dir, new_run_dir, work_root
-from starmart.sources.reader import SourceTables
+from starmart.sources.reader import SourceTables, read_source
 
 DEFAULT_YEAR = 2020
 DEFAULT_BEGIN = datetime(2020, 1, 1)
@@ -71,6 +75,11 @@ def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return wh
 
 
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> None:
+    """Load what changed in ``source_dir`` since the application's warehouse was last loaded."""
+    incremental_load(sources(spark, source_dir), loaded_warehouse(spark, source_dir))
+
+
 def fresh_warehouse(spark: SparkSession) -> Warehouse:
     """A new, empty warehouse under the session's work folder."""
     return Warehouse(spark, new_run_dir(spark, "warehouse"))
@@ -128,12 +137,8 @@ def initial_dimension_seed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staging_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The gate over a full staging of the tables, against empty dimensions."""
-    src = sources(spark, source_dir)
-    stg = staged_sources(src)
-    wh = fresh_warehouse(spark)
-    dims = {d: wh.dimension(d) for d in ("customer", "employee", "product", "shipper")}
-    verdict = gate_verdict(gate_findings(stg, dims, datetime.now().replace(microsecond=0)))
+    """The gate over a full staging of the tables, against empty dimensions; fired checks are logged."""
+    verdict = check_staging(sources(spark, source_dir), fresh_warehouse(spark))
     return spark.createDataFrame(
         [(verdict["error_count"], verdict["warning_count"], verdict["validation_result"])],
         "error_count int, warning_count int, validation_result string",
@@ -146,18 +151,31 @@ def quality_gate_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     The same staging and empty dimensions as ``staging_quality_gate``, but per
     check, so a failed gate shows which rule fired and how widely.
     """
-    src = sources(spark, source_dir)
-    wh = fresh_warehouse(spark)
-    dims = {d: wh.dimension(d) for d in ("customer", "employee", "product", "shipper")}
-    found = gate_findings(staged_sources(src), dims, datetime.now().replace(microsecond=0))
+    found = check_staging(sources(spark, source_dir), fresh_warehouse(spark))["findings"]
     rows = [(name, level, desc, int(found[name]), found[name] > 0) for name, level, desc in GATE_CHECKS]
     return spark.createDataFrame(rows, "check string, level string, description string, offending_rows bigint, fired boolean")
 
 
 def customer_row_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each staged customer with its row-rule verdict and messages."""
-    stg = staged_sources(sources(spark, source_dir))["customer"]
-    return validate_rows(stg).select("customer_id", "is_valid", "validation_message")
+    """Each staged customer with its row-rule verdict and messages; rejected ones are logged."""
+    validated = validate_customers(sources(spark, source_dir), fresh_warehouse(spark))
+    return validated.select("customer_id", "is_valid", "validation_message")
+
+
+def customer_version_history(
+    spark: SparkSession,
+    source_dir: str,
+    first_load: datetime = datetime(2026, 7, 1),
+    second_load: datetime = datetime(2027, 1, 1),
+) -> DataFrame:
+    """Every version of every customer after a full load and one of the changes in ``customers_later``."""
+    wh = fresh_warehouse(spark)
+    src = sources(spark, source_dir)
+    sync_dimension("customers", src, wh, now=first_load)
+    later = read_source(spark, f"{source_dir.rstrip('/')}/customers_later.parquet", "customers")
+    sync_dimension("customers", src.replace(customers=later), wh, now=second_load)
+    versions = wh.dimension("customer").filter(F.col("customer_key") != UNKNOWN_KEY)
+    return versions.drop("customer_key", "created_date", "modified_date")
 
 
 # -- warehouse views and queries ---------------------------------------------

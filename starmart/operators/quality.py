@@ -107,15 +107,6 @@ def rejected_rows(validated: DataFrame, key: str = "customer_id") -> DataFrame:
     )
 
 
-def validation_counts(validated: DataFrame) -> dict[str, int]:
-    """Total and rejected row counts, and the step status they imply."""
-    r = validated.agg(
-        F.count(F.lit(1)).alias("total"), F.count_if(~F.col("is_valid")).alias("rejected")
-    ).first()
-    total, rejected = int(r["total"]), int(r["rejected"] or 0)
-    return {"total": total, "rejected": rejected, "status": "WARNING" if rejected else "SUCCESS"}
-
-
 # ---------------------------------------------------------------------------
 # Batch quality gate
 # ---------------------------------------------------------------------------
@@ -168,29 +159,32 @@ def gate_findings(
     cust, emp, prod, orders = stg["customer"], stg["employee"], stg["product"], stg["order"]
     nowlit = F.lit(now).cast("timestamp_ntz")
 
-    def one(name: str, df: DataFrame, agg: Column) -> DataFrame:
-        return df.agg(agg.cast("long").alias("n")).select(F.lit(name).alias("check"), "n")
+    def offending(df: DataFrame, **checks: Column) -> DataFrame:
+        row = df.agg(*[F.count_if(bad).cast("long").alias(name) for name, bad in checks.items()])
+        named = F.create_map(*[x for name in checks for x in (F.lit(name), F.col(name))])
+        return row.select(F.explode(named).alias("check", "n"))
 
     def rows(name: str, df: DataFrame) -> DataFrame:
-        return one(name, df, F.count(F.lit(1)))
+        return df.agg(F.count(F.lit(1)).cast("long").alias("n")).select(F.lit(name).alias("check"), "n")
 
     cur = dims["customer"].filter(F.col("is_current")).select(F.col("customer_id").alias("_k"))
     parts = [
-        one("customer_required", cust, F.count_if(is_blank("customer_id") | is_blank("company_name"))),
+        offending(cust, customer_required=is_blank("customer_id") | is_blank("company_name")),
         rows("customer_duplicates", cust.groupBy("customer_id").count().filter(F.col("count") > 1)),
-        one("employee_required", emp,
-            F.count_if(F.col("employee_id").isNull() | is_blank("first_name") | is_blank("last_name"))),
-        one("order_ranges", orders, F.count_if(
-            (F.col("unit_price") < 0) | (F.col("quantity") <= 0) | ~F.col("discount").between(0, 1))),
+        offending(emp, employee_required=F.col("employee_id").isNull() | is_blank("first_name") | is_blank("last_name")),
+        offending(
+            orders,
+            order_ranges=(F.col("unit_price") < 0) | (F.col("quantity") <= 0) | ~F.col("discount").between(0, 1),
+            future_orders=F.col("order_date") > nowlit,
+            required_before_order=F.col("required_date") < F.col("order_date"),
+        ),
         rows("orphan_customers", orders.filter(F.col("customer_id").isNotNull())
              .select(F.upper(F.trim("customer_id")).alias("_k")).distinct().join(cur, "_k", "left_anti")),
         rows("orphan_products", orders.filter(F.col("product_id").isNotNull()).select("product_id").distinct()
              .join(dims["product"].select("product_id"), "product_id", "left_anti")),
         rows("orphan_employees", orders.filter(F.col("employee_id").isNotNull()).select("employee_id").distinct()
              .join(dims["employee"].select("employee_id"), "employee_id", "left_anti")),
-        one("future_orders", orders, F.count_if(F.col("order_date") > nowlit)),
-        one("required_before_order", orders, F.count_if(F.col("required_date") < F.col("order_date"))),
-        one("product_lookups", prod, F.count_if(F.col("category_name").isNull() | F.col("supplier_name").isNull())),
+        offending(prod, product_lookups=F.col("category_name").isNull() | F.col("supplier_name").isNull()),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -326,16 +320,17 @@ def source_key_audit(src: Mapping[str, DataFrame]) -> DataFrame:
 def audit_foreign_keys(src: Mapping[str, DataFrame]) -> DataFrame:
     """Orphan rows per declared reference; a null reference passes.
 
-    Each check is an anti join of the child's non-null references against the
-    parent's distinct keys; every reference appears, with 0 when clean.
+    The child's non-null references are counted per value, so a value that many
+    rows share is one row in the anti join against the parent's distinct keys.
+    Every reference appears, with 0 when clean.
     """
     parts = []
     for child, ccol, parent, pcol in SOURCE_FOREIGN_KEYS:
         cdf, pdf = src[child], src[parent]
         ck, pk = _key_expr(cdf, ccol), _key_expr(pdf, pcol)
         keys = pdf.select(pk.alias("_k")).distinct()
-        orphans = cdf.filter(F.col(ccol).isNotNull()).select(ck.alias("_k")).join(keys, "_k", "left_anti")
-        cnt = orphans.agg(F.count(F.lit(1)).cast("long").alias("orphans"))
+        used = cdf.filter(F.col(ccol).isNotNull()).groupBy(ck.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+        cnt = used.join(keys, "_k", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphans"))
         parts.append(
             cnt.select(
                 F.lit(child).alias("child_table"),

@@ -14,7 +14,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_key
 from starmart.functions.money import MONEY_TYPE, line_total
 from starmart.functions.text import business_key, ci_key
 from starmart.operators.changes import latest_per_key
@@ -191,10 +190,9 @@ def distinct_lines(order_details: DataFrame) -> DataFrame:
     """Order lines with repeated deliveries of the same line removed.
 
     Rows equal in (order_id, product_id) are copies of one line, so a plain
-    ``distinct`` over the line's columns removes them. It runs as a hash
-    aggregate on grouping keys only, with map-side de-duplication before the
-    shuffle; audit columns are left out so copies written at different times
-    still collapse.
+    ``distinct`` over the line's columns removes them; audit columns are left
+    out so copies written at different times still collapse. Lines that are
+    already partitioned by order are not shuffled again.
     """
     return order_details.select("order_id", "product_id", "unit_price", "quantity", "discount").distinct()
 
@@ -234,18 +232,6 @@ def stage_orders(order_headers: DataFrame, order_details: DataFrame) -> DataFram
     return joined.withColumn("order_total", F.sum("line_total").over(per_order).cast(MONEY_TYPE))
 
 
-def order_date_keys(df: DataFrame) -> DataFrame:
-    """Add the three calendar keys and the order year to staged orders."""
-    return df.withColumns(
-        {
-            "date_key_order": date_key("order_date"),
-            "date_key_required": date_key("required_date"),
-            "date_key_shipped": date_key("shipped_date"),
-            "order_year": F.year("order_date").cast("int"),
-        }
-    )
-
-
 def stage_replace_by_key(current: DataFrame, delta: DataFrame, changed: DataFrame, key: str) -> DataFrame:
     """Replace all staged rows of changed keys with their current rows.
 

@@ -40,6 +40,7 @@ from starmart.operators.staging import (
     stage_orders,
     stage_products,
     stage_shippers,
+    staged_sources,
 )
 from starmart.plans.warehouse import ENTITIES, RunLog, Warehouse
 from starmart.sources.schemas import SOURCE_TABLES
@@ -79,16 +80,77 @@ def _stage_entity(entity: str, src: Mapping[str, DataFrame], start: int, end: in
         return stage_products(root, src["categories"], src["suppliers"])
     if entity == "shippers":
         return stage_shippers(root)
-    if start > 0:
-        # Orders whose header or any line changed in the window. Lines already
-        # in the fact are never updated, so a changed line still does not
-        # reach the fact, but a line added to an old order is appended.
-        lines = version_window(src["order_details"], start, end).select("order_id")
-        changed = root.select("order_id").unionByName(lines).distinct()
-        root = src[ROOT_TABLE[entity]].join(changed, "order_id", "left_semi")
     return stage_orders(root, src["order_details"])
 
 
+def _changed_orders(src: Mapping[str, DataFrame], start: int, end: int) -> DataFrame:
+    """Ids of the orders whose header or any line changed in the window.
+
+    Lines already in the fact are never updated, so a changed line does not
+    reach the fact, but a line added to an old order is appended.
+    """
+    changed = [version_window(src[t], start, end).select("order_id") for t in ("order_headers", "order_details")]
+    return changed[0].unionByName(changed[1])
+
+
+def log_rejected_customers(log: RunLog, validated: DataFrame, extracted: int | None = None) -> int:
+    """Log one error per customer that the row rules reject, and return how many there are."""
+    with log.step(ROW_RULES_STEP, "staging/customers") as st:
+        st.rows_rejected = log.log_error_frame(ROW_RULES_STEP, st.execution_id, rejected_rows(validated))
+        st.rows_extracted = extracted
+        st.status = "WARNING" if st.rows_rejected else "SUCCESS"
+    return st.rows_rejected
+
+
+def log_quality_gate(
+    log: RunLog, staged: Mapping[str, DataFrame], dims: Mapping[str, DataFrame], now: datetime, fail_on_error: bool = False
+) -> dict:
+    """Run the batch quality gate, log one error per fired check, and return the verdict with its findings.
+
+    With ``fail_on_error``, fired error checks raise ``QualityGateFailed``.
+    """
+    with log.step(GATE_STEP, "staging") as st:
+        findings = gate_findings(staged, dims, now)
+        verdict = gate_verdict(findings)
+        fired = [(message, None, None, name) for name, message in GATE_MESSAGES.items() if findings[name] > 0]
+        log.log_errors(GATE_STEP, st.execution_id, fired)
+        st.rows_rejected = verdict["error_count"]
+        st.status = "WARNING" if fired else "SUCCESS"
+        st.notes = f"{verdict['validation_result']}: {verdict['error_count']} errors, {verdict['warning_count']} warnings"
+        if fail_on_error and verdict["error_count"] > 0:
+            raise QualityGateFailed(f"{GATE_STEP}: Validation errors found. ETL halted.")
+    return {**verdict, "findings": findings}
+
+
+def validate_customers(src: Mapping[str, DataFrame], wh: Warehouse) -> DataFrame:
+    """Stage all customers, apply the row rules, log the rejected ones, and return all with their verdicts."""
+    batch_id = wh.next_batch_id()
+    log = RunLog(wh, batch_id)
+    customers = stage_customers(src["customers"], src["customer_customer_demo"], src["customer_demographics"])
+    total = wh.write_snapshot("staging/customers", validate_rows(customers), batch_id)
+    validated = wh.read_snapshot("staging/customers", batch_id)
+    log_rejected_customers(log, validated, total)
+    log.flush()
+    return validated
+
+
+def check_staging(src: Mapping[str, DataFrame], wh: Warehouse, now: datetime | None = None, fail_on_error: bool = False) -> dict:
+    """Stage all tables once and run the quality gate over them, without loading anything."""
+    batch_id = wh.next_batch_id()
+    log = RunLog(wh, batch_id)
+    frames = {name: df for name, df in staged_sources(src).items() if name != "shipper"}
+
+    def store(name: str) -> DataFrame:
+        wh.write_snapshot(f"staging/{name}s", frames[name], batch_id)
+        return wh.read_snapshot(f"staging/{name}s", batch_id)
+
+    staged = dict(zip(frames, _concurrently(store, list(frames))))
+    dims = {d: wh.dimension(d) for d in DIM_OF_ENTITY.values()}
+    verdict = log_quality_gate(log, staged, dims, load_time(now), fail_on_error)
+    log.flush()
+    return verdict
+
+
 def run_batch(
     src: Mapping[str, DataFrame],
     wh: Warehouse,
@@ -101,8 +163,9 @@ def run_batch(
     micro_batch_id: int | None = None,
     run_gate: bool = True,
     changed_keys: Mapping[str, DataFrame] | None = None,
+    entities: Sequence[str] = ENTITIES,
 ) -> LoadResult:
-    """Load one batch for the entities whose window ``start < version <= end`` is not empty.
+    """Load one batch for those of ``entities`` whose window ``start < version <= end`` is not empty.
 
     ``starts`` gives each entity's stored watermark; ends are the tables'
     current maxima, fixed before staging. ``extra_changed_orders`` (a frame of
@@ -117,10 +180,14 @@ def run_batch(
     result = LoadResult(batch_id)
 
     with log.step("capture_window_ends", "watermarks") as st:
-        ends = high_water_marks({**{e: src[ROOT_TABLE[e]] for e in ENTITIES}, "order_details": src["order_details"]})
-        ends["orders"] = max(ends["orders"], ends.pop("order_details"))
-        st.notes = ", ".join(f"{e}: {starts.get(e, 0)} -> {ends[e]}" for e in ENTITIES)
-    todo = [e for e in ENTITIES if ends[e] > int(starts.get(e, 0))]
+        versioned = {e: src[ROOT_TABLE[e]] for e in entities}
+        if "orders" in versioned:
+            versioned["order_details"] = src["order_details"]
+        ends = high_water_marks(versioned)
+        if "orders" in ends:
+            ends["orders"] = max(ends["orders"], ends.pop("order_details"))
+        st.notes = ", ".join(f"{e}: {starts.get(e, 0)} -> {ends[e]}" for e in entities)
+    todo = [e for e in entities if ends[e] > int(starts.get(e, 0))]
     if changed_keys is not None:
         todo = [e for e in ENTITIES if e in changed_keys]
     if "orders" not in todo and extra_changed_orders is not None and not extra_changed_orders.isEmpty():
@@ -137,19 +204,25 @@ def run_batch(
     # entities are independent, so their jobs are submitted concurrently.
     def stage(e: str) -> DataFrame:
         with log.step(f"stage_{e}", f"staging/{e}") as st:
-            if changed_keys is None:
+            if e == "orders" and (changed_keys is not None or int(starts.get(e, 0)) > 0):
+                # Written and read back, so that the planner knows its size: a
+                # small change is then sent to the lines, not the lines to it.
+                if changed_keys is None:
+                    ids = _changed_orders(src, int(starts.get(e, 0)), ends[e])
+                else:
+                    ids = changed_keys[e] if e in changed_keys else extra_changed_orders
+                if extra_changed_orders is not None:
+                    ids = ids.select("order_id").unionByName(extra_changed_orders.select("order_id"))
+                wh.write_snapshot("staging/changed_orders", ids.distinct(), batch_id)
+                ids = wh.read_snapshot("staging/changed_orders", batch_id)
+                df = stage_orders(*[src[t].join(ids, "order_id", "left_semi") for t in ("order_headers", "order_details")])
+            elif changed_keys is None:
                 df = _stage_entity(e, src, int(starts.get(e, 0)), ends[e])
             else:
                 table = ROOT_TABLE[e]
                 keys = changed_keys[e].distinct()
                 touched = src[table].join(keys, keys.columns, "left_semi")
                 df = _stage_entity(e, {**{t: src[t] for t in SOURCE_TABLES}, table: touched}, 0, ends[e])
-            if e == "orders" and extra_changed_orders is not None:
-                extra = stage_orders(
-                    src["order_headers"].join(extra_changed_orders.select("order_id").distinct(), "order_id", "left_semi"),
-                    src["order_details"],
-                )
-                df = df.unionByName(extra).dropDuplicates(["order_id", "product_id"])
             if e == "customers":
                 df = validate_rows(df, allowed_countries=allowed_countries)
             df = df.withColumns({"batch_id": F.lit(batch_id).cast("long"), "loaded_at": F.lit(now).cast("timestamp_ntz")})
@@ -169,34 +242,19 @@ def run_batch(
     # 2. Row rules on customers: one error record per rejected row.
     rejected = 0
     if "customers" in staged:
-        with log.step(ROW_RULES_STEP, "staging/customers") as st:
-            cust = staged["customers"]
-            st.rows_rejected = log.log_error_frame(ROW_RULES_STEP, st.execution_id, rejected_rows(cust))
-            st.rows_extracted = staged_rows.get("customers")
-            rejected = st.rows_rejected
-            st.status = "WARNING" if st.rows_rejected else "SUCCESS"
+        rejected = log_rejected_customers(log, staged["customers"], staged_rows.get("customers"))
 
     dims = {d: wh.dimension(d) for d in ("customer", "employee", "product", "shipper")}
 
     # 3. Batch quality gate over what was staged, against the dimensions before the merge.
     if run_gate:
-        with log.step(GATE_STEP, "staging") as st:
-            stg_for_gate = {
-                "customer": staged.get("customers", _empty_like(wh, "customers")),
-                "employee": staged.get("employees", _empty_like(wh, "employees")),
-                "product": staged.get("products", _empty_like(wh, "products")),
-                "order": staged.get("orders", _empty_like(wh, "orders")),
-            }
-            findings = gate_findings(stg_for_gate, dims, now)
-            verdict = gate_verdict(findings)
-            result.gate = {**verdict, "findings": findings}
-            fired = [(message, None, None, name) for name, message in GATE_MESSAGES.items() if findings[name] > 0]
-            log.log_errors(GATE_STEP, st.execution_id, fired)
-            st.rows_rejected = verdict["error_count"]
-            st.status = "WARNING" if fired else "SUCCESS"
-            st.notes = f"{verdict['validation_result']}: {verdict['error_count']} errors, {verdict['warning_count']} warnings"
-            if fail_on_error and verdict["error_count"] > 0:
-                raise QualityGateFailed(f"{GATE_STEP}: Validation errors found. ETL halted.")
+        to_check = {
+            "customer": staged.get("customers", _empty_like(wh, "customers")),
+            "employee": staged.get("employees", _empty_like(wh, "employees")),
+            "product": staged.get("products", _empty_like(wh, "products")),
+            "order": staged.get("orders", _empty_like(wh, "orders")),
+        }
+        result.gate = log_quality_gate(log, to_check, dims, now, fail_on_error)
 
     # 4. Dimension merges: type 2 for customers, type 1 for the others; the
     # four dimensions are independent and merge concurrently.
@@ -330,8 +388,8 @@ def sync_dimension(
     works the same way). The other entities' watermarks are left alone.
     """
     marks = wh.watermarks()
-    starts = {e: (int(marks.get(e, {}).get("last_row_version", 0)) if e == entity else 1 << 62) for e in ENTITIES}
-    return run_batch(src, wh, starts, now, None, False, allowed_countries, run_gate=False)
+    starts = {entity: int(marks.get(entity, {}).get("last_row_version", 0))}
+    return run_batch(src, wh, starts, now, None, False, allowed_countries, run_gate=False, entities=(entity,))
 
 
 def fact_of_batch(wh: Warehouse, batch_id: int) -> DataFrame:

@@ -182,12 +182,13 @@ class Warehouse:
         ids = [int(r["micro_batch_id"]) for r in self._mark_rows() if r["micro_batch_id"] is not None]
         return max(ids) if ids else None
 
-    def last_version(self, entity: str) -> int:
-        return int(self.watermarks().get(entity, {}).get("last_row_version", 0))
-
     def execution_log(self) -> DataFrame:
+        """The last known state of every step: RUNNING until its final row is written."""
         df = read_if_exists(self.spark, self.table_path("execution_log"), EXECUTION_LOG_SCHEMA)
-        return df if df is not None else self.spark.createDataFrame([], EXECUTION_LOG_SCHEMA)
+        if df is None:
+            return self.spark.createDataFrame([], EXECUTION_LOG_SCHEMA)
+        last = F.max_by(F.struct(*df.columns), F.col("status") != "RUNNING")
+        return df.groupBy(F.col("execution_id").alias("id")).agg(last.alias("step")).select("step.*")
 
     def error_log(self) -> DataFrame:
         df = read_if_exists(self.spark, self.table_path("error_log"), ERROR_LOG_SCHEMA)
@@ -277,6 +278,7 @@ class Warehouse:
 class StepRecord:
     procedure_name: str
     target_object: str | None = None
+    execution_id: int | None = None
     rows_extracted: int | None = None
     rows_inserted: int | None = None
     rows_updated: int | None = None
@@ -288,11 +290,11 @@ class StepRecord:
 class RunLog:
     """Execution and error logging for one batch.
 
-    Each step adds one execution-log row when it ends. Rows are buffered and
-    written by ``flush`` (the loads flush before they commit and after), so a
-    batch writes a few log files rather than one per step. A step that raises
-    is logged as ``FAILED`` with an error-log row, flushed at once, and the
-    error is re-raised.
+    Each step is written as ``RUNNING`` before its work starts, so a killed
+    run leaves a trace, and again with its final status when it ends. Final
+    rows are buffered and written with the next step's start or by ``flush``.
+    A step that raises is logged as ``FAILED`` with an error-log row, flushed
+    at once, and the error is re-raised.
     """
 
     def __init__(self, wh: Warehouse, batch_id: int, clock=datetime.now):
@@ -317,13 +319,13 @@ class RunLog:
 
     def flush(self) -> None:
         """Write the buffered execution and error rows (one small file per table)."""
-        with self._lock:
+        with self._lock:  # Two appends to one folder at a time would remove each other's temporary files.
             pending, self._pending = self._pending, {}
-        for table, (schema, rows) in pending.items():
-            if rows:
-                self.wh.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
-                    self.wh.table_path(table)
-                )
+            for table, (schema, rows) in pending.items():
+                if rows:
+                    self.wh.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(
+                        self.wh.table_path(table)
+                    )
 
     def log_errors(self, procedure: str, execution_id: int | None, messages: list[tuple[str, int | None, int | None, str | None]]):
         """Buffer error-log rows: (message, number, severity, affected object)."""
@@ -369,34 +371,30 @@ class RunLog:
             self._next_err = _observed(obs, "m") + 1
         return n
 
+    def _log_step(self, rec: StepRecord, start: datetime, status: str, end: datetime | None = None,
+                  message: str | None = None, notes: str | None = None) -> None:
+        seconds = None if end is None else int((end - start).total_seconds())
+        row = (rec.execution_id, self.batch_id, rec.procedure_name, start, end, seconds, status, rec.rows_extracted,
+               rec.rows_inserted, rec.rows_updated, rec.rows_rejected, message, "order-entry", rec.target_object, notes)
+        self._append("execution_log", [row], EXECUTION_LOG_SCHEMA)
+
     @contextmanager
     def step(self, procedure: str, target: str | None = None):
-        rec = StepRecord(procedure, target)
         start = self._now()
         with self._lock:
-            exec_id = self._next_exec
+            rec = StepRecord(procedure, target, self._next_exec)
             self._next_exec += 1
-        rec.execution_id = exec_id
+        self._log_step(rec, start, "RUNNING")
+        self.flush()
         try:
             yield rec
         except Exception as exc:
-            end = self._now()
             msg = str(exc) if isinstance(exc, QualityGateFailed) else f"{type(exc).__name__}: {exc}"
-            self._append(
-                "execution_log",
-                [(exec_id, self.batch_id, procedure, start, end, int((end - start).total_seconds()), "FAILED",
-                  rec.rows_extracted, rec.rows_inserted, rec.rows_updated, rec.rows_rejected, msg, "order-entry",
-                  target, traceback.format_exc())],
-                EXECUTION_LOG_SCHEMA,
-            )
-            self.log_errors(procedure, exec_id, [(msg, 50000, 16, target)])
+            self._log_step(rec, start, "FAILED", self._now(), msg, traceback.format_exc())
+            self.log_errors(procedure, rec.execution_id, [(msg, 50000, 16, target)])
             self.flush()
             raise
-        end = self._now()
-        row = (exec_id, self.batch_id, procedure, start, end, int((end - start).total_seconds()), rec.status,
-               rec.rows_extracted, rec.rows_inserted, rec.rows_updated, rec.rows_rejected, None, "order-entry",
-               target, rec.notes)
-        self._append("execution_log", [row], EXECUTION_LOG_SCHEMA)
+        self._log_step(rec, start, rec.status, self._now(), notes=rec.notes)
         with self._lock:
             self.steps.append({"procedure_name": procedure, "status": rec.status, "rows": rec.rows_extracted})
 
