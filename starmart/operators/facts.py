@@ -7,6 +7,7 @@ appended again nor updated, so a later change to a loaded line (for example a
 new shipped date) does not reach the fact. What an order only learns later, its
 total after more lines and a customer, employee or shipper that arrives after
 it, is kept in one correction row per order and applied when the fact is read.
+A product that arrives after its lines is looked up when the fact is read.
 """
 
 from __future__ import annotations
@@ -192,3 +193,18 @@ def with_corrections(fact: DataFrame, corrections: DataFrame) -> DataFrame:
     younger = F.col("_new.etl_batch_id") > F.col("etl_batch_id")
     fixed = {c: F.when(younger, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in ORDER_COLUMNS}
     return joined.select(*[fixed.get(c, F.col(c)) for c in fact.columns])
+
+
+def with_late_products(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Fact lines with the key of a product that came into the dimension after its lines.
+
+    Only lines with an unknown product are joined, so the others are not shuffled.
+    """
+    unk = F.lit(UNKNOWN_KEY).cast("long")
+    products = dim_product.filter(F.col("product_key") != unk).select(
+        F.col("product_id").alias("_pid"), F.col("product_key").alias("_new")
+    )
+    unknown = fact.filter(F.col("product_key") == unk)
+    found = unknown.join(products, unknown["product_id"] == products["_pid"], "left")
+    found = found.withColumn("product_key", F.coalesce("_new", "product_key")).select(*fact.columns)
+    return fact.filter(F.col("product_key") != unk).unionByName(found)

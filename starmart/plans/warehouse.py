@@ -32,7 +32,7 @@ from pyspark.errors import AnalysisException
 
 from starmart.operators.calendar import CALENDAR_COLUMNS, unknown_date
 from starmart.operators.dimensions import DIM_SCHEMAS, empty_dimension
-from starmart.operators.facts import CORRECTION_SCHEMA, FACT_SCHEMA, with_corrections
+from starmart.operators.facts import CORRECTION_SCHEMA, FACT_SCHEMA, with_corrections, with_late_products
 from starmart.operators.quality import QualityGateFailed
 
 TS = T.TimestampNTZType()
@@ -244,6 +244,10 @@ class Warehouse:
         if df is None:
             return self.spark.createDataFrame([], FACT_SCHEMA)
         lines = df.filter(F.col("etl_batch_id").isin([int(b) for b in committed]))
+        # Lines of the batch that wrote the newest products, and of later ones, have seen them all.
+        products_of = self.snapshot_batch("dim_product")
+        if products_of is not None and any(int(b) < products_of for b in committed):
+            lines = with_late_products(lines, self.dimension("product"))
         fixes = read_if_exists(self.spark, self.table_path("fact_corrections"), CORRECTION_SCHEMA)
         if fixes is None:
             return lines

@@ -132,6 +132,22 @@ def test_streaming_load_replays_and_matches_full_load(spark, src, loaded):
     assert apply_changes(batch, int(recorded), wh) is None
 
 
+def test_lines_find_a_product_that_arrives_later(spark, src):
+    late = F.col("product_id") % 3 == 0
+    top = src["order_headers"].agg(F.max("row_version")).first()[0]
+    known = {t: src[t] for t in SOURCE_TABLES}
+    earlier = SourceTables(spark, None, {**known, "products": src["products"].filter(~late)})
+    later_products = src["products"].withColumn("row_version", F.when(late, F.lit(top + 1)).otherwise(F.col("row_version")))
+    wh = new_wh(spark)
+    full_load(earlier, wh)
+    lines = wh.fact().count()
+    assert wh.fact().filter(late & (F.col("product_key") == -1)).count() > 0
+    incremental_load(SourceTables(spark, None, {**known, "products": later_products}), wh)
+    keys = wh.dimension("product").select("product_id", F.col("product_key").alias("key"))
+    fact = wh.fact().join(keys, "product_id", "left")
+    assert fact.count() == lines and fact.filter(F.col("product_key") != F.coalesce("key", F.lit(-1))).count() == 0
+
+
 def test_seed_runs_once(spark, src):
     from starmart.plans.loads import seed_dimensions
 
