@@ -23,7 +23,7 @@ _LETTER = r"A-Za-zÀ-ÖØ-öø-ɏЀ-ӿ"
 
 #: What is searched for, in this order. Each pattern can begin at few characters only, so long texts are read quickly.
 ENTITIES = {
-    "secret": _SECRET + r"[\w+/-]{16,512}",
+    "secret": _SECRET + r"[\w+/.=~-]{16}[\w+/.=~%$!@#^*:?-]*(?<![.:?!])",
     "email": rf"(?<![{_LETTER}\d_.%+-])[{_LETTER}\d_.%+-]{{1,64}}+@[{_LETTER}\d-]{{1,63}}(?:\.[{_LETTER}\d-]{{1,63}}){{1,9}}(?<=[{_LETTER}])",
     "address": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)",
@@ -59,6 +59,14 @@ def _canonical(kind: Column, value: Column) -> Column:
 def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     """A canonical value of the same kind, length and script, from a keyed hash of ``value`` and ``attempt``."""
     stream = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, value, attempt.cast("string")).cast("binary"), 512)
+    hexadecimal = value.rlike("^[0-9a-f]+$") & (kind == "secret")
+    # As the element of an array, both are worked out once a value and not once a character, of which a secret can have many.
+    once = F.array(F.struct(stream.alias("stream"), hexadecimal.alias("hexadecimal")))
+    return F.transform(once, lambda x: _spelled_surrogate(kind, value, attempt, x["stream"], x["hexadecimal"]))[0]
+
+
+def _spelled_surrogate(kind: Column, value: Column, attempt: Column, stream: Column, hexadecimal: Column) -> Column:
+    """The surrogate that the hexadecimal digits of ``stream`` stand for."""
 
     def number(place: Column) -> Column:
         return F.conv(F.substr(stream, F.pmod(place, F.lit(60)) * 2 + 1, F.lit(4)), 16, 10).cast("int")
@@ -66,8 +74,6 @@ def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column
     def pick(letters: str, place: Column) -> Column:
         return F.substr(F.lit(letters), F.pmod(number(place), F.lit(len(letters))) + 1, F.lit(1))
 
-    hexadecimal = value.rlike("^[0-9a-f]+$") & (kind == "secret")
-
     def swap(c: Column, place: Column) -> Column:
         return (
             F.when(c.rlike(r"^\d$"), pick("0123456789", place))

@@ -79,6 +79,17 @@ def test_surrogates_keep_identity_and_format(spark):
     assert re.sub(r"\D", "", new[2]) == re.sub(r"\D", "", re.search(r"\+1 [^,]*", new[1])[0])
 
 
+def test_secrets_are_replaced_whole(spark):
+    # All secrets here are made up for the test.
+    long, signed = "k3Yz" * 5000, "eyJhbGciOi.eyJzdWIiOi~x.c2lnbmF0dXJl%3D=="
+    rows = [(1, f"secret: {long} end"), (2, f"token = {signed}"), (3, f"See token={signed}. Then go on.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    new = {r.doc_id: r.text for r in replace_personal_data(docs, "k").collect()}
+    assert len(new[1]) == len(rows[0][1]) and new[1].endswith(" end") and "k3yz" not in new[1].lower()
+    assert not any(part in new[2].lower() for part in ("eyjh", "eyjz", "c2ln"))
+    assert new[3] == f"See token={new[2].removeprefix('token = ')}. Then go on."
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     rows = [(1, "http://a/\n é", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (5, "u", "x\r\n\r\ny" * 9000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
