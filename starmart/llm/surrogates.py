@@ -15,12 +15,23 @@ from starmart.session import ensure_checkpoint_dir
 
 #: Words before a secret value, and titles before the name of a woman or a man; they stay in the text.
 _SECRET = r"""(?=[AaPpSsTt])\b(?i:token|secret|password|passwd|api_?key|access_?key)["']?\s{0,3}[=:]\s{0,3}["']?"""
-_WOMAN = r"(?=[MFSГ])\b(?:Mrs|MRS|Ms|MS|Miss|MISS|Frau|FRAU|Mme|MME|Sra|SRA|Г-жа)\b\.? "
-_MAN = r"(?=[MHSГ])\b(?:Mr|MR|Herr|HERR|Monsieur|MONSIEUR|Sr|SR|Г-н)\b\.? "
+_DEGREES = r"\b\.? (?:(?:Dr|DR|Prof|PROF)\b\.? ){0,3}"
+_WOMAN = r"(?=[MFSГ])\b(?:Mrs|MRS|Ms|MS|Miss|MISS|Frau|FRAU|Mme|MME|Sra|SRA|Г-жа)" + _DEGREES
+_MAN = r"(?=[MHSГ])\b(?:Mr|MR|Herr|HERR|Monsieur|MONSIEUR|Sr|SR|Г-н)" + _DEGREES
 #: A text with a title has one of these, which are quick to look for.
 _TITLE_PARTS = ("Mr", "MR", "Ms", "MS", "Miss", "MISS", "Mme", "MME", "Mons", "MONS", "Frau", "FRAU", "Herr", "HERR", "Sr", "SR", "Г-")
 _LETTER = r"A-Za-zÀ-ÖØ-öø-ɏЀ-ӿ"
 
+#: A name after a title: initials and a word, then further capitalised words, hyphenated parts and small words between
+#: them. It ends before what is an entity of its own: another title, a secret or an email address.
+_WORD = rf"(?:[{_LETTER}]+(?:['’][{_LETTER}]{{2,}})+|[{_LETTER}]{{2,}})"
+_OTHER = rf"(?!{_WOMAN}|{_MAN}|{_SECRET}|[{_LETTER}\d_.%+-]{{1,64}}+@)"
+_INITIALS = rf"(?:\p{{Lu}}(?![{_LETTER}'’])\.?[ -]?){{0,4}}"
+_SMALL = r"(?:(?:van|von|vom|zu|zur|der|den|de|del|della|di|da|do|dos|das|du|la|le|ter|ten|bin|ibn|al|el|y|e) ){0,3}"
+_NAME = rf"{_OTHER}{_INITIALS}{_OTHER}{_WORD}(?:-{_WORD}| {_SMALL}{_OTHER}{_INITIALS}{_OTHER}(?=\p{{Lu}}){_WORD}){{0,9}}"
+#: One part of a name, with what stands before it.
+_PART = rf"[^{_LETTER}]*[{_LETTER}]+(?:['’][{_LETTER}]+)*"
+
 #: What is searched for, in this order. Each pattern can begin at few characters only, so long texts are read quickly.
 ENTITIES = {
     "secret": _SECRET + r"[\w+/.=~-]{16}[\w+/.=~%$!@#^*:?-]*(?<![.:?!])",
@@ -28,8 +39,8 @@ ENTITIES = {
     "address": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)",
     "number": r"(?=\d)(?<![\w.-])(?:(?:\d{4}[ -]?){3}\d{1,7}|\d{3}-\d{2}-\d{4})(?![\w-])",
-    "woman": _WOMAN + rf"[{_LETTER}]{{2,40}}",
-    "man": _MAN + rf"[{_LETTER}]{{2,40}}",
+    "woman": _WOMAN + _NAME,
+    "man": _MAN + _NAME,
 }
 
 #: Given names by gender and script.
@@ -121,6 +132,7 @@ def _formatted(original: Column, canonical: Column, kind: Column) -> Column:
     spaced = F.aggregate(F.split(original, ""), start, fill)["out"]
     return (
         F.when(kind.isin("phone", "number"), spaced)
+        .when(kind.isin("woman", "man") & (F.length(original) == 1), F.upper(F.left(canonical, F.lit(1))))
         .when(original == F.lower(original), canonical)
         .when(original == F.upper(original), F.upper(canonical))
         .when(kind.isin("woman", "man"), F.initcap(canonical))
@@ -169,12 +181,22 @@ def replace_personal_data(
     each = found.select("row", F.posexplode(F.regexp_extract_all("text", F.lit(_ANY), F.lit(0))).alias("at", "found"))
     each = each.withColumn("kind", _kind(F.col("found")))
     each = each.withColumn("head", F.regexp_extract("found", f"^(?:{_SECRET}|{_WOMAN}|{_MAN})|^", 0))
-    each = each.withColumn("original", F.substr("found", F.length("head") + 1))
+    # Each part of a name is an entity of its own, so a surname keeps its surrogate with and without a first name.
+    rest, named = F.substr("found", F.length("head") + 1), F.col("kind").isin("woman", "man")
+    parts = F.when(named, F.regexp_extract_all(rest, F.lit(_PART), F.lit(0))).otherwise(F.array(rest))
+    each = each.select("row", "at", "kind", "head", F.posexplode(parts).alias("part", "piece"))
+    before = F.when(named, F.regexp_extract("piece", f"^[^{_LETTER}]*", 0)).otherwise("")
+    each = each.withColumn("head", F.concat(F.when(F.col("part") == 0, F.col("head")).otherwise(""), before))
+    each = each.withColumn("original", F.substr("piece", F.length(before) + 1))
     each = each.withColumn("value", _canonical(F.col("kind"), F.col("original")))
     table = surrogate_table(each, key)
     new = F.concat("head", _formatted(F.col("original"), F.col("surrogate"), F.col("kind")))
-    ordered = F.sort_array(F.collect_list(F.struct("at", new.alias("new"))))
-    fresh = each.join(table, ["kind", "value"]).groupBy("row").agg(F.transform(ordered, lambda x: x["new"]).alias("news"))
+
+    def in_order(place: str, text: Column) -> Column:
+        return F.transform(F.sort_array(F.collect_list(F.struct(place, text.alias("new")))), lambda x: x["new"])
+
+    whole = each.join(table, ["kind", "value"]).groupBy("row", "at").agg(F.array_join(in_order("part", new), "").alias("new"))
+    fresh = whole.groupBy("row").agg(in_order("at", F.col("new")).alias("news"))
     between = F.split("text", _ANY, -1)
     woven = F.zip_with(between, "news", lambda gap, word: F.concat(gap, F.coalesce(word, F.lit(""))))
     replaced = found.join(fresh, "row").select("id", F.array_join(woven, "").alias("text"), F.size("news").alias("n_replaced"))

@@ -90,6 +90,25 @@ def test_secrets_are_replaced_whole(spark):
     assert new[3] == f"See token={new[2].removeprefix('token = ')}. Then go on."
 
 
+def test_names_are_replaced_with_all_their_parts(spark):
+    # All names and addresses here are made up for the test.
+    texts = [
+        "Mr. John Smith met Mr. Smith. He left.", "Mrs Anna Lee-Jones, Mrs. Jones", "Mr. J. R. Smith and Mr. O'Hara's dog",
+        "Herr Dr. Ludwig van Bergen", "Mr. Smith Mr. Stone", "Mr. Smith John.Doe@mail.example", "MR. JOHN SMITH", "Г-н Пётр Орлов",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in replace_personal_data(docs, "k").collect()}
+    new = [got[i].text for i in range(len(texts))]
+    first, last, alone = re.fullmatch(r"Mr\. (\w+) (\w+) met Mr\. (\w+)\. He left\.", new[0]).groups()
+    assert last == alone != first and new[6] == f"MR. {first} {last}".upper()
+    double, single = re.fullmatch(r"Mrs \w+ \w+-(\w+), Mrs\. (\w+)", new[1]).groups()
+    assert double == single and re.fullmatch(rf"Mr\. \w\. \w\. {last} and Mr\. \w+'s dog", new[2])
+    assert re.fullmatch(r"Herr Dr\. \w+ \w+ \w+", new[3]) and re.fullmatch(rf"Mr\. {last} Mr\. \w+", new[4])
+    old = "John|Smith|Anna|Lee|Jones|Hara|Ludwig|Bergen|Stone|Doe|Пётр|Орлов"
+    assert not any(re.search(rf"\b(?:{old})\b", text) for text in new)
+    assert [got[i].n_replaced for i in range(len(texts))] == [2, 2, 2, 1, 2, 2, 1, 1]
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     rows = [(1, "http://a/\n é", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (5, "u", "x\r\n\r\ny" * 9000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
