@@ -32,12 +32,18 @@ _NAME = rf"{_OTHER}{_INITIALS}{_OTHER}{_WORD}(?:-{_WORD}| {_SMALL}{_OTHER}{_INIT
 #: One part of a name, with what stands before it.
 _PART = rf"[^{_LETTER}]*[{_LETTER}]+(?:['’][{_LETTER}]+)*"
 
+#: Ten digits in groups, after a 1 or not, that are no part of a longer number. Only spaced groups can go on after a space.
+_PLAIN_PHONE = (
+    r"(?=\d)(?<!\d)(?<!\d[.-])(?:(?:1[.-])?\d{3}[.-]\d{3}[.-]\d{4}(?![.-]?\d)"
+    r"|(?<!\d )(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![ .-]?\d))"
+)
+
 #: What is searched for, in this order. Each pattern can begin at few characters only, so long texts are read quickly.
 ENTITIES = {
     "secret": _SECRET + r"[\w+/.=~-]{16}[\w+/.=~%$!@#^*:?-]*(?<![.:?!])",
     "email": rf"(?<![{_LETTER}\d_.%+-])[{_LETTER}\d_.%+-]{{1,64}}+@[{_LETTER}\d-]{{1,63}}(?:\.[{_LETTER}\d-]{{1,63}}){{1,9}}(?<=[{_LETTER}])",
     "address": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)",
+    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|" + _PLAIN_PHONE,
     "number": r"(?=\d)(?<![\w.-])(?:(?:\d{4}[ -]?){3}\d{1,7}|\d{3}-\d{2}-\d{4})(?![\w-])",
     "woman": _WOMAN + _NAME,
     "man": _MAN + _NAME,
@@ -57,7 +63,7 @@ _ANY = "|".join(f"(?:{p})" for p in ENTITIES.values())
 def _kind(found: Column) -> Column:
     """Kind of an entity, told from its own characters."""
     kind = F.when(found.rlike("^" + _SECRET), "secret").when(found.contains("@"), "email")
-    kind = kind.when(found.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "address").when(found.rlike(r"^[+(]"), "phone")
+    kind = kind.when(found.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "address").when(found.rlike(rf"^(?:[+(]|{_PLAIN_PHONE}$)"), "phone")
     return kind.when(found.rlike(r"^[\d -]+$"), "number").when(found.rlike("^" + _WOMAN), "woman").otherwise("man")
 
 

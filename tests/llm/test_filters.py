@@ -109,6 +109,20 @@ def test_names_are_replaced_with_all_their_parts(spark):
     assert [got[i].n_replaced for i in range(len(texts))] == [2, 2, 2, 1, 2, 2, 1, 1]
 
 
+def test_plain_phone_numbers_are_replaced(spark):
+    # All numbers here are made up for the test.
+    phones = ["555-123-4567", "(555) 123-4567", "555.123.4567", "555 123 4567", "1-555-123-4567", "Room 12 555-123-4567 2 beds"]
+    longer = ["9555-123-4567", "555-123-45678", "12-555-123-4567", "555-123-4567-89", "12 555 123 4567 8"]
+    docs = spark.createDataFrame(list(enumerate(phones + longer)), "doc_id long, text string")
+    got = {r.doc_id: r for r in replace_personal_data(docs, "k").collect()}
+    new = [got[i].text for i in range(len(got))]
+    digits = re.sub(r"\D", "", new[0])
+    assert digits != "5551234567" and all(re.sub(r"\D", "", x) == digits for x in new[:4])
+    assert [re.sub(r"\d", "0", x) for x in new[:5]] == [re.sub(r"\d", "0", x) for x in phones[:5]]
+    assert "123-4567" not in new[4] and re.fullmatch(r"Room 12 \d{3}-\d{3}-\d{4} 2 beds", new[5]) and digits[3:6] in new[5]
+    assert new[6:] == longer and all(got[i].n_replaced == 1 for i in range(6))
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     rows = [(1, "http://a/\n é", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (5, "u", "x\r\n\r\ny" * 9000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
