@@ -95,11 +95,14 @@ def stage_customers(customers: DataFrame, bridge: DataFrame, demographics: DataF
     )
 
 
-def stage_employees(employees: DataFrame, employee_territories: DataFrame, territories: DataFrame) -> DataFrame:
+def stage_employees(
+    employees: DataFrame, employee_territories: DataFrame, territories: DataFrame, managers: DataFrame | None = None
+) -> DataFrame:
     """One row per employee with manager name, territory and region.
 
-    ``manager_name`` is the manager's first and last name, ``N/A`` when there is
-    none or the manager does not exist. Territory and region are independent
+    ``manager_name`` is the first and last name of the manager among
+    ``managers`` (all employees, when ``employees`` are only some of them),
+    ``N/A`` when there is none or the manager does not exist. Territory and region are independent
     minimums over the employee's existing territories (the region as text), and
     ``N/A`` when it has none.
     """
@@ -120,11 +123,11 @@ def stage_employees(employees: DataFrame, employee_territories: DataFrame, terri
             F.min("region_id").alias("region_id"),
         )
     )
-    mgr = emp.select(
+    mgr = (emp if managers is None else latest_per_key(managers, ["employee_id"])).select(
         F.col("employee_id").alias("_mid"),
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("_mname"),
     )
-    out = emp.join(mgr, emp["reports_to"] == mgr["_mid"], "left").join(per_emp, "employee_id", "left")
+    out = emp.join(mgr, F.col("reports_to") == F.col("_mid"), "left").join(per_emp, "employee_id", "left")
     return out.select(
         "employee_id",
         "last_name",

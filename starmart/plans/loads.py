@@ -43,7 +43,6 @@ from starmart.operators.staging import (
     staged_sources,
 )
 from starmart.plans.warehouse import ENTITIES, RunLog, Warehouse
-from starmart.sources.schemas import SOURCE_TABLES
 
 # Root source table of each load entity; its row_version drives the window.
 ROOT_TABLE = {
@@ -70,12 +69,12 @@ def load_time(now: datetime | None = None) -> datetime:
     return (now or datetime.now()).replace(microsecond=0)
 
 
-def _stage_entity(entity: str, src: Mapping[str, DataFrame], start: int, end: int) -> DataFrame:
-    root = version_window(src[ROOT_TABLE[entity]], start, end)
+def _stage_entity(entity: str, src: Mapping[str, DataFrame], root: DataFrame) -> DataFrame:
+    """Stage the rows ``root`` of the entity's root table; what they refer to comes from all of ``src``."""
     if entity == "customers":
         return stage_customers(root, src["customer_customer_demo"], src["customer_demographics"])
     if entity == "employees":
-        return stage_employees(root, src["employee_territories"], src["territories"])
+        return stage_employees(root, src["employee_territories"], src["territories"], src["employees"])
     if entity == "products":
         return stage_products(root, src["categories"], src["suppliers"])
     if entity == "shippers":
@@ -217,12 +216,11 @@ def run_batch(
                 ids = wh.read_snapshot("staging/changed_orders", batch_id)
                 df = stage_orders(*[src[t].join(ids, "order_id", "left_semi") for t in ("order_headers", "order_details")])
             elif changed_keys is None:
-                df = _stage_entity(e, src, int(starts.get(e, 0)), ends[e])
+                df = _stage_entity(e, src, version_window(src[ROOT_TABLE[e]], int(starts.get(e, 0)), ends[e]))
             else:
-                table = ROOT_TABLE[e]
                 keys = changed_keys[e].distinct()
-                touched = src[table].join(keys, keys.columns, "left_semi")
-                df = _stage_entity(e, {**{t: src[t] for t in SOURCE_TABLES}, table: touched}, 0, ends[e])
+                touched = src[ROOT_TABLE[e]].join(keys, keys.columns, "left_semi")
+                df = _stage_entity(e, src, version_window(touched, 0, ends[e]))
             if e == "customers":
                 df = validate_rows(df, allowed_countries=allowed_countries)
             df = df.withColumns({"batch_id": F.lit(batch_id).cast("long"), "loaded_at": F.lit(now).cast("timestamp_ntz")})

@@ -148,6 +148,31 @@ def test_lines_find_a_product_that_arrives_later(spark, src):
     assert fact.count() == lines and fact.filter(F.col("product_key") != F.coalesce("key", F.lit(-1))).count() == 0
 
 
+def test_lookup_rows_that_arrive_later_reach_the_dimensions(spark, src, loaded):
+    wh = new_wh(spark)
+
+    def arrive(tables, micro_batch_id):
+        batch = None
+        for t in tables:
+            rows = src[t].select(F.lit(t).alias("table_name"), F.struct(*src[t].columns).alias(t))
+            if t == "employees":
+                # Managers come with the lookups, after those who report to them.
+                rows = rows.join(managers, F.col("employees.employee_id") == managers["id"], kinds[micro_batch_id])
+            batch = rows if batch is None else batch.unionByName(rows, allowMissingColumns=True)
+        apply_changes(batch, micro_batch_id, wh)
+
+    managers = src["employees"].select(F.col("reports_to").alias("id")).filter("id is not null").distinct()
+    kinds = {0: "left_anti", 1: "left_semi"}
+    arrive(["products", "customers", "customer_customer_demo", "employees", "employee_territories"], 0)
+    arrive(["categories", "suppliers", "customer_demographics", "territories", "employees"], 1)
+    for name in ("product", "customer", "employee"):
+        ours, full = wh.dimension(name), loaded[0].dimension(name)
+        if name == "customer":
+            ours, full = ours.filter("is_current"), full.filter("is_current")
+        own = (f"{name}_key", "created_date", "modified_date", "valid_from", "valid_to")
+        assert ours.drop(*own).exceptAll(full.drop(*own)).count() == full.drop(*own).exceptAll(ours.drop(*own)).count() == 0
+
+
 def test_seed_runs_once(spark, src):
     from starmart.plans.loads import seed_dimensions
 
