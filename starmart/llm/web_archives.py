@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import struct
+import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
@@ -65,19 +66,21 @@ def write_archives(
     """Write one record for each page to new archives in the folder ``path``.
 
     Of pages with equal payloads of at least ``least_revisit`` bytes, the one with the largest id is a response and the
-    others are revisits of it. A null payload is empty, a null url becomes the record's own name. Pages without an id
-    cannot be named in an archive and raise an error. The dictionary is made of the first 4,000 characters of
+    others are revisits of it. A null payload is empty, a null url becomes the record's own name. A page without an id gets
+    a generated one and is a revisit only of a page that has an id. The dictionary is made of the first 4,000 characters of
     ``dictionary_pages`` pages chosen by a hash; it only helps compression.
     """
     rows = pages.select(
         F.col(id_col).alias("page"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html")
     )
-    digests = rows.select("page", F.sha1(F.col("html").cast("binary")).alias("sha1"), F.octet_length("html").alias("size"))
+    sha1 = F.sha1(F.col("html").cast("binary")).alias("sha1")
+    digests = rows.select("page", sha1, F.octet_length("html").alias("size"))
     largest = digests.filter(F.col("size") >= least_revisit).groupBy("sha1").agg(F.max("page").alias("original"))
-    revisits = digests.filter(F.col("size") >= least_revisit).join(largest, "sha1").filter("page != original")
-    revisits = revisits.select("page", "original").distinct()
+    revisits = digests.filter(F.col("size") >= least_revisit).join(largest, "sha1")
+    revisits = revisits.filter("original is not null and not page <=> original")
+    revisits = revisits.select(F.col("page").alias("copy"), F.col("sha1").alias("copy_sha1"), "original").distinct()
 
-    chosen = digests.select("page").orderBy(F.xxhash64("page"), "page").limit(dictionary_pages).collect()
+    chosen = digests.select("page").filter("page is not null").orderBy(F.xxhash64("page"), "page").limit(dictionary_pages).collect()
     starts = rows.filter(F.col("page").isin([r["page"] for r in chosen])).select(F.left("html", F.lit(4000)).alias("start"))
     kept = starts.distinct().orderBy("start").limit(dictionary_pages).collect() if chosen else []
     dictionary = "".join(r["start"] for r in kept).encode() or b"WARC/1.1\r\n"
@@ -90,16 +93,16 @@ def write_archives(
         for batch in batches:
             frames = []
             for page, url, html, original in zip(*batch.columns, strict=True):
-                if not page.is_valid:
-                    raise ValueError("a page without an id can't be archived")
+                name = page.as_py() if page.is_valid else uuid.uuid4()
                 payload = html.as_buffer().to_pybytes()
-                frames.append(packer.compress(_record(page.as_py(), url.as_py(), payload, original.as_py(), date)))
+                frames.append(packer.compress(_record(name, url.as_py(), payload, original.as_py(), date)))
             if frames:
                 yield pa.RecordBatch.from_arrays([pa.array(first + frames, pa.binary())], ["frame"])
                 first = []
 
     (
-        rows.join(revisits, "page", "left")
+        rows.select("*", sha1)
+        .join(revisits, F.col("page").eqNullSafe(F.col("copy")) & (F.col("sha1") == F.col("copy_sha1")), "left")
         .select("page", "url", "html", "original")
         .mapInArrow(archive, "frame binary")
         .select(F.col("frame").cast("string").alias("value"))

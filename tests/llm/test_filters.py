@@ -131,3 +131,12 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert {i: r.record_type for i, r in got.items()} == {1: "revisit", 2: "response", 3: "revisit", 4: "response", 5: "response"}
     assert got[1].refers_to == "urn:page:2" and got[1].payload is None and got[1].payload_digest == got[2].payload_digest
     assert bytes(got[5].payload).decode() == rows[4][2] and got[3].payload_bytes == 0
+
+
+def test_archives_keep_pages_without_an_id_and_different_pages_of_one_id(spark, tmp_path):
+    rows = [(None, "u", "alone"), (None, "u", "alone"), (None, "u", "shared"), (1, "u", "shared"), (1, "u", "own"), (2, "u", "shared")]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "a"))
+    got = read_archives(spark, str(tmp_path / "a")).collect()
+    full = sorted(bytes(r.payload).decode() for r in got if r.record_type == "response")
+    assert full == ["alone", "alone", "own", "shared"] and len({r.record_id for r in got}) == 5
+    assert [r.refers_to for r in got if r.record_type == "revisit"] == ["urn:page:2"] * 2
