@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +13,12 @@ from starmart.llm.exact_duplicates import exact_duplicates, single_spaced, text_
 from starmart.llm.mixing import mix_sources
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.piece_counts import count_pieces
+from starmart.llm.pieces import encode_pieces
 from starmart.llm.quality import AdditiveModel, learn_quality, quality_score
 from starmart.llm.quality_rules import judge_texts
 from starmart.llm.surrogates import replace_personal_data
 from starmart.llm.url_filters import UrlRule, judge_urls
+from starmart.llm.vector_codes import encode_vectors, learn_codebooks, usable_vectors
 from starmart.llm.web_archives import read_archives, write_archives
 from starmart.session import new_run_dir
 
@@ -124,3 +127,38 @@ def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, source_dir: str, key: str = "starmart") -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
     return replace_personal_data(_table(spark, source_dir, "documents"), key)
+
+
+def default_piece_model() -> str:
+    """The merge-type piece vocabulary of the tokenizer folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_encoded_documents(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
+    """Number and digest of the piece ids of every text, and a digest of what they decode to."""
+    encoded = encode_pieces(_table(spark, source_dir, "documents"), model_file or default_piece_model())
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        "agrees",
+    )
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The code of every vector, its squared error, the error of all vectors of its label, and a digest of the codebooks."""
+    usable = usable_vectors(_table(spark, source_dir, "embeddings"))
+    codebooks = learn_codebooks(usable)
+    numbers = ",".join(str(x) for book in codebooks for x in book.ravel().tolist())
+    folder = new_run_dir(spark, "vector-codes")
+    encode_vectors(usable, codebooks).write.parquet(folder)
+    coded = spark.read.parquet(folder)
+    totals = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        F.col("id").alias("vec_id"),
+        "code",
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
