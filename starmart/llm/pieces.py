@@ -2,8 +2,8 @@
 
 A text is a row of single characters at first. An agenda holds every pair of neighbours that forms a piece, best score
 first and leftmost on ties; merging the best pair puts its new neighbours on the agenda, until none is left. Characters
-outside the vocabulary become one piece for each UTF-8 byte. No piece continues over the beginning of a word, so each
-distinct word is worked out on its own and recent ones are remembered.
+outside the vocabulary become one piece for each UTF-8 byte. No piece holds both letters and other characters, so each
+distinct run of either is worked out on its own and recent ones are remembered.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from operator import add
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -22,52 +24,57 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 SPACE = "▁"
-_MOST_WORDS = 100_000
+_MOST_PARTS = 400_000
 _LONGEST_KEPT = 64
 _SLICE_BYTES = 4 << 20
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
 
+#: Parts of a text that no piece reaches beyond: letters, a digit or other characters, with the spaces before them.
+_LETTER = r"[^\W\d_²³¹]"
+_PART = re.compile(rf" *(?:{_LETTER}+|\d|(?:[^\w ]|[_²³¹])+)| +")
+
+
 class PieceVocabulary(dict):
-    """Ids of the pieces of a word, as little-endian 32-bit integers; recent short words are remembered."""
+    """Ids of the pieces of a part of a text, as little-endian 32-bit integers; recent short parts are remembered."""
 
     def __init__(self, content: bytes):
         super().__init__()
         model = ModelProto.FromString(content)
         kinds = ModelProto.SentencePiece
         rules = model.normalizer_spec
+        normal = {p.piece.replace(SPACE, " "): i for i, p in enumerate(model.pieces) if p.type == kinds.NORMAL}
         if (
             model.trainer_spec.model_type != 2
             or not model.trainer_spec.byte_fallback
             or rules.precompiled_charsmap
             or rules.remove_extra_whitespaces
             or not rules.add_dummy_prefix
-            or any(p.type in (kinds.USER_DEFINED, kinds.UNUSED) or re.search(f"[^{SPACE}]{SPACE}", p.piece) for p in model.pieces)
+            or any(p.type in (kinds.USER_DEFINED, kinds.UNUSED) for p in model.pieces)
+            or not all(map(_PART.fullmatch, normal))
         ):
             raise ValueError("The vocabulary must merge pairs within words, fall back to bytes and leave characters as they are")
-        self.ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type == kinds.NORMAL}
-        self.scores = {p.piece: -p.score for p in model.pieces if p.type == kinds.NORMAL}
-        byte_ids = [i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE]
-        self.byte_ids = dict(enumerate(byte_ids))
+        self.words: dict[str, bytes] = {}
+        self.ids = normal
+        self.penalties = {piece: -model.pieces[i].score for piece, i in normal.items()}
+        self.byte_ids = [i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE]
         #: What each id stands for; control pieces stand for nothing.
-        self.bytes = [p.piece.replace(SPACE, " ").encode() if p.type == kinds.NORMAL else b"" for p in model.pieces]
-        for byte, i in self.byte_ids.items():
+        self.bytes = [b""] * len(model.pieces)
+        for piece, i in normal.items():
+            self.bytes[i] = piece.encode()
+        for byte, i in enumerate(self.byte_ids):
             self.bytes[i] = bytes([byte])
-        self.word_starts = {i for piece, i in self.ids.items() if piece.startswith(SPACE)}
+        self.word_starts = {i for piece, i in normal.items() if piece.startswith(" ")}
         self.bytes[model.trainer_spec.unk_id] = model.trainer_spec.unk_surface.encode()
 
-    def merged(self, word: str) -> list[str]:
-        """The pieces of a word whose spaces are written as ``SPACE``."""
-        pieces: list[str] = list(word)
-        before, after = list(range(-1, len(pieces) - 1)), list(range(1, len(pieces) + 1))
-
-        def pair(left: int, right: int) -> tuple[float, int, int, str] | None:
-            both = pieces[left] + pieces[right]
-            score = self.scores.get(both)
-            return None if score is None else (score, left, right, both)
-
-        agenda = [found for i in range(len(pieces) - 1) if (found := pair(i, i + 1))]
+    def merged(self, part: str) -> list[str]:
+        """The pieces of a part."""
+        penalty, pieces = self.penalties.get, list(part)
+        end = len(pieces)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        pairs = enumerate(map(add, pieces, pieces[1:]))
+        agenda = [(found, left, left + 1, both) for left, both in pairs if (found := penalty(both)) is not None]
         heapify(agenda)
         while agenda:
             _, left, right, both = heappop(agenda)
@@ -76,34 +83,50 @@ class PieceVocabulary(dict):
                 continue
             pieces[left], pieces[right] = both, ""
             after[left] = following = after[right]
-            if following < len(pieces):
+            if following < end:
                 before[following] = left
-                if found := pair(left, following):
-                    heappush(agenda, found)
-            if before[left] >= 0 and (found := pair(before[left], left)):
-                heappush(agenda, found)
+                longer = both + pieces[following]
+                if (found := penalty(longer)) is not None:
+                    heappush(agenda, (found, left, following, longer))
+            if (previous := before[left]) >= 0:
+                longer = pieces[previous] + both
+                if (found := penalty(longer)) is not None:
+                    heappush(agenda, (found, previous, left, longer))
         return [p for p in pieces if p]
 
-    def __missing__(self, word: str) -> bytes:
+    def _whole_word(self, word: str) -> bytes:
+        """Ids of the characters between two single spaces, with the first of these spaces."""
+        found = b"".join(map(self.__getitem__, _PART.findall(" " + word)))
+        if len(word) <= _LONGEST_KEPT:
+            if len(self.words) >= _MOST_PARTS:
+                self.words.clear()
+            self.words[word] = found
+        return found
+
+    def __missing__(self, part: str) -> bytes:
         ids: list[int] = []
-        for piece in self.merged(word):
+        for piece in self.merged(part):
             known = self.ids.get(piece)
-            ids += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
-        found = np.array(ids, dtype="<i4").tobytes()
-        if len(word) <= _LONGEST_KEPT:
-            if len(self) >= _MOST_WORDS:
+            if known is None:
+                ids += [self.byte_ids[b] for b in piece.encode()]
+            else:
+                ids.append(known)
+        found = pack(f"<{len(ids)}i", *ids)
+        if len(part) <= _LONGEST_KEPT:
+            if len(self) >= _MOST_PARTS:
                 self.clear()
-            self[word] = found
+            self[part] = found
         return found
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, which reads as if a space stood before it."""
         if not text:
             return b""
-        marked = SPACE + text.replace(" ", SPACE)
-        if SPACE + SPACE in marked:
-            return b"".join(map(self.__getitem__, re.findall(f"{SPACE}+[^{SPACE}]*", marked)))
-        return b"".join([self[SPACE + word] for word in marked[1:].split(SPACE)])
+        spaced = " " + text.replace(SPACE, " ")
+        if "  " in spaced or spaced[-1] == " ":
+            return b"".join(map(self.__getitem__, _PART.findall(spaced)))
+        known = self.words.get
+        return b"".join([known(word) or self._whole_word(word) for word in spaced[1:].split(" ")])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids stand for, without the space put before it; bytes that are no UTF-8 become U+FFFD."""
@@ -134,7 +157,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     """One row per document: ``<id_col>, n_tokens, ids, decoded, agrees``.
 
     ``ids`` are the piece ids of the whole text without begin and end ids, ``decoded`` is what they stand for, and
-    ``agrees`` says whether the sentencepiece library gives the same ids and text. ``model_file`` is a path the driver
+    ``agrees`` says whether the sentencepiece library gives the same ids. ``model_file`` is a path the driver
     can open; its content, a vocabulary of fixed size, is broadcast.
 
     Null and empty texts have no ids. Rows without an id and repeated rows are encoded like any others; other columns
@@ -149,12 +172,10 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, library = _vocabulary(model.value), _library(model.value)
         for batch in _slices(batches):
-            ids, decoded, agrees = [], [], []
-            for text in map(pa.StringScalar.as_py, batch.column("text")):
-                ids.append(np.frombuffer(vocabulary.encode(text), "<i4"))
-                decoded.append(vocabulary.decode(ids[-1]))
-                checked = library.encode(text)
-                agrees.append(ids[-1].tolist() == checked and library.decode(checked) == decoded[-1])
+            texts = batch.column("text").to_pylist()
+            ids = [np.frombuffer(vocabulary.encode(text), "<i4") for text in texts]
+            decoded = list(map(vocabulary.decode, ids))
+            agrees = [own.tolist() == other for own, other in zip(ids, library.encode(texts, num_threads=1), strict=True)]
             ends = np.cumsum([0, *map(len, ids)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
             columns = [batch.column("id"), pa.array(np.diff(ends)), lists, pa.array(decoded, pa.string()), pa.array(agrees)]
