@@ -1,8 +1,8 @@
 """Byte-level BPE over whole corpora: each distinct word is encoded once, however often it occurs.
 
-Texts are split into words by the tokenizer's pattern. The distinct words of every input split meet in one shuffle by
-word, where each is encoded once. The ids travel back to the split they came from, and its texts are put together
-there word by word, in order. Decoding looks every id up in the table of token bytes.
+Texts are split into words by the tokenizer's pattern. Input splits are cut into blocks of a fixed number of bytes. The
+distinct words of every block meet in one shuffle by word, where each is encoded once. The ids travel back to the block
+they came from, and its texts are put together there word by word, in order. No task holds more than one block. Decoding looks every id up in the table of token bytes.
 """
 
 from __future__ import annotations
@@ -12,9 +12,12 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -26,7 +29,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _WORDS = regex.compile(PATTERN)
 _WIDE_GAP = re.compile(r" (?:\s|(?<=\s ))")
 _PACK_BYTES = 4 << 20
-_MOST_PARTS = 200_000
+_PACKS_PER_BLOCK = 3
+_MOST_PARTS = 50_000
+_MOST_WORDS = 200_000
+_MOST_PLACES = 1000
+#: More than there are input splits, and a prime, so that the blocks of all splits are dealt out evenly.
+_SPLITS = 1_000_003
 
 
 @lru_cache(maxsize=1)
@@ -75,43 +83,54 @@ def _packed(batch: pa.RecordBatch) -> bytes:
 
 def _rows(block: int, places: list[int], packs: list[bytes]) -> pa.RecordBatch:
     """Packs from or for the texts of ``block``; ``place`` says where they go next, or in which order they are read."""
-    columns = [pa.array([block] * len(packs), pa.int32()), pa.array(places, pa.int32()), pa.array(packs, pa.binary())]
+    columns = [pa.array([block] * len(packs), pa.int64()), pa.array(places, pa.int32()), pa.array(packs, pa.binary())]
     return pa.RecordBatch.from_arrays(columns, ["block", "place", "pack"])
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """The distinct words of an input split, dealt by a checksum so that equal words of all splits meet."""
-    words: set[str] = set()
-    spaced: set[str] = set()
-    block = 0
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of an input split in packs of some megabytes, with the number of the block that each pack belongs to.
+
+    A row's place depends only on the size of the texts before it, so two readings of a split are cut alike.
+    """
+    before = 0
     for batch in batches:
-        for text in map(pa.StringScalar.as_py, batch.column(1)):
-            if _single_spaced(text):
-                first, *rest = text.split(" ")
-                words.update(_WORDS.findall(first))
-                spaced.update(rest)
-            else:
-                words.update(_WORDS.findall(text))
-        block = batch.column(0)[0].as_py() if len(batch) else block
-    for part in spaced:
-        words.update(_WORDS.findall(" " + part))
-    del spaced
-    dealt: list[list[str]] = [[] for _ in range(parts)]
-    for word in sorted(words):
-        dealt[zlib.crc32(word.encode()) % parts].append(word)
-    for place, own in enumerate(dealt):
-        if own:
-            yield _rows(block, [place], [_packed(pa.RecordBatch.from_arrays([pa.array(own, pa.string())], ["word"]))])
+        if not len(batch):
+            continue
+        ends = before + np.cumsum(pc.binary_length(batch.column("text")).to_numpy().astype(np.int64))
+        packs = np.concatenate([[before], ends[:-1]]) // _PACK_BYTES
+        bounds = [0, *(np.flatnonzero(np.diff(packs)) + 1).tolist(), len(batch)]
+        for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+            yield batch.column("split")[0].as_py() + _SPLITS * (int(packs[low]) // _PACKS_PER_BLOCK), batch.slice(low, high - low)
+        before = int(ends[-1])
+
+
+def _distinct_words(batches: Iterator[pa.RecordBatch], places: int) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each block, dealt by a checksum so that equal words of all blocks meet."""
+    for block, packs in groupby(_cut(batches), key=itemgetter(0)):
+        words: set[str] = set()
+        spaced: set[str] = set()
+        for _, pack in packs:
+            for text in map(pa.StringScalar.as_py, pack.column("text")):
+                if _single_spaced(text):
+                    first, *rest = text.split(" ")
+                    words.update(_WORDS.findall(first))
+                    spaced.update(rest)
+                else:
+                    words.update(_WORDS.findall(text))
+        for part in spaced:
+            words.update(_WORDS.findall(" " + part))
+        dealt: list[list[str]] = [[] for _ in range(places)]
+        for word in sorted(words):
+            dealt[zlib.crc32(word.encode()) % places].append(word)
+        for place, own in enumerate(dealt):
+            if own:
+                yield _rows(block, [place], [_packed(pa.RecordBatch.from_arrays([pa.array(own, pa.string())], ["word"]))])
 
 
 def _text_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts of an input split with their ids, some megabytes to a pack."""
-    for batch in batches:
-        row = 0
-        while row < len(batch):
-            part = batch.slice(row, max(1, _PACK_BYTES * len(batch) // max(1, batch.nbytes)))
-            row += len(part)
-            yield _rows(part.column(0)[0].as_py(), [1], [_packed(part.select([1, 2]))])
+    for block, pack in _cut(batches):
+        yield _rows(block, [1], [_packed(pack.select(["id", "text"]))])
 
 
 def encode_texts(
@@ -127,13 +146,14 @@ def encode_texts(
     with open(rank_file, "rb") as file:
         vocabulary = spark.sparkContext.broadcast(file.read())
     texts = docs.select(
-        F.spark_partition_id().alias("block"),
+        F.spark_partition_id().alias("split"),
         F.col(id_col).alias("id"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
     )
     kind = texts.schema["id"].dataType.simpleString()
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    places = min(parts, _MOST_PLACES)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _word_encoder(vocabulary.value)
@@ -142,6 +162,8 @@ def encode_texts(
             for block, pack in zip(batch.column(0), batch.column(2), strict=True):
                 words = pa.ipc.open_stream(pack.as_buffer()).read_all().column(0)
                 ids = []
+                if len(known) > _MOST_WORDS:
+                    known.clear()
                 for word in words.to_pylist():
                     found = known.get(word)
                     if found is None:
@@ -180,14 +202,14 @@ def encode_texts(
                 names = table.column(0).combine_chunks()
                 yield pa.RecordBatch.from_arrays([names, sizes, pa.array(ids, pa.binary())], ["id", "n_tokens", "ids"])
 
-    columns = "block int, place int, pack binary"
+    columns = "block long, place int, pack binary"
     return (
-        texts.select("block", "text")
-        .mapInArrow(lambda batches: _distinct_words(batches, parts), columns)
-        .repartitionById(parts, F.col("place"))
+        texts.select("split", "text")
+        .mapInArrow(lambda batches: _distinct_words(batches, places), columns)
+        .repartitionById(places, F.col("place"))
         .mapInArrow(encode_words, columns)
         .union(texts.mapInArrow(_text_packs, columns))
-        .repartitionById(parts, F.pmod("block", F.lit(parts)))
+        .repartitionById(parts, F.pmod("block", F.lit(parts)).cast("int"))
         .sortWithinPartitions("block", "place")
         .mapInArrow(assemble, f"id {kind}, n_tokens long, ids binary")
         .withColumnRenamed("id", id_col)

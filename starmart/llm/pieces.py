@@ -25,6 +25,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 SPACE = "▁"
 _MOST_PARTS = 400_000
+_MOST_HELD = 6_000_000
 _LONGEST_KEPT = 64
 _SLICE_BYTES = 4 << 20
 
@@ -56,6 +57,8 @@ class PieceVocabulary(dict):
         ):
             raise ValueError("The vocabulary must merge pairs within words, fall back to bytes and leave characters as they are")
         self.words: dict[str, bytes] = {}
+        self.held = 0
+        self.library = SentencePieceProcessor(model_proto=content)
         self.ids = normal
         self.penalties = {piece: -model.pieces[i].score for piece, i in normal.items()}
         self.byte_ids = [i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE]
@@ -94,15 +97,6 @@ class PieceVocabulary(dict):
                     heappush(agenda, (found, previous, left, longer))
         return [p for p in pieces if p]
 
-    def _whole_word(self, word: str) -> bytes:
-        """Ids of the characters between two single spaces, with the first of these spaces."""
-        found = b"".join(map(self.__getitem__, _PART.findall(" " + word)))
-        if len(word) <= _LONGEST_KEPT:
-            if len(self.words) >= _MOST_PARTS:
-                self.words.clear()
-            self.words[word] = found
-        return found
-
     def __missing__(self, part: str) -> bytes:
         ids: list[int] = []
         for piece in self.merged(part):
@@ -118,15 +112,41 @@ class PieceVocabulary(dict):
             self[part] = found
         return found
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text, which reads as if a space stood before it."""
-        if not text:
-            return b""
-        spaced = " " + text.replace(SPACE, " ")
-        if "  " in spaced or spaced[-1] == " ":
-            return b"".join(map(self.__getitem__, _PART.findall(spaced)))
-        known = self.words.get
-        return b"".join([known(word) or self._whole_word(word) for word in spaced[1:].split(" ")])
+    def _learn(self, words: set[str]) -> None:
+        """Work out words that stand between single spaces, and compare their ids with those of the library."""
+        if self.held > _MOST_HELD:
+            self.words.clear()
+            self.held = 0
+        new = [word for word in words if word not in self.words]
+        for word, expected in zip(new, self.library.encode(new, num_threads=1), strict=True):
+            self.words[word] = found = b"".join(map(self.__getitem__, _PART.findall(" " + word)))
+            self.held += len(word)
+            if found != pack(f"<{len(expected)}i", *expected):
+                raise ValueError(f"The sentencepiece library has other ids for {word[:100]!r}")
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts, each of which reads as if a space stood before it.
+
+        Every word is checked against the sentencepiece library when it is new. Texts with other than single spaces are
+        checked whole.
+        """
+        spaced = [text.replace(SPACE, " ") for text in texts]
+        plain = [not ("  " in text or text[:1] == " " or text[-1:] == " ") for text in spaced]
+        words: set[str] = set()
+        for text, single in zip(spaced, plain, strict=True):
+            if single and text:
+                words.update(text.split(" "))
+        self._learn(words)
+        ids = []
+        for text, single in zip(spaced, plain, strict=True):
+            if single:
+                ids.append(b"".join(map(self.words.__getitem__, text.split(" "))) if text else b"")
+                continue
+            ids.append(b"".join(map(self.__getitem__, _PART.findall(" " + text))))
+            expected = self.library.encode(text)
+            if ids[-1] != pack(f"<{len(expected)}i", *expected):
+                raise ValueError(f"The sentencepiece library has other ids for the text {text[:100]!r}")
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids stand for, without the space put before it; bytes that are no UTF-8 become U+FFFD."""
@@ -140,11 +160,6 @@ def _vocabulary(content: bytes) -> PieceVocabulary:
     return PieceVocabulary(content)
 
 
-@lru_cache(maxsize=1)
-def _library(content: bytes) -> SentencePieceProcessor:
-    return SentencePieceProcessor(model_proto=content)
-
-
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of a few megabytes."""
     for batch in batches:
@@ -154,11 +169,11 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``<id_col>, n_tokens, ids, decoded, agrees``.
+    """One row per document: ``<id_col>, n_tokens, ids, decoded``.
 
-    ``ids`` are the piece ids of the whole text without begin and end ids, ``decoded`` is what they stand for, and
-    ``agrees`` says whether the sentencepiece library gives the same ids. ``model_file`` is a path the driver
-    can open; its content, a vocabulary of fixed size, is broadcast.
+    ``ids`` are the piece ids of the whole text without begin and end ids, ``decoded`` is what they stand for. Ids are
+    checked against the sentencepiece library, and a difference is an error. ``model_file`` is a path the driver can
+    open; its content, a vocabulary of fixed size, is broadcast.
 
     Null and empty texts have no ids. Rows without an id and repeated rows are encoded like any others; other columns
     are ignored; an empty table gives an empty result.
@@ -170,17 +185,15 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, library = _vocabulary(model.value), _library(model.value)
+        vocabulary = _vocabulary(model.value)
         for batch in _slices(batches):
-            texts = batch.column("text").to_pylist()
-            ids = [np.frombuffer(vocabulary.encode(text), "<i4") for text in texts]
+            ids = [np.frombuffer(x, "<i4") for x in vocabulary.encode(batch.column("text").to_pylist())]
             decoded = list(map(vocabulary.decode, ids))
-            agrees = [own.tolist() == other for own, other in zip(ids, library.encode(texts, num_threads=1), strict=True)]
             ends = np.cumsum([0, *map(len, ids)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
-            columns = [batch.column("id"), pa.array(np.diff(ends)), lists, pa.array(decoded, pa.string()), pa.array(agrees)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "ids", "decoded", "agrees"])
+            columns = [batch.column("id"), pa.array(np.diff(ends)), lists, pa.array(decoded, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "ids", "decoded"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    encoded = texts.mapInArrow(encode, f"id {kind}, n_tokens long, ids array<int>, decoded string, agrees boolean")
+    encoded = texts.mapInArrow(encode, f"id {kind}, n_tokens long, ids array<int>, decoded string")
     return encoded.withColumnRenamed("id", id_col)

@@ -142,7 +142,6 @@ def piece_encoded_documents(spark: SparkSession, source_dir: str, model_file: st
         "n_tokens",
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-        "agrees",
     )
 
 

@@ -27,7 +27,7 @@ def test_ids_and_texts_equal_the_library(spark, model_file):
     for r in found:
         expected = library.encode(texts[r.doc_id])
         assert r.ids == expected and r.n_tokens == len(expected)
-        assert r.decoded == library.decode(expected) and r.agrees
+        assert r.decoded == library.decode(expected)
     assert encode_pieces(docs.limit(0), model_file).count() == 0
 
 
