@@ -124,17 +124,21 @@ def resolve_fact_lines(
     )
 
 
-def new_fact_lines(candidates: DataFrame, existing_fact: DataFrame | None) -> DataFrame:
-    """Candidates whose (order_id, product_id) is not already in the fact.
+def unloaded_orders(order_headers: DataFrame, order_details: DataFrame, loaded: DataFrame) -> DataFrame:
+    """``order_id`` of orders with a line that is not among the ``loaded`` lines (``order_id, products``).
 
-    The existing fact is first cut to the candidates' orders (a semi join on
-    the order id), so an incremental batch does not shuffle the whole fact.
+    Both sides hold one row per order before they are joined. Lines without an order don't count.
     """
-    if existing_fact is None:
-        return candidates
-    orders = candidates.select("order_id").distinct()
-    loaded = existing_fact.select("order_id", "product_id").join(orders, "order_id", "left_semi")
-    return candidates.join(loaded, ["order_id", "product_id"], "left_anti")
+    present = order_details.groupBy("order_id").agg(F.collect_set("product_id").alias("present"))
+    known = F.coalesce("products", F.array().cast("array<long>"))
+    new = present.join(loaded, "order_id", "left").filter(F.size(F.array_except("present", known)) > 0)
+    return new.select("order_id").join(order_headers.select("order_id"), "order_id", "left_semi")
+
+
+def new_fact_lines(candidates: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Candidates whose product is not among the ``loaded`` lines (``order_id, products``) of their order."""
+    new = F.col("products").isNull() | ~F.array_contains("products", F.col("product_id"))
+    return candidates.join(loaded, "order_id", "left").filter(new).drop("products")
 
 
 def order_corrections(
@@ -144,11 +148,13 @@ def order_corrections(
     dim_customer: DataFrame,
     dim_employee: DataFrame,
     dim_shipper: DataFrame,
+    shared: DataFrame,
 ) -> DataFrame:
     """``order_id`` and ``ORDER_COLUMNS`` of loaded orders whose total or resolved ids have changed.
 
     Looks at orders that were staged again and at those with a customer, employee or shipper still unknown. An id once
-    resolved stays as it is.
+    resolved stays as it is, but for customer ids that turn out to be ``shared`` by several customers: they belong to
+    none of them.
     """
     unk = F.lit(UNKNOWN_KEY).cast("long")
     if staged_orders is None:
@@ -157,7 +163,9 @@ def order_corrections(
         totals = staged_orders.groupBy("order_id").agg(F.max("order_total").cast("decimal(19,4)").alias("new_total"))
         seen = fact.join(totals, "order_id", "left")
     unknown = (F.col("customer_key") == unk) | (F.col("employee_key") == unk) | (F.col("shipper_key") == unk)
-    stored = seen.filter(unknown | F.col("new_total").isNotNull()).select("order_id", *ORDER_COLUMNS, "new_total").distinct()
+    seen = seen.join(shared.withColumn("is_shared", F.lit(True)), "customer_id", "left")
+    open_lines = seen.filter(unknown | F.col("new_total").isNotNull() | F.col("is_shared"))
+    stored = open_lines.select("order_id", *ORDER_COLUMNS, "new_total", "is_shared").distinct()
     headers = order_headers.select(
         F.col("order_id").alias("_oid"),
         business_key("customer_id").alias("_ck"),
@@ -177,6 +185,8 @@ def order_corrections(
         found = (F.col(f"{name}_key") == unk) & F.col(f"new_{name}").isNotNull()
         known[f"{name}_id"] = F.when(found, F.col(key)).otherwise(F.col(f"{name}_id"))
         known[f"{name}_key"] = F.when(found, F.col(f"new_{name}")).otherwise(F.col(f"{name}_key"))
+    known["customer_id"] = F.when(F.col("is_shared"), F.lit(UNKNOWN_CUSTOMER_ID)).otherwise(known["customer_id"])
+    known["customer_key"] = F.when(F.col("is_shared"), unk).otherwise(known["customer_key"])
     known["order_total"] = F.coalesce("new_total", "order_total")
     changed = F.lit(False)
     for column, value in known.items():

@@ -95,6 +95,12 @@ def stage_customers(customers: DataFrame, bridge: DataFrame, demographics: DataF
     )
 
 
+def shared_customer_ids(customers: DataFrame) -> DataFrame:
+    """Trimmed, upper-cased ids that belong to more than one customer, as ``customer_id``."""
+    stored = customers.select("customer_id").distinct()
+    return stored.groupBy(business_key("customer_id").alias("id")).count().filter("count > 1").select(F.col("id").alias("customer_id"))
+
+
 def stage_employees(
     employees: DataFrame, employee_territories: DataFrame, territories: DataFrame, managers: DataFrame | None = None
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starmart.operators.calendar import build_calendar
 from starmart.operators.changes import high_water_marks, version_window
 from starmart.operators.dimensions import initial_dimension, scd1_merge, scd2_merge, seed_summary
-from starmart.operators.facts import FACT_COLUMNS, new_fact_lines, order_corrections, resolve_fact_lines
+from starmart.operators.facts import FACT_COLUMNS, new_fact_lines, order_corrections, resolve_fact_lines, unloaded_orders
 from starmart.operators.quality import (
     GATE_MESSAGES,
     GATE_STEP,
@@ -35,6 +35,7 @@ from starmart.operators.quality import (
 )
 from starmart.operators.staging import (
     reconcile_extract,
+    shared_customer_ids,
     stage_customers,
     stage_employees,
     stage_orders,
@@ -82,14 +83,13 @@ def _stage_entity(entity: str, src: Mapping[str, DataFrame], root: DataFrame) ->
     return stage_orders(root, src["order_details"])
 
 
-def _changed_orders(src: Mapping[str, DataFrame], start: int, end: int) -> DataFrame:
-    """Ids of the orders whose header or any line changed in the window.
+def _orders_to_stage(src: Mapping[str, DataFrame], wh: Warehouse, start: int, end: int) -> DataFrame:
+    """Ids of the orders whose header changed in the window, or that have a line not yet in the fact.
 
-    Lines already in the fact are never updated, so a changed line does not
-    reach the fact, but a line added to an old order is appended.
+    A line counts whatever its version is, so one that was saved before the last load but arrived after it is not lost.
     """
-    changed = [version_window(src[t], start, end).select("order_id") for t in ("order_headers", "order_details")]
-    return changed[0].unionByName(changed[1])
+    changed = version_window(src["order_headers"], start, end).select("order_id")
+    return changed.unionByName(unloaded_orders(src["order_headers"], src["order_details"], wh.loaded_lines()))
 
 
 def log_rejected_customers(log: RunLog, validated: DataFrame, extracted: int | None = None) -> int:
@@ -158,7 +158,6 @@ def run_batch(
     batch_id: int | None = None,
     fail_on_error: bool = False,
     allowed_countries: Sequence[str] = KNOWN_COUNTRIES,
-    extra_changed_orders: DataFrame | None = None,
     micro_batch_id: int | None = None,
     run_gate: bool = True,
     changed_keys: Mapping[str, DataFrame] | None = None,
@@ -167,9 +166,8 @@ def run_batch(
     """Load one batch for those of ``entities`` whose window ``start < version <= end`` is not empty.
 
     ``starts`` gives each entity's stored watermark; ends are the tables'
-    current maxima, fixed before staging. ``extra_changed_orders`` (a frame of
-    ``order_id``) adds orders whose lines arrived without a header change.
-    With ``changed_keys``, one frame of key values per entity, exactly those
+    current maxima, fixed before staging. Orders with a line that is not yet in
+    the fact are loaded too. With ``changed_keys``, one frame of key values per entity, exactly those
     rows are staged whatever their version, so rows that arrive late count.
     """
     spark = wh.spark
@@ -179,18 +177,23 @@ def run_batch(
     result = LoadResult(batch_id)
 
     with log.step("capture_window_ends", "watermarks") as st:
-        versioned = {e: src[ROOT_TABLE[e]] for e in entities}
-        if "orders" in versioned:
-            versioned["order_details"] = src["order_details"]
-        ends = high_water_marks(versioned)
-        if "orders" in ends:
-            ends["orders"] = max(ends["orders"], ends.pop("order_details"))
+        ends = high_water_marks({e: src[ROOT_TABLE[e]] for e in entities})
         st.notes = ", ".join(f"{e}: {starts.get(e, 0)} -> {ends[e]}" for e in entities)
     todo = [e for e in entities if ends[e] > int(starts.get(e, 0))]
     if changed_keys is not None:
         todo = [e for e in ENTITIES if e in changed_keys]
-    if "orders" not in todo and extra_changed_orders is not None and not extra_changed_orders.isEmpty():
-        todo.append("orders")
+    # Written and read back, so that the planner knows its size: a small change
+    # is then sent to the lines, not the lines to it.
+    order_ids = None
+    if changed_keys is not None:
+        order_ids = changed_keys.get("orders")
+    elif "orders" in entities and int(starts.get("orders", 0)) > 0:
+        order_ids = _orders_to_stage(src, wh, int(starts["orders"]), ends["orders"])
+    if order_ids is not None:
+        found = wh.write_snapshot("staging/changed_orders", order_ids.distinct(), batch_id)
+        order_ids = wh.read_snapshot("staging/changed_orders", batch_id)
+        if found and "orders" not in todo:
+            todo.append("orders")
     result.processed = todo
     result.marks = {e: max(ends[e], int(starts.get(e, 0))) for e in todo}
     if not todo:
@@ -203,18 +206,9 @@ def run_batch(
     # entities are independent, so their jobs are submitted concurrently.
     def stage(e: str) -> DataFrame:
         with log.step(f"stage_{e}", f"staging/{e}") as st:
-            if e == "orders" and (changed_keys is not None or int(starts.get(e, 0)) > 0):
-                # Written and read back, so that the planner knows its size: a
-                # small change is then sent to the lines, not the lines to it.
-                if changed_keys is None:
-                    ids = _changed_orders(src, int(starts.get(e, 0)), ends[e])
-                else:
-                    ids = changed_keys[e] if e in changed_keys else extra_changed_orders
-                if extra_changed_orders is not None:
-                    ids = ids.select("order_id").unionByName(extra_changed_orders.select("order_id"))
-                wh.write_snapshot("staging/changed_orders", ids.distinct(), batch_id)
-                ids = wh.read_snapshot("staging/changed_orders", batch_id)
-                df = stage_orders(*[src[t].join(ids, "order_id", "left_semi") for t in ("order_headers", "order_details")])
+            if e == "orders" and order_ids is not None:
+                touched = [src[t].join(order_ids, "order_id", "left_semi") for t in ("order_headers", "order_details")]
+                df = stage_orders(*touched)
             elif changed_keys is None:
                 df = _stage_entity(e, src, version_window(src[ROOT_TABLE[e]], int(starts.get(e, 0)), ends[e]))
             else:
@@ -278,6 +272,9 @@ def run_batch(
 
     # 5. Calendar and 6. fact lines.
     fact_before = wh.fact() if wh.committed_batches() else None
+    # An id that several customers share belongs to none of them, also when they arrived in different loads.
+    shared = shared_customer_ids(src["customers"])
+    dims["customer"] = dims["customer"].join(shared, "customer_id", "left_anti")
     if "orders" in staged:
         with log.step("build_calendar", "dim_date") as st:
             existing = wh.calendar() if wh.snapshot_batch("dim_date") is not None else None
@@ -288,13 +285,14 @@ def run_batch(
                 staged["orders"], dims["customer"], dims["product"], dims["employee"], dims["shipper"], batch_id, now
             )
             st.rows_extracted = staged_rows.get("orders")
-            st.rows_inserted = wh.append_fact(new_fact_lines(candidates, fact_before), batch_id)
+            st.rows_inserted = wh.append_fact(new_fact_lines(candidates, wh.loaded_lines()), batch_id)
             result.fact_rows = st.rows_inserted
 
     if fact_before is not None and any(e in staged for e in ("orders", "customers", "employees", "shippers")):
         with log.step("correct_fact_orders", "fact_corrections") as st:
             fixes = order_corrections(
-                fact_before, staged.get("orders"), src["order_headers"], dims["customer"], dims["employee"], dims["shipper"]
+                fact_before, staged.get("orders"), src["order_headers"], dims["customer"], dims["employee"], dims["shipper"],
+                shared,
             )
             st.rows_updated = wh.write_corrections(fixes, batch_id)
 
@@ -354,21 +352,20 @@ def incremental_load(
     now: datetime | None = None,
     batch_id: int | None = None,
     allowed_countries: Sequence[str] = KNOWN_COUNTRIES,
-    extra_changed_orders: DataFrame | None = None,
     micro_batch_id: int | None = None,
     changed_keys: Mapping[str, DataFrame] | None = None,
 ) -> LoadResult:
     """Load only rows changed since the stored watermarks (0 when absent).
 
     An entity whose maximum version did not move is skipped. An order whose
-    header or any line changed restages all its current lines; only lines not
-    yet in the fact are appended, so a change to an already loaded line is
-    not seen. ``extra_changed_orders`` names further orders to restage.
+    header changed, or that has a line not yet in the fact, restages all its
+    current lines; only lines not yet in the fact are appended, so a change to
+    an already loaded line is not seen.
     """
     marks = wh.watermarks()
     starts = {e: int(marks.get(e, {}).get("last_row_version", 0)) for e in ENTITIES}
     return run_batch(
-        src, wh, starts, now, batch_id, False, allowed_countries, extra_changed_orders, micro_batch_id,
+        src, wh, starts, now, batch_id, False, allowed_countries, micro_batch_id,
         changed_keys=changed_keys,
     )
 

@@ -5,6 +5,7 @@ Layout under one root folder (shared storage on a cluster)::
     staging/<entity>/batch_id=N/           staged rows of batch N
     dim_<name>/batch_id=N/                 dimension snapshot written by batch N
     fact_orders/etl_batch_id=N/order_year=Y/   fact lines appended by batch N
+    loaded_lines/etl_batch_id=N/           product ids appended to each order by batch N
     watermarks/                            one row per entity per finished batch
     execution_log/, error_log/             append-only run logs
     source_mirror/<table>/                 change files consumed by the stream
@@ -111,7 +112,7 @@ def _local_path(path: str) -> str | None:
     return path if path.startswith("/") else None
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
     """Read a warehouse table, or None when it was never written.
 
     Local folders are checked first so no failing read is issued; on shared
@@ -275,8 +276,20 @@ class Warehouse:
             .partitionBy("order_year")
             .parquet(path)
         )
+        appended = self.spark.read.schema(FACT_SCHEMA).parquet(path)
+        products = appended.groupBy("order_id").agg(F.collect_set("product_id").alias("products"))
+        products.write.mode("overwrite").parquet(f"{self.table_path('loaded_lines')}/etl_batch_id={int(batch_id)}")
         return _observed(obs, "rows")
 
+    def loaded_lines(self) -> DataFrame:
+        """``order_id, products``: the product ids of every order's lines in the fact."""
+        schema = "order_id long, products array<long>, etl_batch_id long"
+        df = read_if_exists(self.spark, self.table_path("loaded_lines"), schema)
+        if df is None:
+            return self.spark.createDataFrame([], schema).drop("etl_batch_id")
+        committed = df.filter(F.col("etl_batch_id").isin(self.committed_batches()))
+        return committed.groupBy("order_id").agg(F.flatten(F.collect_list("products")).alias("products"))
+
 
 @dataclass
 class StepRecord:

@@ -107,6 +107,29 @@ def test_incremental_after_earlier_state_equals_full_load(spark, src, loaded):
     assert incremental_load(src, wh).processed == []
 
 
+def test_late_lines_and_respelled_customers_end_as_in_a_full_load(spark, src):
+    """A line with an old version arrives late, and a second customer takes an id in another letter case."""
+    lines = src["order_details"].join(src["order_headers"].select("order_id"), "order_id", "left_semi")
+    late = lines.orderBy("row_version").limit(1).select("order_id", "product_id")
+    buyer = src["order_headers"].join(src["customers"].select("customer_id"), "customer_id", "left_semi")
+    busy = buyer.groupBy("customer_id").count().orderBy(F.desc("count"), "customer_id").first()["customer_id"]
+    top = src["customers"].agg(F.max("row_version")).first()[0]
+    twin = src["customers"].filter(F.col("customer_id") == busy).withColumns(
+        {"customer_id": F.lower("customer_id"), "row_version": F.lit(top + 1)}
+    )
+    tables = {t: src[t] for t in SOURCE_TABLES}
+    earlier = SourceTables(spark, None, {**tables, "order_details": src["order_details"].join(late, ["order_id", "product_id"], "left_anti")})
+    later = SourceTables(spark, None, {**tables, "customers": src["customers"].unionByName(twin)})
+    wh, whole = new_wh(spark), new_wh(spark)
+    full_load(earlier, wh)
+    assert wh.fact().filter(F.col("customer_id") == busy.upper()).count() > 0
+    assert incremental_load(later, wh).fact_rows == 1
+    full_load(later, whole)
+    ours, full = wh.fact().select(FIXED), whole.fact().select(FIXED)
+    assert ours.exceptAll(full).count() == full.exceptAll(ours).count() == 0
+    assert ours.filter(F.col("customer_id") == busy.upper()).count() == 0
+
+
 def test_streaming_load_replays_and_matches_full_load(spark, src, loaded):
     wh = new_wh(spark)
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/landing"
