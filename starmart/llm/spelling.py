@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from starmart.session import new_run_dir
 
 LETTERS = "A-Za-z\\u00C0-\\u00FF"
+#: First character of the nodes of either trie.
+FORWARDS, BACKWARDS = ">", "<"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -41,13 +43,13 @@ def _next_level(words: DataFrame, edited: DataFrame | None, depth: int) -> DataF
     length = F.length("word")
     # A word can only be met by words that entered at half their own length, one character less at most.
     below = words.filter((length >= depth) & (F.floor((length - 1) / 2) <= depth))
-    node = F.struct("backwards", F.left("word", F.lit(depth)).alias("path")).alias("node")
-    branches = below.groupBy(node).agg(F.collect_set(F.substring("word", depth + 1, 2)).alias("branches"))
-    edges = branches.select("node", F.explode("branches").alias("branch")).select(
-        "node", F.left("branch", F.lit(1)).alias("edge"), F.substring("branch", 2, 1).alias("after")
+    node = F.concat("trie", F.left("word", F.lit(depth))).alias("node")
+    edges = below.select(
+        node, F.substring("word", depth + 1, 1).alias("edge"), F.substring("word", depth + 2, 1).alias("after")
     )
+    edges = edges.repartition("node").distinct()
     half = F.floor(length / 2)
-    entry = F.when(F.col("backwards"), length - half).otherwise(half)
+    entry = F.when(F.col("trie") == BACKWARDS, length - half).otherwise(half)
     states = words.filter((entry <= depth) & (length >= depth)).select(
         "word", node, F.lit(depth).alias("position"), F.lit(False).alias("edited")
     )
@@ -62,11 +64,10 @@ def _next_level(words: DataFrame, edited: DataFrame | None, depth: int) -> DataF
     added = leaves & (edge != "") & (after == here)
     missing = leaves & (at < length) & (edge == following) & (after == _char("word", at + 2))
     moves = F.array(F.when(goes_on | replaced, at + 1), F.when(added, at), F.when(missing, at + 2))
-    path = F.struct("node.backwards", F.concat("node.path", "edge").alias("path")).alias("node")
     return (
         states.join(edges, "node")
         .filter(goes_on | replaced | added | missing)
-        .select("word", path, F.explode(F.array_compact(moves)).alias("position"), F.lit(True).alias("edited"), "after")
+        .select("word", F.concat("node", "edge").alias("node"), F.explode(F.array_compact(moves)).alias("position"), F.lit(True).alias("edited"), "after")
         .select("word", "node", "position", "edited", (F.col("after") == "").alias("done"))
     )
 
@@ -108,8 +109,8 @@ def near_words(words: DataFrame, longest: int = 40) -> DataFrame:
     spark, folder = words.sparkSession, new_run_dir(words.sparkSession, "near-words")
     known = words.select("word").filter("word is not null").distinct()
     short = known.filter(F.length("word") <= longest)
-    both = [short.select("word", F.lit(False).alias("backwards")), short.select(F.reverse("word").alias("word"), F.lit(True).alias("backwards"))]
-    both[0].unionByName(both[1]).write.parquet(f"{folder}/words")
+    backwards = short.select(F.reverse("word").alias("word"), F.lit(BACKWARDS).alias("trie"))
+    short.select("word", F.lit(FORWARDS).alias("trie")).unionByName(backwards).write.parquet(f"{folder}/words")
     sided = spark.read.parquet(f"{folder}/words")
     lengths = sided.agg(F.min(F.length("word")).alias("low"), F.max(F.length("word")).alias("high")).first()
     long_words = known.filter(F.length("word") >= longest)
@@ -121,10 +122,9 @@ def near_words(words: DataFrame, longest: int = 40) -> DataFrame:
             edited = spark.read.parquet(levels[-1]).filter("not done").drop("done")
         found = spark.read.parquet(*levels).filter("done")
 
-        def forwards(text: str) -> Column:
-            return F.when(F.col("node.backwards"), F.reverse(text)).otherwise(F.col(text))
-
-        pairs = pairs.unionByName(found.select(forwards("word").alias("word"), forwards("node.path").alias("near")))
+        found = found.select("word", F.left("node", F.lit(1)).alias("trie"), F.expr("substring(node, 2)").alias("near"))
+        ordered = [F.when(F.col("trie") == BACKWARDS, F.reverse(c)).otherwise(F.col(c)).alias(c) for c in ("word", "near")]
+        pairs = pairs.unionByName(found.select(*ordered))
     return pairs.distinct()
 
 
