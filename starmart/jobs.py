@@ -35,6 +35,7 @@ from starmart.plans.loads import (
     fact_of_batch,
     full_load,
     incremental_load,
+    route_customer_changes,
     seed_dimensions,
     sync_dimension,
     validate_customers,
@@ -178,6 +179,23 @@ def customer_version_history(
     return versions.drop("customer_key", "created_date", "modified_date")
 
 
+def customer_change_routing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each changed customer of ``customers_later`` goes: known ones to staging, new ones into the dimension."""
+    wh = fresh_warehouse(spark)
+    customers = sources(spark, source_dir)["customers"]
+    route_customer_changes(customers, wh)
+    later = read_source(spark, f"{source_dir.rstrip('/')}/customers_later.parquet", "customers")
+    newest = changes.high_water_marks({"customers": customers})["customers"]
+    routed = route_customer_changes(changes.version_window(later, newest), wh)
+    return routed.drop("created_date", "updated_date")
+
+
+def customer_extract_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every customer between the extracts ``customers`` and ``customers_later``."""
+    later = read_source(spark, f"{source_dir.rstrip('/')}/customers_later.parquet", "customers")
+    return changes.compare_extracts(sources(spark, source_dir)["customers"], later)
+
+
 # -- warehouse views and queries ---------------------------------------------
 
 

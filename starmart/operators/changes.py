@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import ci_key
+from starmart.functions.text import business_key, ci_key
 
 
 def version_window(df: DataFrame, start: int = 0, end: int | None = None, col: str = "row_version") -> DataFrame:
@@ -121,3 +121,42 @@ def product_changes(src: Mapping[str, DataFrame], start: int, end: int | None =
 def shipper_changes(src: Mapping[str, DataFrame], start: int, end: int | None = None) -> DataFrame:
     """Id, name, phone and version of shippers changed in the window."""
     return version_window(src["shippers"], start, end).select("shipper_id", "company_name", "phone", "row_version")
+
+
+def compare_extracts(before: DataFrame, after: DataFrame, key: str = "customer_id", compared: Sequence[str] | None = None) -> DataFrame:
+    """What became of every key between two full extracts: ``<key>, status, changed_columns, version_before, version_after``.
+
+    Finds what version counters miss: deleted rows (``deleted``) and saves that changed nothing (``resaved``) or only
+    letter case, trailing spaces or null against empty text (``respelled``). ``changed_columns`` lists the columns that
+    make a row ``changed``. Keys match after trimming and upper-casing; of several rows of a key the one with the highest
+    version counts, then the smallest key as stored. Without ``compared``, all columns but audit times are compared.
+    """
+    columns = list(compared or [c for c in before.columns if c not in (key, "row_version", "created_date", "updated_date")])
+
+    def newest(extract: DataFrame, name: str) -> DataFrame:
+        row = F.struct(F.col(key), *columns, "row_version")
+        order = F.struct((-F.col("row_version")).alias("version"), F.col(key).alias("stored"))
+        return extract.groupBy(business_key(key).alias("id")).agg(F.min_by(row, order).alias(name))
+
+    both = newest(before, "old").join(newest(after, "new"), "id", "full")
+    differs = {c: ci_key(F.coalesce(f"old.{c}", F.lit(""))) != ci_key(F.coalesce(f"new.{c}", F.lit(""))) for c in columns}
+    in_both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    named = F.array_compact(F.array(*[F.when(in_both & changed, F.lit(c)) for c, changed in differs.items()]))
+    respelled = F.lit(False)
+    for c in (key, *columns):
+        respelled = respelled | ~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    status = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "deleted")
+        .when(F.size("changed_columns") > 0, "changed")
+        .when(respelled, "respelled")
+        .when(F.col("old.row_version") != F.col("new.row_version"), "resaved")
+        .otherwise("unchanged")
+    )
+    return both.withColumn("changed_columns", named).select(
+        F.col("id").alias(key),
+        status.alias("status"),
+        "changed_columns",
+        F.col("old.row_version").alias("version_before"),
+        F.col("new.row_version").alias("version_after"),
+    )

@@ -362,3 +362,16 @@ def lookup_split(changes: DataFrame, dim_df: DataFrame, key: str) -> tuple[DataF
 def insert_if_absent(current: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Add ``rows`` whose key is not in ``current``; running it again adds nothing."""
     return current.unionByName(rows.join(current.select(key).distinct(), key, "left_anti"))
+
+
+def insert_customers(dim_df: DataFrame, customers: DataFrame, now: datetime) -> tuple[DataFrame, int]:
+    """The customer dimension with a current row for each of ``customers`` it lacks, and how many were added."""
+    columns = [f.name for f in DIM_SCHEMAS["customer"].fields]
+    start = F.lit(now).cast("timestamp_ntz")
+    stamped = customers.select("customer_id", *CUSTOMER_ATTRIBUTES[:-1]).withColumns(
+        {"customer_desc": F.lit(None).cast("string"), "valid_from": start, "valid_to": F.lit(None).cast("timestamp_ntz"),
+         "is_current": F.lit(True), "created_date": start, "modified_date": start}
+    )
+    keyed = assign_surrogate_keys(stamped, "customer_key", ["customer_id"], _max_key(dim_df, "customer_key"))
+    merged = insert_if_absent(dim_df, keyed.select(*columns), "customer_id")
+    return ensure_unknown_member(merged, "customer").select(*columns), merged.count() - dim_df.count()

@@ -59,7 +59,12 @@ ORDER_COLUMNS = (
 )
 
 CORRECTION_SCHEMA = T.StructType(
-    [FACT_SCHEMA["order_id"], *[FACT_SCHEMA[c] for c in ORDER_COLUMNS], FACT_SCHEMA["etl_batch_id"]]
+    [
+        FACT_SCHEMA["order_id"],
+        *[FACT_SCHEMA[c] for c in ORDER_COLUMNS],
+        T.StructField("replaced", T.BooleanType()),
+        FACT_SCHEMA["etl_batch_id"],
+    ]
 )
 
 
@@ -195,12 +200,17 @@ def order_corrections(
 
 
 def with_corrections(fact: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Fact lines with the newest correction of their order that is younger than the line."""
+    """Fact lines with the newest correction of their order that is younger than the line.
+
+    Lines older than a correction that says ``replaced`` are left out: a later batch loaded their order anew.
+    """
+    replaced, batch = F.coalesce("replaced", F.lit(False)), F.col("etl_batch_id")
     newest = corrections.groupBy(F.col("order_id").alias("_oid")).agg(
-        F.max(F.struct("etl_batch_id", *ORDER_COLUMNS)).alias("_new")
+        F.max(F.when(~replaced, F.struct("etl_batch_id", *ORDER_COLUMNS))).alias("_new"),
+        F.max(F.when(replaced, batch)).alias("_anew"),
     )
-    joined = fact.join(newest, fact["order_id"] == newest["_oid"], "left")
-    younger = F.col("_new.etl_batch_id") > F.col("etl_batch_id")
+    joined = fact.join(newest, fact["order_id"] == newest["_oid"], "left").filter(F.coalesce(F.col("_anew") <= batch, F.lit(True)))
+    younger = F.col("_new.etl_batch_id") > batch
     fixed = {c: F.when(younger, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in ORDER_COLUMNS}
     return joined.select(*[fixed.get(c, F.col(c)) for c in fact.columns])
 

@@ -15,12 +15,20 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.text import business_key
 from starmart.operators.calendar import build_calendar
 from starmart.operators.changes import high_water_marks, version_window
-from starmart.operators.dimensions import initial_dimension, scd1_merge, scd2_merge, seed_summary
+from starmart.operators.dimensions import (
+    initial_dimension,
+    insert_customers,
+    lookup_split,
+    scd1_merge,
+    scd2_merge,
+    seed_summary,
+)
 from starmart.operators.facts import FACT_COLUMNS, new_fact_lines, order_corrections, resolve_fact_lines, unloaded_orders
 from starmart.operators.quality import (
     GATE_MESSAGES,
@@ -40,6 +48,7 @@ from starmart.operators.staging import (
     stage_employees,
     stage_orders,
     stage_products,
+    stage_replace_by_key,
     stage_shippers,
     staged_sources,
 )
@@ -278,7 +287,10 @@ def run_batch(
     if "orders" in staged:
         with log.step("build_calendar", "dim_date") as st:
             existing = wh.calendar() if wh.snapshot_batch("dim_date") is not None else None
-            cal = build_calendar(spark, src["order_headers"], existing)
+            headers = src["order_headers"]
+            if existing is not None and order_ids is not None:
+                headers = headers.join(order_ids, "order_id", "left_semi")
+            cal = build_calendar(spark, headers, existing)
             st.rows_inserted = wh.write_snapshot("dim_date", cal, batch_id)
         with log.step("load_fact_orders", "fact_orders") as st:
             candidates = resolve_fact_lines(
@@ -370,6 +382,84 @@ def incremental_load(
     )
 
 
+def reload_changed_orders(
+    src: Mapping[str, DataFrame], wh: Warehouse, start: int, end: int | None = None, now: datetime | None = None
+) -> LoadResult:
+    """Load every order anew whose header changed in ``start < version <= end``, as it is now.
+
+    Incremental loads only add lines; this job also takes over later shipped dates, changed lines and removed ones. An
+    order without lines disappears from the fact. Readers see either all of the old lines or all of the new ones.
+    """
+    now, batch_id = load_time(now), wh.next_batch_id()
+    log = RunLog(wh, batch_id)
+    result = LoadResult(batch_id, processed=["orders"])
+    with log.step("replace_staged_orders", "staging/orders") as st:
+        ids = version_window(src["order_headers"], start, end).select("order_id").distinct()
+        wh.write_snapshot("staging/changed_orders", ids, batch_id)
+        ids = wh.read_snapshot("staging/changed_orders", batch_id)
+        touched = [src[t].join(ids, "order_id", "left_semi") for t in ("order_headers", "order_details")]
+        stamps = {"batch_id": F.lit(batch_id).cast("long"), "loaded_at": F.lit(now).cast("timestamp_ntz")}
+        anew = stage_orders(*touched).withColumns(stamps)
+        earlier = wh.snapshot_batch("dim_date")
+        before = anew.limit(0) if earlier is None else wh.read_snapshot("staging/orders", earlier)
+        wh.write_snapshot("staging/orders", stage_replace_by_key(before, anew, ids, "order_id"), batch_id)
+        staged = wh.read_snapshot("staging/orders", batch_id).filter(F.col("batch_id") == batch_id)
+    with log.step("build_calendar", "dim_date") as st:
+        calendar = build_calendar(wh.spark, touched[0], None if earlier is None else wh.calendar())
+        st.rows_inserted = wh.write_snapshot("dim_date", calendar, batch_id)
+    with log.step("replace_fact_orders", "fact_orders") as st:
+        dims = {d: wh.dimension(d) for d in DIM_OF_ENTITY.values()}
+        customers = dims["customer"].join(shared_customer_ids(src["customers"]), "customer_id", "left_anti")
+        lines = resolve_fact_lines(staged, customers, dims["product"], dims["employee"], dims["shipper"], batch_id, now)
+        deleted = wh.fact().join(ids, "order_id", "left_semi").count()
+        result.fact_rows = st.rows_inserted = wh.append_fact(lines, batch_id, replaced=ids)
+        wh.write_corrections(ids.withColumn("replaced", F.lit(True)), batch_id)
+        st.notes = f"deleted {deleted}, inserted {result.fact_rows}"
+    log.flush()
+    with log.step("advance_watermarks", "watermarks") as st:
+        # The next incremental load goes on where the last one ended.
+        result.marks = {"orders": wh.watermarks().get("orders", {}).get("last_row_version", 0)}
+        wh.write_watermarks(result.marks, batch_id, now)
+        st.rows_inserted = 1
+    log.flush()
+    return result
+
+
+def route_customer_changes(changes: DataFrame, wh: Warehouse, now: datetime | None = None) -> DataFrame:
+    """Send changes of known customers to staging and new customers straight into the dimension, in one pass.
+
+    Returns the changes with their ``target``, ``staging`` or ``dimension``. Ids match after trimming and upper-casing.
+    Of several changes that share a new id, the one with the highest version is inserted (then the smallest id as
+    stored). Nothing is validated, and running the job again inserts nothing.
+    """
+    now, batch_id = load_time(now), wh.next_batch_id()
+    log = RunLog(wh, batch_id)
+    dim = wh.dimension("customer")
+    with log.step("route_customers", "staging/routed_customers") as st:
+        keyed = changes.withColumn("_id", F.coalesce(business_key("customer_id"), F.lit("")))
+        known, new = lookup_split(keyed, dim.select(F.col("customer_id").alias("_id")), "_id")
+        newest = Window.partitionBy("_id").orderBy(F.desc("row_version"), "customer_id")
+        first = F.row_number().over(newest) == 1
+        targets = new.withColumn("target", F.when(first, F.lit("dimension")).otherwise(F.lit("staging")))
+        routed = known.withColumn("target", F.lit("staging")).unionByName(targets)
+        st.rows_extracted = wh.write_snapshot("staging/routed_customers", routed, batch_id)
+        routed = wh.read_snapshot("staging/routed_customers", batch_id)
+    with log.step("stage_known_customers", "staging/customers") as st:
+        staged = routed.filter("target = 'staging'").drop("_id", "target")
+        st.rows_inserted = wh.write_snapshot("staging/customers", staged, batch_id)
+    with log.step("insert_new_customers", "dim_customer") as st:
+        added = routed.filter("target = 'dimension'").withColumn("customer_id", F.col("_id"))
+        merged, st.rows_inserted = insert_customers(dim, added, now)
+        wh.write_snapshot("dim_customer", merged, batch_id)
+    log.flush()
+    with log.step("advance_watermarks", "watermarks") as st:
+        stored = wh.watermarks().get("customers", {}).get("last_row_version", 0)
+        wh.write_watermarks({"customers": max(stored, high_water_marks({"changes": changes})["changes"])}, batch_id, now)
+        st.rows_inserted = 1
+    log.flush()
+    return routed.drop("_id")
+
+
 def sync_dimension(
     entity: str,
     src: Mapping[str, DataFrame],

@@ -8,6 +8,8 @@ Layout under one root folder (shared storage on a cluster)::
     loaded_lines/etl_batch_id=N/           product ids appended to each order by batch N
     watermarks/                            one row per entity per finished batch
     execution_log/, error_log/             append-only run logs
+    fact_corrections/etl_batch_id=N/       what earlier lines learn from batch N
+    folds/                                 batches whose corrections the fact holds by now
     source_mirror/<table>/                 change files consumed by the stream
 
 A batch becomes visible only when its watermark rows exist; they are written
@@ -32,7 +34,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from starmart.operators.calendar import CALENDAR_COLUMNS, unknown_date
-from starmart.operators.dimensions import DIM_SCHEMAS, empty_dimension
+from starmart.operators.dimensions import DIM_SCHEMAS, UNKNOWN_KEY, empty_dimension
 from starmart.operators.facts import CORRECTION_SCHEMA, FACT_SCHEMA, with_corrections, with_late_products
 from starmart.operators.quality import QualityGateFailed
 
@@ -244,15 +246,54 @@ class Warehouse:
         df = read_if_exists(self.spark, self.table_path("fact_orders"), FACT_SCHEMA)
         if df is None:
             return self.spark.createDataFrame([], FACT_SCHEMA)
-        lines = df.filter(F.col("etl_batch_id").isin([int(b) for b in committed]))
+        lines = df.filter(F.col("etl_batch_id").isin([int(b) for b in committed]) & F.col("order_id").isNotNull())
+        folded = self._folded_batch()
         # Lines of the batch that wrote the newest products, and of later ones, have seen them all.
         products_of = self.snapshot_batch("dim_product")
-        if products_of is not None and any(int(b) < products_of for b in committed):
+        if products_of is not None and products_of > folded and any(int(b) < products_of for b in committed):
             lines = with_late_products(lines, self.dimension("product"))
+        newer = [b for b in self.committed_batches() if b > folded]
+        fixes = read_if_exists(self.spark, self.table_path("fact_corrections"), CORRECTION_SCHEMA) if newer else None
+        return lines if fixes is None else with_corrections(lines, fixes.filter(F.col("etl_batch_id").isin(newer)))
+
+    def _folded_batch(self) -> int:
+        """The last batch whose corrections are folded into the fact, 0 if there is none."""
+        folds = read_if_exists(self.spark, self.table_path("folds"), "batch_id long")
+        return 0 if folds is None else int(folds.agg(F.max("batch_id")).first()[0] or 0)
+
+    def fold_corrections(self) -> int:
+        """Write all corrections into the fact, so that reading it needs no join; return how many partitions changed.
+
+        Run it between loads, for instance every night. Only partitions with a corrected line are written anew. They are
+        first written in full beside the fact, then put in place of the old ones. Corrections can be applied twice, so a
+        run that stops halfway leaves the fact right once the next one ends.
+        """
+        if not self.committed_batches():
+            return 0
+        last = self.committed_batches()[-1]
+        places = ["etl_batch_id", "order_year"]
+        beside = f"{self.table_path('staging/fact_orders')}/batch_id={last}"
+        path = self.table_path("fact_orders")
         fixes = read_if_exists(self.spark, self.table_path("fact_corrections"), CORRECTION_SCHEMA)
-        if fixes is None:
-            return lines
-        return with_corrections(lines, fixes.filter(F.col("etl_batch_id").isin(self.committed_batches())))
+        stored = self.spark.read.schema(FACT_SCHEMA).parquet(path).filter(F.col("etl_batch_id").isin(self.committed_batches()))
+        touched = stored.filter(F.col("product_key") == UNKNOWN_KEY).select(*places)
+        if fixes is not None:
+            fixed = fixes.filter(F.col("etl_batch_id").isin(self.committed_batches())).select("order_id")
+            touched = touched.unionByName(stored.join(fixed, "order_id", "left_semi").select(*places))
+        touched = touched.distinct().select(*[F.col(c).alias(f"_{c}") for c in places])
+        same = F.col("etl_batch_id").eqNullSafe(F.col("_etl_batch_id")) & F.col("order_year").eqNullSafe(F.col("_order_year"))
+        lines = self.fact().join(touched, same, "left_semi")
+        # A row without an order stands in each partition, so that one that lost all its lines is replaced too.
+        empty = touched.select(
+            *[(F.col(f"_{f.name}") if f.name in places else F.lit(None)).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA]
+        )
+        whole = lines.select(*FACT_SCHEMA.fieldNames()).unionByName(empty)
+        whole.sortWithinPartitions(*places, "order_id").write.mode("overwrite").partitionBy(*places).parquet(beside)
+        written = self.spark.read.schema(FACT_SCHEMA).parquet(beside)
+        ordered = written.sortWithinPartitions(*places, "order_id").write.mode("overwrite").partitionBy(*places)
+        ordered.option("partitionOverwriteMode", "dynamic").parquet(path)
+        self.spark.createDataFrame([(last,)], "batch_id long").coalesce(1).write.mode("append").parquet(self.table_path("folds"))
+        return written.select(*places).distinct().count()
 
     def write_corrections(self, df: DataFrame, batch_id: int) -> int:
         """Write a batch's corrections of orders loaded earlier; return the row count."""
@@ -261,8 +302,11 @@ class Warehouse:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         return _observed(obs, "rows")
 
-    def append_fact(self, df: DataFrame, batch_id: int) -> int:
-        """Write a batch's fact lines, partitioned by order year; return the row count."""
+    def append_fact(self, df: DataFrame, batch_id: int, replaced: DataFrame | None = None) -> int:
+        """Write a batch's fact lines, partitioned by order year; return the row count.
+
+        ``replaced`` holds the ``order_id`` of orders whose earlier lines no longer count.
+        """
         obs = Observation()
         path = f"{self.table_path('fact_orders')}/etl_batch_id={int(batch_id)}"
         (
@@ -278,17 +322,24 @@ class Warehouse:
         )
         appended = self.spark.read.schema(FACT_SCHEMA).parquet(path)
         products = appended.groupBy("order_id").agg(F.collect_set("product_id").alias("products"))
-        products.write.mode("overwrite").parquet(f"{self.table_path('loaded_lines')}/etl_batch_id={int(batch_id)}")
+        if replaced is not None:
+            products = replaced.join(products, "order_id", "left")
+        products.withColumn("replaces", F.lit(replaced is not None)).write.mode("overwrite").parquet(f"{self.table_path('loaded_lines')}/etl_batch_id={int(batch_id)}")
         return _observed(obs, "rows")
 
     def loaded_lines(self) -> DataFrame:
         """``order_id, products``: the product ids of every order's lines in the fact."""
-        schema = "order_id long, products array<long>, etl_batch_id long"
+        schema = "order_id long, products array<long>, replaces boolean, etl_batch_id long"
         df = read_if_exists(self.spark, self.table_path("loaded_lines"), schema)
         if df is None:
-            return self.spark.createDataFrame([], schema).drop("etl_batch_id")
+            return self.spark.createDataFrame([], schema).select("order_id", "products")
         committed = df.filter(F.col("etl_batch_id").isin(self.committed_batches()))
-        return committed.groupBy("order_id").agg(F.flatten(F.collect_list("products")).alias("products"))
+        orders = committed.groupBy("order_id").agg(
+            F.collect_list(F.struct("etl_batch_id", "products")).alias("loads"),
+            F.coalesce(F.max(F.when(F.col("replaces"), F.col("etl_batch_id"))), F.lit(0)).alias("since"),
+        )
+        counted = F.filter("loads", lambda x: (x["etl_batch_id"] >= F.col("since")) & x["products"].isNotNull())
+        return orders.select("order_id", F.flatten(F.transform(counted, lambda x: x["products"])).alias("products"))
 
 
 @dataclass

@@ -21,6 +21,8 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if hasattr(v, "item"):
         return _norm(v.item())
     return v

@@ -16,7 +16,7 @@ QUERIES = reference_queries()
 @pytest.fixture(scope="module")
 def duck(sf001):
     con = duckdb.connect()
-    for t in SOURCE_TABLES:
+    for t in (*SOURCE_TABLES, "customers_later"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t + '.parquet')}')")
     return con
 
