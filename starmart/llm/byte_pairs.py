@@ -29,7 +29,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _WORDS = regex.compile(PATTERN)
 _WIDE_GAP = re.compile(r" (?:\s|(?<=\s ))")
 _PACK_BYTES = 4 << 20
-_PACKS_PER_BLOCK = 3
+_PACKS_PER_BLOCK = 5
 _MOST_PARTS = 50_000
 _MOST_WORDS = 200_000
 _MOST_PLACES = 1000
