@@ -29,7 +29,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _WORDS = regex.compile(PATTERN)
 _WIDE_GAP = re.compile(r" (?:\s|(?<=\s ))")
 _PACK_BYTES = 4 << 20
-_PACKS_PER_BLOCK = 5
+_PACKS_PER_BLOCK = 4
 _MOST_PARTS = 50_000
 _MOST_WORDS = 200_000
 _MOST_PLACES = 1000
@@ -51,6 +51,18 @@ def _word_encoder(content: bytes) -> Callable[[str], bytes]:
     return lambda word: np.array(whole.encode_ordinary(word), dtype="<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def _token_table(content: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(content).items()}
+
+
+def _decoded(ids: pa.Array, content: bytes) -> pa.Array:
+    """The bytes that arrays of ids stand for; null ids give null."""
+    token = _token_table(content)
+    found = (np.frombuffer(x.as_buffer(), dtype="<u4").tolist() if x.is_valid else None for x in ids)
+    return pa.array((None if x is None else b"".join(map(token.__getitem__, x)) for x in found), pa.binary())
+
+
 class _Parts(dict):
     """Results for the parts of a text between single spaces, worked out once for each distinct part.
 
@@ -134,10 +146,13 @@ def _text_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def encode_texts(
-    docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
 ) -> DataFrame:
     """One row per document: ``<id_col>, n_tokens, ids``, the ids as little-endian unsigned 32-bit integers.
 
+    With ``decode``, a column ``decoded`` holds what the ids stand for, as ``decode_ids`` gives it, without sending the
+    ids to a second Python worker.
+
     ``rank_file`` is a path the driver can open; its content, a vocabulary of fixed size, is broadcast. No text is ever
     read as a special token. Null and empty texts have no ids. Rows without an id and repeated rows are encoded like
     any others. Other columns are ignored; an empty table gives an empty result.
@@ -200,7 +215,10 @@ def encode_texts(
                         ids.append(join(_WORDS.findall(text)))
                 sizes = pa.array([len(x) // 4 for x in ids], pa.int64())
                 names = table.column(0).combine_chunks()
-                yield pa.RecordBatch.from_arrays([names, sizes, pa.array(ids, pa.binary())], ["id", "n_tokens", "ids"])
+                columns = [names, sizes, pa.array(ids, pa.binary())]
+                if decode:
+                    columns.append(_decoded(columns[-1], vocabulary.value))
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "ids", "decoded"][: len(columns)])
 
     columns = "block long, place int, pack binary"
     return (
@@ -211,7 +229,7 @@ def encode_texts(
         .union(texts.mapInArrow(_text_packs, columns))
         .repartitionById(parts, F.pmod("block", F.lit(parts)).cast("int"))
         .sortWithinPartitions("block", "place")
-        .mapInArrow(assemble, f"id {kind}, n_tokens long, ids binary")
+        .mapInArrow(assemble, f"id {kind}, n_tokens long, ids binary" + ", decoded binary" * decode)
         .withColumnRenamed("id", id_col)
     )
 
@@ -226,9 +244,7 @@ def decode_ids(encoded: DataFrame, rank_file: str, ids_col: str = "ids", to: str
         vocabulary = spark.sparkContext.broadcast(file.read())
 
     @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
-        token = {rank: token for token, rank in read_ranks(vocabulary.value).items()}
-        found = (np.frombuffer(x.as_buffer(), dtype="<u4").tolist() if x.is_valid else None for x in ids)
-        return pa.array((None if x is None else b"".join(map(token.__getitem__, x)) for x in found), pa.binary())
+    def decoded(ids: pa.Array) -> pa.Array:
+        return _decoded(ids, vocabulary.value)
 
-    return encoded.withColumn(to, decode(F.col(ids_col)))
+    return encoded.withColumn(to, decoded(F.col(ids_col)))

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.byte_pairs import decode_ids, encode_texts
+from starmart.llm.byte_pairs import encode_texts
 from starmart.llm.exact_duplicates import exact_duplicates, single_spaced, text_digest
 from starmart.llm.mixing import mix_sources
 from starmart.llm.near_duplicates import near_duplicates
@@ -57,7 +57,7 @@ def default_rank_file() -> str:
 def encoded_documents(spark: SparkSession, source_dir: str, rank_file: str | None = None) -> DataFrame:
     """Number and digest of the BPE ids of every text, and a digest of what they decode to."""
     ranks = rank_file or default_rank_file()
-    decoded = decode_ids(encode_texts(_table(spark, source_dir, "documents"), ranks), ranks)
+    decoded = encode_texts(_table(spark, source_dir, "documents"), ranks, decode=True)
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

@@ -29,12 +29,12 @@ def test_ids_equal_the_tokenizer_and_decode_to_the_text(docs, rank_file):
         ranks = read_ranks(file.read())
     whole = tiktoken.Encoding("whole", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
-    rows = decode_ids(encode_texts(docs, rank_file), rank_file).collect()
+    rows = decode_ids(encode_texts(docs, rank_file, decode=True), rank_file, to="again").collect()
     assert len(rows) == 504
     for r in rows:
         expected = whole.encode_ordinary(texts[r.doc_id])
         assert np.frombuffer(r.ids, "<u4").tolist() == expected and r.n_tokens == len(expected)
-        assert bytes(r.decoded) == texts[r.doc_id].encode()
+        assert bytes(r.decoded) == bytes(r.again) == texts[r.doc_id].encode()
     assert encode_texts(docs.limit(0), rank_file).count() == 0
 
 
