@@ -17,6 +17,9 @@ date key > 0.
 
 from __future__ import annotations
 
+from itertools import combinations
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,6 +84,28 @@ def per_key_totals(f: DataFrame, key: str) -> DataFrame:
     )
 
 
+def per_product_name(f: DataFrame, wh: Warehouse) -> DataFrame:
+    """Totals per product name and category: ``orders, _rev, _units, _lines, _prices, _priced``.
+
+    Lines are totalled per product key before names are joined, so a hot product stays out of the join. An order can
+    hold several products of one name, which must count once: only lines of such products are joined to their names.
+    """
+    name = ["product_name", "category_name"]
+    prod = wh.dimension("product").select("product_key", *name)
+    totals = f.groupBy("product_key").agg(
+        F.countDistinct("order_id").alias("orders"), F.sum("line_total").alias("_rev"), F.sum("quantity").alias("_units"),
+        F.count(F.lit(1)).alias("_lines"), F.sum("unit_price").alias("_prices"), F.count("unit_price").alias("_priced"),
+    )
+    sharing = prod.withColumn("keys", F.count(F.lit(1)).over(Window.partitionBy(*name))).filter("keys > 1").drop("keys")
+    # Minus the number of times that an order was counted again under the same name.
+    held = f.join(sharing, "product_key").groupBy(*name, "order_id").agg(F.countDistinct("product_key").alias("times"))
+    again = held.filter("times > 1").groupBy(*name).agg((F.count(F.lit(1)) - F.sum("times")).alias("orders"))
+    return (
+        totals.join(prod, "product_key").drop("product_key").unionByName(again, allowMissingColumns=True)
+        .groupBy(*name).agg(*[F.sum(c).alias(c) for c in totals.columns[1:]])
+    )
+
+
 def _rolled() -> list[Column]:
     return [
         F.sum("_orders").cast("long").alias("orders"),
@@ -314,12 +339,9 @@ def category_revenue_share(wh: Warehouse) -> DataFrame:
 
 def top_products_by_name(wh: Warehouse, n: int = 10) -> DataFrame:
     """The ``n`` (product name, category) groups with the highest revenue."""
-    f = _fact(wh)
-    prod = wh.dimension("product").select("product_key", "product_name", "category_name")
-    j = f.join(prod, "product_key")
-    g = j.groupBy("product_name", "category_name").agg(
-        revenue().alias("revenue"), units().alias("units"), orders().alias("orders"),
-        money_div(F.sum("unit_price"), F.count("unit_price")).alias("avg_price"),
+    g = per_product_name(_fact(wh), wh).select(
+        "product_name", "category_name", F.col("_rev").cast(MONEY_TYPE).alias("revenue"),
+        F.col("_units").cast(UNITS_TYPE).alias("units"), "orders", money_div(F.col("_prices").cast(UNITS_TYPE), F.col("_priced")).alias("avg_price"),
     )
     t = _top(g, n, [F.col("revenue").desc(), F.col("product_name").asc(), F.col("category_name").asc()])
     return t.select("rank_no", "product_name", "category_name", "revenue", "units", "orders", "avg_price")
@@ -474,6 +496,28 @@ def core_measures(wh: Warehouse) -> DataFrame:
         *[MEASURES[k]().alias(k) for k in names])
 
 
+def _resolves(df: DataFrame, condition: Column) -> bool:
+    """Whether ``df`` has all columns that the condition names."""
+    try:
+        return bool(df.filter(condition).schema)
+    except AnalysisException:
+        return False
+
+
+def _merged_slices(
+    f: DataFrame, by: tuple[str, ...], measures: tuple[str, ...], subtotals: str | None, sums: list[Column]
+) -> DataFrame:
+    """Measures of totals that carry ``order_bits``, the orders of one ``order_range`` of ids each."""
+    sizes = {None: [len(by)], "rollup": range(len(by) + 1), "cube": range(len(by) + 1)}[subtotals]
+    groups = [g for n in sizes for g in (combinations(by, n) if subtotals == "cube" else [by[:n]])]
+    ranges = f.groupingSets([[*g, "order_range"] for g in groups], *by, "order_range").agg(
+        # The range is in every group, so its own bit, the last one, is always 0.
+        F.shiftright(F.grouping_id(), 1).cast("int").alias("level"), *sums, F.bitmap_count(F.bitmap_or_agg("order_bits")).alias("orders")
+    )
+    aggs = [F.sum("orders").cast("long").alias(m) if m == "orders" else MEASURES[m]().alias(m) for m in measures]
+    return ranges.groupBy("level", *by).agg(*aggs).select(*(["level"] if subtotals else []), *by, *measures)
+
+
 def slice_measures(
     wh: Warehouse,
     by: tuple[str, ...] = ("country", "category_name"),
@@ -489,17 +533,28 @@ def slice_measures(
     for first-attribute subtotals and 3 for the grand total). Date attributes
     come from the calendar through the ``role`` date key (order, required or
     shipped); the unknown date is a group of its own (year 1900). Customer
-    attributes come from the version the fact row points at. Without filters,
-    measures that are sums are first totalled per combination of the keys used,
-    so the joins and the subtotals see those rows instead of every line.
+    attributes come from the version the fact row points at.
+
+    Measures that are sums are first totalled per combination of the keys used,
+    so the joins and the subtotals see those rows instead of every line. The
+    same holds for order counts by dates and shippers, of which there are few:
+    each total carries bitmaps of its orders, which merge without counting an
+    order twice. A filter on the lines' own columns applies before. Only filters
+    on attributes, and order counts by other dimensions, join every line.
     """
     f = _fact(wh)
     needed = {SLICE_ATTRIBUTES[a][0] for a in by}
+    if filters is not None and _resolves(f, filters):
+        f, filters = f.filter(filters), None
     keys = {"customer": "customer_key", "product": "product_key", "employee": "employee_key", "shipper": "shipper_key"}
-    if filters is None and "orders" not in measures:
-        used = [f"date_key_{role}" if d == "date" else keys[d] for d in sorted(needed)]
-        f = f.groupBy(*used).agg(
-            *[F.sum(c).alias(c) for c in ("line_total", "quantity", "discount", "order_total")])
+    sums = [F.sum(c).alias(c) for c in ("line_total", "quantity", "discount", "order_total")]
+    used = [f"date_key_{role}" if d == "date" else keys[d] for d in sorted(needed)]
+    merged = filters is None and "orders" in measures and needed <= {"date", "shipper"}
+    if merged:
+        bits = F.bitmap_construct_agg(F.bitmap_bit_position("order_id")).alias("order_bits")
+        f = f.groupBy(*used, F.bitmap_bucket_number("order_id").alias("order_range")).agg(*sums, bits)
+    elif filters is None and "orders" not in measures:
+        f = f.groupBy(*used).agg(*sums)
     for dim in sorted(needed - {"date"}):
         cols = {SLICE_ATTRIBUTES[a][1]: a for a in by if SLICE_ATTRIBUTES[a][0] == dim}
         d = wh.dimension(dim).select(keys[dim], *[F.col(c).alias(a) for c, a in cols.items()])
@@ -510,6 +565,8 @@ def slice_measures(
         f = f.join(cal.select("date_key", *cols), f[f"date_key_{role}"] == cal["date_key"], "left")
     if filters is not None:
         f = f.filter(filters)
+    if merged:
+        return _merged_slices(f, by, measures, subtotals, sums)
     aggs = [MEASURES[m]().alias(m) for m in measures]
     if subtotals is None:
         return f.groupBy(*by).agg(*aggs)
@@ -555,11 +612,10 @@ def report_top_customers(wh: Warehouse, year: int = 2020, n: int = 10) -> DataFr
 
 def report_product_sales(wh: Warehouse, year: int = 2020) -> DataFrame:
     """One year's sales per product name and category."""
-    f = _of_year(wh, year)
-    prod = wh.dimension("product").select("product_key", "product_name", "category_name")
-    return f.join(prod, "product_key").groupBy("product_name", "category_name").agg(
-        orders().alias("total_orders"), units().alias("units_sold"), revenue().alias("total_revenue"),
-        avg_line().alias("avg_sale"),
+    return per_product_name(_of_year(wh, year), wh).select(
+        "product_name", "category_name", F.col("orders").alias("total_orders"),
+        F.col("_units").cast(UNITS_TYPE).alias("units_sold"), F.col("_rev").cast(MONEY_TYPE).alias("total_revenue"),
+        money_div(F.col("_rev").cast(MONEY_TYPE), F.col("_lines")).alias("avg_sale"),
     )
 
 

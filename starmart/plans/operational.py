@@ -223,8 +223,10 @@ def customer_product_history(src: Mapping[str, DataFrame], customers: Keys = Non
     o = src["order_headers"].select("order_id", ci_key("customer_id").alias("_ok"))
     p = src["products"].select(F.col("product_id").alias("_pid"), "product_name")
     lines = _lines(src)
-    j = c.join(o, c["_ck"] == o["_ok"]).join(lines, "order_id").join(p, F.col("product_id") == p["_pid"])
-    return j.groupBy("customer_id", "product_name").agg(F.sum("quantity").cast("long").alias("total"))
+    # Totals per product id come first, so a product on many lines is one row per customer when names are joined.
+    bought = c.join(o, c["_ck"] == o["_ok"]).join(lines, "order_id").groupBy("customer_id", "product_id")
+    named = bought.agg(F.sum("quantity").alias("quantity")).join(p, F.col("product_id") == p["_pid"])
+    return named.groupBy("customer_id", "product_name").agg(F.sum("quantity").cast("long").alias("total"))
 
 
 def customer_orders(src: Mapping[str, DataFrame], customers: Keys = None) -> DataFrame:

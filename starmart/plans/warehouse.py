@@ -27,8 +27,10 @@ import traceback
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -108,6 +110,12 @@ def _observed(obs: Observation, name: str, default: int = 0) -> int:
     return default if value is None else int(value)
 
 
+def in_batches(ranges: list[tuple[int, int]]) -> Column:
+    """Whether a row's batch lies in one of the ranges; a condition on the partition column, so other batches are not read."""
+    batch = F.col("etl_batch_id")
+    return reduce(or_, [batch.between(first, last) for first, last in ranges], F.lit(False))
+
+
 def _local_path(path: str) -> str | None:
     if path.startswith("file:"):
         return path[len("file:"):]
@@ -141,7 +149,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._marks_cache: list | None = None
+        self._marks_cache: tuple[dict[str, dict], list[tuple[int, int]]] | None = None
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -152,38 +160,48 @@ class Warehouse:
         df = read_if_exists(self.spark, self.table_path("watermarks"), WATERMARK_SCHEMA)
         return df if df is not None else self.spark.createDataFrame([], WATERMARK_SCHEMA)
 
-    def _mark_rows(self) -> list:
-        """All watermark rows, read once and kept until this object writes new ones.
+    def _marks(self) -> tuple[dict[str, dict], list[tuple[int, int]]]:
+        """Latest mark per entity and ranges of committed batches, kept until this object writes new marks.
 
-        The table holds a handful of rows per finished batch, so it is small
-        control data, not warehouse data.
+        Spark sums up the watermark table, so only one row per entity and two per gap between batches come back,
+        however many batches there are.
         """
         if self._marks_cache is None:
-            self._marks_cache = self.watermark_rows().collect()
+            rows = self.watermark_rows()
+            newest = F.max(F.struct("batch_id", "last_row_version", "micro_batch_id")).alias("newest")
+            latest = rows.groupBy("table_name").agg(newest, F.max("micro_batch_id").alias("micro_batch")).collect()
+            marks = {
+                r["table_name"]: {
+                    "last_row_version": int(r["newest"]["last_row_version"] or 0),
+                    "batch_id": int(r["newest"]["batch_id"]),
+                    "micro_batch_id": r["newest"]["micro_batch_id"],
+                    "last_micro_batch": r["micro_batch"],
+                }
+                for r in latest
+            }
+            # A batch opens a range at its id and closes one after it; next to another batch the two cancel out.
+            steps = F.explode(F.create_map("batch_id", F.lit(1), F.col("batch_id") + 1, F.lit(-1))).alias("at", "step")
+            edges = rows.select("batch_id").distinct().select(steps).groupBy("at").agg(F.sum("step").alias("step"))
+            ends = sorted((int(r["at"]), r["step"]) for r in edges.filter("step != 0").collect())
+            starts, stops = [at for at, step in ends if step > 0], [at - 1 for at, step in ends if step < 0]
+            self._marks_cache = marks, list(zip(starts, stops, strict=True))
         return self._marks_cache
 
     def refresh(self) -> None:
         """Forget cached control state (after another writer committed a batch)."""
         self._marks_cache = None
 
-    def committed_batches(self) -> list[int]:
-        """Ids of batches whose watermark rows exist."""
-        return sorted({int(r["batch_id"]) for r in self._mark_rows()})
+    def committed_batches(self) -> list[tuple[int, int]]:
+        """First and last id of every run of batches whose watermark rows exist, in order."""
+        return self._marks()[1]
 
     def watermarks(self) -> dict[str, dict]:
         """Latest stored version, batch and micro-batch per entity."""
-        out: dict[str, dict] = {}
-        for r in sorted(self._mark_rows(), key=lambda r: int(r["batch_id"])):
-            out[r["table_name"]] = {
-                "last_row_version": int(r["last_row_version"] or 0),
-                "batch_id": int(r["batch_id"]),
-                "micro_batch_id": r["micro_batch_id"],
-            }
-        return out
+        return self._marks()[0]
 
     def last_micro_batch(self) -> int | None:
-        ids = [int(r["micro_batch_id"]) for r in self._mark_rows() if r["micro_batch_id"] is not None]
-        return max(ids) if ids else None
+        ids = [int(m["last_micro_batch"]) for m in self.watermarks().values() if m["last_micro_batch"] is not None]
+        return max(ids, default=None)
 
     def execution_log(self) -> DataFrame:
         """The last known state of every step: RUNNING until its final row is written."""
@@ -242,19 +260,19 @@ class Warehouse:
 
     def fact(self, batches: list[int] | None = None) -> DataFrame:
         """Fact lines of committed batches (or of the given batches)."""
-        committed = self.committed_batches() if batches is None else batches
+        committed = self.committed_batches() if batches is None else [(b, b) for b in batches]
         df = read_if_exists(self.spark, self.table_path("fact_orders"), FACT_SCHEMA)
         if df is None:
             return self.spark.createDataFrame([], FACT_SCHEMA)
-        lines = df.filter(F.col("etl_batch_id").isin([int(b) for b in committed]) & F.col("order_id").isNotNull())
+        lines = df.filter(in_batches(committed) & F.col("order_id").isNotNull())
         folded = self._folded_batch()
         # Lines of the batch that wrote the newest products, and of later ones, have seen them all.
         products_of = self.snapshot_batch("dim_product")
-        if products_of is not None and products_of > folded and any(int(b) < products_of for b in committed):
+        if products_of is not None and products_of > folded and any(first < products_of for first, _ in committed):
             lines = with_late_products(lines, self.dimension("product"))
-        newer = [b for b in self.committed_batches() if b > folded]
+        newer = [(max(first, folded + 1), last) for first, last in self.committed_batches() if last > folded]
         fixes = read_if_exists(self.spark, self.table_path("fact_corrections"), CORRECTION_SCHEMA) if newer else None
-        return lines if fixes is None else with_corrections(lines, fixes.filter(F.col("etl_batch_id").isin(newer)))
+        return lines if fixes is None else with_corrections(lines, fixes.filter(in_batches(newer)))
 
     def _folded_batch(self) -> int:
         """The last batch whose corrections are folded into the fact, 0 if there is none."""
@@ -270,15 +288,15 @@ class Warehouse:
         """
         if not self.committed_batches():
             return 0
-        last = self.committed_batches()[-1]
+        last = self.committed_batches()[-1][1]
         places = ["etl_batch_id", "order_year"]
         beside = f"{self.table_path('staging/fact_orders')}/batch_id={last}"
         path = self.table_path("fact_orders")
         fixes = read_if_exists(self.spark, self.table_path("fact_corrections"), CORRECTION_SCHEMA)
-        stored = self.spark.read.schema(FACT_SCHEMA).parquet(path).filter(F.col("etl_batch_id").isin(self.committed_batches()))
+        stored = self.spark.read.schema(FACT_SCHEMA).parquet(path).filter(in_batches(self.committed_batches()))
         touched = stored.filter(F.col("product_key") == UNKNOWN_KEY).select(*places)
         if fixes is not None:
-            fixed = fixes.filter(F.col("etl_batch_id").isin(self.committed_batches())).select("order_id")
+            fixed = fixes.filter(in_batches(self.committed_batches())).select("order_id")
             touched = touched.unionByName(stored.join(fixed, "order_id", "left_semi").select(*places))
         touched = touched.distinct().select(*[F.col(c).alias(f"_{c}") for c in places])
         same = F.col("etl_batch_id").eqNullSafe(F.col("_etl_batch_id")) & F.col("order_year").eqNullSafe(F.col("_order_year"))
@@ -333,7 +351,7 @@ class Warehouse:
         df = read_if_exists(self.spark, self.table_path("loaded_lines"), schema)
         if df is None:
             return self.spark.createDataFrame([], schema).select("order_id", "products")
-        committed = df.filter(F.col("etl_batch_id").isin(self.committed_batches()))
+        committed = df.filter(in_batches(self.committed_batches()))
         orders = committed.groupBy("order_id").agg(
             F.collect_list(F.struct("etl_batch_id", "products")).alias("loads"),
             F.coalesce(F.max(F.when(F.col("replaces"), F.col("etl_batch_id"))), F.lit(0)).alias("since"),
