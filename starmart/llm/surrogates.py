@@ -25,7 +25,7 @@ _LETTER = r"A-Za-zÀ-ÖØ-öø-ɏЀ-ӿ"
 #: A name after a title: initials and a word, then further capitalised words, hyphenated parts and small words between
 #: them. It ends before what is an entity of its own: another title, a secret or an email address.
 _WORD = rf"(?:[{_LETTER}]+(?:['’][{_LETTER}]{{2,}})+|[{_LETTER}]{{2,}})"
-_OTHER = rf"(?!{_WOMAN}|{_MAN}|{_SECRET}|[{_LETTER}\d_.%+-]{{1,64}}+@)"
+_OTHER = rf"(?!{_WOMAN}|{_MAN}|{_SECRET}|[{_LETTER}\d_.%+-]++@)"
 _INITIALS = rf"(?:\p{{Lu}}(?![{_LETTER}'’])\.?[ -]?){{0,4}}"
 _SMALL = r"(?:(?:van|von|vom|zu|zur|der|den|de|del|della|di|da|do|dos|das|du|la|le|ter|ten|bin|ibn|al|el|y|e) ){0,3}"
 _NAME = rf"{_OTHER}{_INITIALS}{_OTHER}{_WORD}(?:-{_WORD}| {_SMALL}{_OTHER}{_INITIALS}{_OTHER}(?=\p{{Lu}}){_WORD}){{0,9}}"
@@ -40,8 +40,8 @@ _PLAIN_PHONE = (
 
 #: What is searched for, in this order. Each pattern can begin at few characters only, so long texts are read quickly.
 ENTITIES = {
-    "secret": _SECRET + r"[\w+/.=~-]{16}[\w+/.=~%$!@#^*:?-]*(?<![.:?!])",
-    "email": rf"(?<![{_LETTER}\d_.%+-])[{_LETTER}\d_.%+-]{{1,64}}+@[{_LETTER}\d-]{{1,63}}(?:\.[{_LETTER}\d-]{{1,63}}){{1,9}}(?<=[{_LETTER}])",
+    "secret": _SECRET + r"[\w+/.=~%$!@#^*:?-]+(?<![.:?!])",
+    "email": rf"(?<![{_LETTER}\d_.%+-])[{_LETTER}\d_.%+-]++@[{_LETTER}\d-]{{1,63}}(?:\.[{_LETTER}\d-]{{1,63}}){{1,9}}(?<=[{_LETTER}])",
     "address": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|" + _PLAIN_PHONE,
     "number": r"(?=\d)(?<![\w.-])(?:(?:\d{4}[ -]?){3}\d{1,7}|\d{3}-\d{2}-\d{4})(?![\w-])",
@@ -49,13 +49,16 @@ ENTITIES = {
     "man": _MAN + _NAME,
 }
 
-#: Given names by gender and script.
+#: Given names by gender, and surnames, by script.
 NAMES = {
     ("woman", "latin"): "anna clara diana elena flora greta helena irene julia karla laura maria nora olga paula rosa sofia teresa vera zoe",
     ("man", "latin"): "adam bruno carl david emil felix georg hugo ivan jonas karl leon martin noah oscar paul robert simon thomas viktor",
     ("woman", "cyrillic"): "анна вера галина дарья елена ирина мария нина ольга софия",
     ("man", "cyrillic"): "антон борис виктор глеб денис егор иван максим олег павел",
+    ("surname", "latin"): "alder birch brook carver dale ferris gable harrow ingram keller linden marlow norden orwin pell quill rowan sorrel tarn weller",
+    ("surname", "cyrillic"): "белых ветренко громыко долгих живаго заречных круглых малыш седых черных",
 }
+_NAMES = ("woman", "man", "surname")
 
 _ANY = "|".join(f"(?:{p})" for p in ENTITIES.values())
 
@@ -74,7 +77,10 @@ def _canonical(kind: Column, value: Column) -> Column:
 
 
 def _surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
-    """A canonical value of the same kind, length and script, from a keyed hash of ``value`` and ``attempt``."""
+    """A canonical value of the same kind and script, from a keyed hash of ``value`` and ``attempt``.
+
+    The first attempt has the length of ``value``. Later ones are longer, so surrogates never run out.
+    """
     stream = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, value, attempt.cast("string")).cast("binary"), 512)
     hexadecimal = value.rlike("^[0-9a-f]+$") & (kind == "secret")
     # As the element of an array, both are worked out once a value and not once a character, of which a secret can have many.
@@ -106,21 +112,25 @@ def _spelled_surrogate(kind: Column, value: Column, attempt: Column, stream: Col
 
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda k: F.pmod(number(k), F.lit(254)) + 1), ".")
     domain_end = F.regexp_extract(value, r"\.\p{L}+$", 0)
-    email = F.concat(spelled(F.substr(value, F.lit(1), F.length(value) - F.length(domain_end))), domain_end)
+    longer = F.repeat(F.lit("a"), attempt)
+    email = F.concat(spelled(F.concat(longer, F.substr(value, F.lit(1), F.length(value) - F.length(domain_end)))), domain_end)
+    # Digits keep their number for some attempts, as most numbers are long enough to differ.
+    digits = F.repeat(F.lit("0"), F.greatest(attempt - 5, F.lit(0)))
     name = F.lit(None).cast("string")
     for (gender, script), names in NAMES.items():
         listed = F.array(*[F.lit(x) for x in names.split()])
         own = F.get(listed, F.pmod(number(F.lit(0)), F.size(listed)))
         # A list has few names: from the second attempt on, an ending in the same script keeps them apart.
-        ending = F.when(attempt > 0, spelled(F.lit("aaa" if script == "latin" else "ааа"))).otherwise("")
+        ending = spelled(F.repeat(F.lit("aaa" if script == "latin" else "ааа"), attempt))
         fits = value.rlike("[а-яё]") if script == "cyrillic" else ~value.rlike("[а-яё]")
         name = F.when((kind == gender) & fits, F.concat(own, ending)).otherwise(name)
     return (
         F.when(kind == "email", email)
         .when(kind == "address", octets)
-        .when(kind == "phone", F.concat(F.left(value, F.lit(1)), spelled(F.substr(value, F.lit(2)))))
-        .when(kind.isin("woman", "man"), name)
-        .otherwise(spelled(value))
+        .when(kind == "phone", F.concat(F.left(value, F.lit(1)), spelled(F.concat(F.substr(value, F.lit(2)), digits))))
+        .when(kind == "number", spelled(F.concat(value, digits)))
+        .when(kind.isin(*_NAMES), name)
+        .otherwise(spelled(F.concat(longer, value)))
     )
 
 
@@ -135,13 +145,13 @@ def _formatted(original: Column, canonical: Column, kind: Column) -> Column:
         )
 
     start = F.struct(F.lit("").alias("out"), canonical.alias("rest"))
-    spaced = F.aggregate(F.split(original, ""), start, fill)["out"]
+    spaced = F.aggregate(F.split(original, ""), start, fill, lambda state: F.concat(state["out"], state["rest"]))
     return (
         F.when(kind.isin("phone", "number"), spaced)
-        .when(kind.isin("woman", "man") & (F.length(original) == 1), F.upper(F.left(canonical, F.lit(1))))
+        .when(kind.isin(*_NAMES) & (F.length(original) == 1), F.upper(F.left(canonical, F.lit(1))))
         .when(original == F.lower(original), canonical)
         .when(original == F.upper(original), F.upper(canonical))
-        .when(kind.isin("woman", "man"), F.initcap(canonical))
+        .when(kind.isin(*_NAMES), F.initcap(canonical))
         .otherwise(canonical)
     )
 
@@ -171,7 +181,8 @@ def replace_personal_data(
 ) -> DataFrame:
     """One row per document: ``<id_col>, <text_col>, n_replaced``, the text with surrogates for all ``ENTITIES``.
 
-    The same key and corpus give the same surrogates. Texts without personal data are returned as they are, null and
+    A surname found after a title is also replaced where it stands alone in the same text; ``n_replaced`` does not count
+    these mentions. The same key and corpus give the same surrogates. Texts without personal data are returned as they are, null and
     empty ones too. Rows without an id and repeated rows are treated like any others. Other columns are ignored; an empty
     table gives an empty result.
     """
@@ -190,10 +201,15 @@ def replace_personal_data(
     # Each part of a name is an entity of its own, so a surname keeps its surrogate with and without a first name.
     rest, named = F.substr("found", F.length("head") + 1), F.col("kind").isin("woman", "man")
     parts = F.when(named, F.regexp_extract_all(rest, F.lit(_PART), F.lit(0))).otherwise(F.array(rest))
-    each = each.select("row", "at", "kind", "head", F.posexplode(parts).alias("part", "piece"))
+    # A first part that another follows is a given name, and tells the gender. All others are surnames, shared by a family.
+    follows = F.get(parts, F.lit(1))
+    each = each.withColumn("given", follows.isNotNull() & ~follows.startswith("-"))
+    each = each.select("row", "at", "kind", "head", "given", F.posexplode(parts).alias("part", "piece"))
     before = F.when(named, F.regexp_extract("piece", f"^[^{_LETTER}]*", 0)).otherwise("")
     each = each.withColumn("head", F.concat(F.when(F.col("part") == 0, F.col("head")).otherwise(""), before))
     each = each.withColumn("original", F.substr("piece", F.length(before) + 1))
+    surname = named & ~((F.col("part") == 0) & F.coalesce("given", F.lit(False)))
+    each = each.withColumn("kind", F.when(surname, "surname").otherwise(F.col("kind")))
     each = each.withColumn("value", _canonical(F.col("kind"), F.col("original")))
     table = surrogate_table(each, key)
     new = F.concat("head", _formatted(F.col("original"), F.col("surrogate"), F.col("kind")))
@@ -201,9 +217,22 @@ def replace_personal_data(
     def in_order(place: str, text: Column) -> Column:
         return F.transform(F.sort_array(F.collect_list(F.struct(place, text.alias("new")))), lambda x: x["new"])
 
-    whole = each.join(table, ["kind", "value"]).groupBy("row", "at").agg(F.array_join(in_order("part", new), "").alias("new"))
-    fresh = whole.groupBy("row").agg(in_order("at", F.col("new")).alias("news"))
+    mention = F.when((F.col("kind") == "surname") & (F.length("original") > 1), F.struct("original", _formatted(F.col("original"), F.col("surrogate"), F.col("kind"))))
+    whole = each.join(table, ["kind", "value"]).groupBy("row", "at").agg(
+        F.array_join(in_order("part", new), "").alias("new"), F.collect_set(mention).alias("surnames")
+    )
+    fresh = whole.groupBy("row").agg(
+        in_order("at", F.col("new")).alias("news"), F.array_distinct(F.flatten(F.collect_list("surnames"))).alias("surnames")
+    )
+    known = F.map_from_entries("surnames")
+
+    def without_names(gap: Column) -> Column:
+        """The text between entities, with the surnames of this text replaced where they stand without a title."""
+        words = F.regexp_extract_all(gap, F.lit(rf"[{_LETTER}]+|[^{_LETTER}]+"), F.lit(0))
+        return F.array_join(F.transform(words, lambda word: F.coalesce(F.try_element_at(known, word), word)), "")
+
     between = F.split("text", _ANY, -1)
+    between = F.when(F.size("surnames") > 0, F.transform(between, without_names)).otherwise(between)
     woven = F.zip_with(between, "news", lambda gap, word: F.concat(gap, F.coalesce(word, F.lit(""))))
     replaced = found.join(fresh, "row").select("id", F.array_join(woven, "").alias("text"), F.size("news").alias("n_replaced"))
     untouched = texts.filter(~touched).withColumn("n_replaced", F.lit(0))
