@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 DICTIONARY_MAGIC = 0x184D2A5D
 SEPARATOR_MAGIC = 0x184D2A50
 _SKIPPABLE = range(0x184D2A50, 0x184D2A60)
-#: An empty skippable frame, all of whose bytes are ASCII, so that Spark's text writer can put it after each record.
+#: An empty skippable frame, all of whose bytes are ASCII, so that Spark's text writer can put it after each archive.
 SEPARATOR = struct.pack("<II", SEPARATOR_MAGIC, 0).decode("ascii")
 
+#: Bytes handed to the decoder at a time.
+_WINDOW = 1 << 16
+
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 
@@ -62,13 +65,15 @@ def write_archives(
     html_col: str = "html",
     least_revisit: int = 0,
     dictionary_pages: int = 200,
+    archive_bytes: int = 16 << 20,
 ) -> None:
     """Write one record for each page to new archives in the folder ``path``.
 
     Of pages with equal payloads of at least ``least_revisit`` bytes, the one with the largest id is a response and the
     others are revisits of it. A null payload is empty, a null url becomes the record's own name. A page without an id gets
     a generated one and is a revisit only of a page that has an id. The dictionary is made of the first 4,000 characters of
-    ``dictionary_pages`` pages chosen by a hash; it only helps compression.
+    ``dictionary_pages`` pages chosen by a hash; it only helps compression. A new archive starts
+    once one has ``archive_bytes``. Repeated rows are written each; other columns are ignored; an empty table gives no record.
     """
     rows = pages.select(
         F.col(id_col).alias("page"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html")
@@ -89,24 +94,32 @@ def write_archives(
     def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         packer = zstandard.ZstdCompressor(dict_data=shared, write_checksum=True)
-        first = [struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary]
+        start = struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary
+        frames, size = [start], 0
+
+        def whole() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([b"".join(frames)], pa.binary())], ["archive"])
+
         for batch in batches:
-            frames = []
             for page, url, html, original in zip(*batch.columns, strict=True):
                 name = page.as_py() if page.is_valid else uuid.uuid4()
                 payload = html.as_buffer().to_pybytes()
                 frames.append(packer.compress(_record(name, url.as_py(), payload, original.as_py(), date)))
-            if frames:
-                yield pa.RecordBatch.from_arrays([pa.array(first + frames, pa.binary())], ["frame"])
-                first = []
+                size += len(frames[-1])
+                if size >= archive_bytes:
+                    yield whole()
+                    frames, size = [start], 0
+        if size:
+            yield whole()
 
     (
         rows.select("*", sha1)
         .join(revisits, F.col("page").eqNullSafe(F.col("copy")) & (F.col("sha1") == F.col("copy_sha1")), "left")
         .select("page", "url", "html", "original")
-        .mapInArrow(archive, "frame binary")
-        .select(F.col("frame").cast("string").alias("value"))
+        .mapInArrow(archive, "archive binary")
+        .select(F.col("archive").cast("string").alias("value"))
         .write.option("lineSep", SEPARATOR)
+        .option("maxRecordsPerFile", 1)
         .text(path)
     )
 
@@ -126,12 +139,14 @@ def _frames(data: bytes) -> Iterator[bytes]:
                 decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
             at += 8 + size
             continue
-        one = decoder.decompressobj()
-        record = one.decompress(view[at:])
-        if not one.eof:
-            raise ValueError(f"the frame at byte {at} is cut off")
-        at = len(view) - len(one.unused_data)
-        yield record
+        one, start, parts = decoder.decompressobj(), at, []
+        while not one.eof:
+            if at >= len(view):
+                raise ValueError(f"the frame at byte {start} is cut off")
+            parts.append(one.decompress(view[at : at + _WINDOW]))
+            at += _WINDOW
+        at = min(at, len(view)) - len(one.unused_data)
+        yield b"".join(parts)
 
 
 def _parse(record: bytes) -> dict[str, object]:
