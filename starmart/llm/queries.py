@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.byte_pairs import encode_texts
-from starmart.llm.exact_duplicates import exact_duplicates, single_spaced, text_digest
+from starmart.llm.exact_duplicates import exact_duplicates
 from starmart.llm.mixing import mix_sources
 from starmart.llm.near_duplicates import near_duplicates
 from starmart.llm.piece_counts import count_pieces
@@ -34,14 +34,8 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exact_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The document kept of every group of equal texts, and a digest of every text."""
-    docs = _table(spark, source_dir, "documents")
-    found = exact_duplicates(docs)
-    text = single_spaced("text")
-    digests = docs.select(F.col("doc_id").alias("id"), F.length(text).alias("n"), text_digest(text).alias("digest"))
-    single = found.filter("text_sha256 is null")
-    read = single.join(digests.dropDuplicates(), single["doc_id"].eqNullSafe(F.col("id")) & (single["length"] == F.col("n")))
-    columns = ["doc_id", "keep_id", "group_size", "kept"]
-    return found.filter("text_sha256 is not null").select(*columns, "text_sha256").union(read.select(*columns, "digest"))
+    found = exact_duplicates(_table(spark, source_dir, "documents"), hash_all=True)
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,7 +86,8 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     write_archives(_table(spark, source_dir, "pages"), folder)
 
     def number(column: str) -> Column:
-        return F.substring_index(column, ":", -1).cast("long")
+        # Pages without an id are written under a generated name, which is no number.
+        return F.substring_index(column, ":", -1).try_cast("long")
 
     return read_archives(spark, folder).select(
         number("record_id").alias("page_id"),

@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 from collections import Counter, defaultdict
@@ -5,6 +6,7 @@ from collections import Counter, defaultdict
 from starmart.llm.components import connected_components
 from starmart.llm.exact_duplicates import exact_duplicates
 from starmart.llm.near_duplicates import near_duplicates
+from starmart.llm.queries import exact_duplicate_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -69,3 +71,10 @@ def test_exact_duplicates_equal_grouping(spark):
     found = exact_duplicates(docs).collect()
     assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in found} == expected and len(found) == 11
     assert exact_duplicates(docs.limit(0)).count() == 0
+
+
+def test_every_row_keeps_its_own_digest(spark, tmp_path):
+    rows = [(1, "a b"), (1, "b a"), (None, "a b"), (None, "b a"), (2, "c"), (2, "c")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = Counter((r.doc_id, r.text_sha256) for r in exact_duplicate_documents(spark, str(tmp_path)).collect())
+    assert got == Counter((i, hashlib.sha256(t.encode()).hexdigest()) for i, t in rows)

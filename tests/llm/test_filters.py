@@ -140,3 +140,33 @@ def test_archives_keep_pages_without_an_id_and_different_pages_of_one_id(spark,
     full = sorted(bytes(r.payload).decode() for r in got if r.record_type == "response")
     assert full == ["alone", "alone", "own", "shared"] and len({r.record_id for r in got}) == 5
     assert [r.refers_to for r in got if r.record_type == "revisit"] == ["urn:page:2"] * 2
+
+
+def test_archives_have_a_size_limit_and_read_in_linear_time(spark, tmp_path):
+    pages = spark.range(3000, numPartitions=1).selectExpr("id page_id", "'u' url", "repeat(sha2(cast(id as string), 512), 20) html")
+    write_archives(pages, str(tmp_path / "a"), archive_bytes=100_000)
+    sizes = [f.stat().st_size for f in (tmp_path / "a").glob("part-*")]
+    assert len(sizes) > 3 and max(sizes) < 2_000_000
+    got = read_archives(spark, str(tmp_path / "a"))
+    assert got.count() == 3000 == got.select("payload_digest").distinct().count()
+    assert read_archives(spark, str(tmp_path / "a")).filter("payload_bytes != 2560").isEmpty()
+
+
+def test_short_addresses_get_longer_surrogates(spark):
+    # All addresses, names and secrets here are made up for the test.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [f"{a}@{b}.com" for a in letters[:20] for b in letters[:20]] + ["x" * 90 + "@mail.example", "password: hunter2", "token=***"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {r.doc_id: r.text for r in replace_personal_data(docs, "k").collect()}
+    assert len(set(new.values())) == len(texts) and not set(new.values()) & set(texts)
+    assert "xxx" not in new[400] and re.fullmatch(r"password: \w{7,}", new[401])
+
+
+def test_surnames_are_replaced_without_their_title(spark):
+    # All names here are made up for the test.
+    texts = ["Mr. Smith left. Smith paid; Smithson and smith did not.", "Mrs. Smith", "Smith"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {r.doc_id: r.text for r in replace_personal_data(docs, "k").collect()}
+    first, again = re.fullmatch(r"Mr\. (\w+) left\. (\w+) paid; Smithson and smith did not\.", new[0]).groups()
+    assert first == again != "Smith" and new[1] == f"Mrs. {first}" and new[2] == "Smith"
+    assert replace_personal_data(docs.limit(0), "k").count() == 0
