@@ -2,12 +2,15 @@
 
 Five stages, each written as Parquet and read back before the next: drop documents of poor quality, drop exact copies,
 drop near copies, take documents so that every source has its share of words, and encode the texts. All stages but the
-last return the columns they are given. Rows without an id are never dropped as copies.
+last return the columns they are given. Rows are told apart by their place in the table, so rows that share an id, or
+have none, are judged one by one; every stage therefore needs a written table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.byte_pairs import encode_texts
@@ -19,10 +22,19 @@ from starmart.llm.queries import default_rank_file, learned_quality
 from starmart.session import new_run_dir
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents that ``judged`` keeps."""
-    dropped = judged.filter(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+def _whole(docs: DataFrame) -> Column:
+    """All columns of a document as one, so that no name clashes with those added beside it."""
+    return F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")
+
+
+def _one_of_each(docs: DataFrame, groups: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The document with the smallest id of each group; ``groups`` gives ``number, group`` of ``number, text``."""
+    number = F.monotonically_increasing_id().alias("number")
+    grouped = groups(docs.select(number, "text")).join(docs.select(number, "doc_id"), "number")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
+    first = grouped.groupBy("group").agg(F.min(rank)["number"].alias("first"), F.count(F.lit(1)).alias("size"))
+    copies = grouped.join(first.filter("size > 1"), "group").filter("number != first").select("number")
+    return docs.select(_whole(docs), number).join(copies, "number", "left_anti").select("row.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -32,12 +44,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without(docs, exact_duplicates(docs))
+    return _one_of_each(docs, lambda rows: exact_duplicates(rows, "number").select("number", F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group linked by 80% equal five-word shingles."""
-    return _without(docs, near_duplicates(docs))
+    return _one_of_each(docs, lambda rows: near_duplicates(rows, "number").select("number", F.col("component_id").alias("group")))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -45,11 +57,12 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
     The one document of a source that the budget cuts is taken if at least half of it fits.
     """
-    mix = mix_sources(docs)
+    # No two documents have the same text by now, so id and text name a document alike in every run.
+    name = F.struct("doc_id", F.xxhash64("text")).alias("name")
+    mix = mix_sources(docs.select(name, "text", "source"), "name")
     copies = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + 0.5)).otherwise(0).cast("int")
-    times = mix.groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max(copies).alias("copies")).filter("copies > 0")
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
-    taken = rows.join(times, F.col("row.doc_id").eqNullSafe(F.col("mixed_id")))
+    times = mix.groupBy(F.col("name").alias("mixed")).agg(F.max(copies).alias("copies")).filter("copies > 0")
+    taken = docs.select(_whole(docs), name).join(times, F.col("name") == F.col("mixed"))
     return taken.select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
 
 
