@@ -171,22 +171,25 @@ def run_batch(
     run_gate: bool = True,
     changed_keys: Mapping[str, DataFrame] | None = None,
     entities: Sequence[str] = ENTITIES,
+    changed_orders: Mapping[str, DataFrame] | None = None,
 ) -> LoadResult:
     """Load one batch for those of ``entities`` whose window ``start < version <= end`` is not empty.
 
     ``starts`` gives each entity's stored watermark; ends are the tables'
     current maxima, fixed before staging. Orders with a line that is not yet in
     the fact are loaded too. With ``changed_keys``, one frame of key values per entity, exactly those
-    rows are staged whatever their version, so rows that arrive late count.
+    rows are staged whatever their version, so rows that arrive late count. Then ``changed_orders`` can name smaller
+    header and line tables that hold all rows of the changed orders.
     """
     spark = wh.spark
+    order_tables = changed_orders or src
     now = load_time(now)
     batch_id = int(batch_id if batch_id is not None else wh.next_batch_id())
     log = RunLog(wh, batch_id)
     result = LoadResult(batch_id)
 
     with log.step("capture_window_ends", "watermarks") as st:
-        ends = high_water_marks({e: src[ROOT_TABLE[e]] for e in entities})
+        ends = high_water_marks({e: (order_tables if e == "orders" else src)[ROOT_TABLE[e]] for e in entities})
         st.notes = ", ".join(f"{e}: {starts.get(e, 0)} -> {ends[e]}" for e in entities)
     todo = [e for e in entities if ends[e] > int(starts.get(e, 0))]
     if changed_keys is not None:
@@ -216,8 +219,8 @@ def run_batch(
     def stage(e: str) -> DataFrame:
         with log.step(f"stage_{e}", f"staging/{e}") as st:
             if e == "orders" and order_ids is not None:
-                touched = [src[t].join(order_ids, "order_id", "left_semi") for t in ("order_headers", "order_details")]
-                df = stage_orders(*touched)
+                tables = [order_tables[t] for t in ("order_headers", "order_details")]
+                df = stage_orders(*[t.join(order_ids, "order_id", "left_semi") for t in tables])
             elif changed_keys is None:
                 df = _stage_entity(e, src, version_window(src[ROOT_TABLE[e]], int(starts.get(e, 0)), ends[e]))
             else:
@@ -287,7 +290,7 @@ def run_batch(
     if "orders" in staged:
         with log.step("build_calendar", "dim_date") as st:
             existing = wh.calendar() if wh.snapshot_batch("dim_date") is not None else None
-            headers = src["order_headers"]
+            headers = order_tables["order_headers"]
             if existing is not None and order_ids is not None:
                 headers = headers.join(order_ids, "order_id", "left_semi")
             cal = build_calendar(spark, headers, existing)
@@ -366,6 +369,7 @@ def incremental_load(
     allowed_countries: Sequence[str] = KNOWN_COUNTRIES,
     micro_batch_id: int | None = None,
     changed_keys: Mapping[str, DataFrame] | None = None,
+    changed_orders: Mapping[str, DataFrame] | None = None,
 ) -> LoadResult:
     """Load only rows changed since the stored watermarks (0 when absent).
 
@@ -378,7 +382,7 @@ def incremental_load(
     starts = {e: int(marks.get(e, {}).get("last_row_version", 0)) for e in ENTITIES}
     return run_batch(
         src, wh, starts, now, batch_id, False, allowed_countries, micro_batch_id,
-        changed_keys=changed_keys,
+        changed_keys=changed_keys, changed_orders=changed_orders,
     )
 
 

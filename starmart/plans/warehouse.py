@@ -10,7 +10,7 @@ Layout under one root folder (shared storage on a cluster)::
     execution_log/, error_log/             append-only run logs
     fact_corrections/etl_batch_id=N/       what earlier lines learn from batch N
     folds/                                 batches whose corrections the fact holds by now
-    source_mirror/<table>/                 change files consumed by the stream
+    source_mirror/table_name=T/part=P/     current source rows, as the stream has seen them
 
 A batch becomes visible only when its watermark rows exist; they are written
 last. A failed batch leaves files nobody reads, and a retry takes a new batch
@@ -102,11 +102,8 @@ ERROR_LOG_SCHEMA = T.StructType(
 
 
 def _observed(obs: Observation, name: str, default: int = 0) -> int:
-    """A metric of an observed write; a write Spark optimized away observed no rows."""
-    try:
-        value = obs.get.get(name)
-    except Exception:
-        return default
+    """A metric of an observed write; a write of no rows that Spark optimized away has none."""
+    value = obs.get.get(name)
     return default if value is None else int(value)
 
 

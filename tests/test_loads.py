@@ -14,8 +14,8 @@ from starmart.plans.loads import full_load, incremental_load
 from starmart.plans.monitoring import revenue_reconciliation
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.reader import SourceTables
-from starmart.sources.schemas import SOURCE_TABLES
-from starmart.streaming.change_load import apply_changes, run_change_load
+from starmart.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from starmart.streaming.change_load import KEYS_PER_PART, apply_changes, merge_into_mirror, mirror_sources, run_change_load
 
 # Columns that do not depend on when a dimension row arrived.
 FIXED = ["order_id", "product_id", "quantity", "unit_price", "discount", "freight", "line_total", "order_total",
@@ -251,3 +251,32 @@ def test_customer_sync_closes_and_reopens_changed_rows(spark, src):
     assert closed.filter(F.col("valid_to") != datetime(2030, 2, 1)).count() == 0
     assert dim.filter("is_current").groupBy("customer_id").count().filter("count > 1").count() == 0
     assert wh.watermarks()["customers"]["last_row_version"] == top + 1
+
+
+def test_mirror_keeps_the_newest_rows_and_leaves_other_partitions_alone(spark):
+    wh = new_wh(spark)
+
+    def change(*rows):
+        orders = spark.createDataFrame(rows, "order_id long, customer_id string, row_version long")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMAS["order_headers"] if f.name not in orders.columns]
+        typed = orders.select("*", *missing).select(*SOURCE_SCHEMAS["order_headers"].fieldNames())
+        return typed.select(F.lit("order_headers").alias("table_name"), F.struct("*").alias("order_headers"))
+
+    def stored():
+        rows = mirror_sources(wh)["order_headers"]
+        return sorted(tuple(r) for r in rows.select("order_id", "customer_id", "row_version").collect())
+
+    def far_files():
+        return {r[0] for r in mirror_sources(wh, {"order_headers": {5}})["order_headers"].select(F.input_file_name()).collect()}
+
+    far = 5 * KEYS_PER_PART
+    assert merge_into_mirror(wh, change((1, "A", 5), (1, "B", 7), (far, "C", 6)), 0) == {"order_headers": {0, 5}}
+    assert stored() == [(1, "B", 7), (far, "C", 6)]
+    files = far_files()
+    # An older version of a known order and a new order; the distant partition keeps its file.
+    later = change((1, "A", 6), (2, "D", 8))
+    assert merge_into_mirror(wh, later, 1) == {"order_headers": {0}}
+    assert merge_into_mirror(wh, later, 1) == {"order_headers": {0}}
+    assert stored() == [(1, "B", 7), (2, "D", 8), (far, "C", 6)]
+    assert far_files() == files
+    assert merge_into_mirror(wh, later.limit(0), 2) == {}
