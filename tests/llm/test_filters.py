@@ -7,7 +7,7 @@ from starmart.llm.mixing import mix_sources
 from starmart.llm.quality import learn_quality, quality_score
 from starmart.llm.quality_rules import judge_texts
 from starmart.llm.surrogates import replace_personal_data
-from starmart.llm.url_filters import UrlRule, judge_urls
+from starmart.llm.url_filters import UrlRule, confirmed_rules, judge_urls, mine_rules
 from starmart.llm.web_archives import read_archives, write_archives
 
 
@@ -65,6 +65,27 @@ def test_listed_rules_and_mined_ones(spark):
     assert got[38] == ("shop.org", "/ads/buy", None, "block")
 
 
+def test_long_equal_addresses_are_mined_quickly_and_odd_rows_are_judged(spark):
+    long = "/".join(f"part{chr(97 + k)}" for k in range(25))
+    rows = [(1, f"http://shop.net/ads/{long}", "x", "y")] * 50 + [(2, f"http://shop.org/ads/{long}", "x", "y"), (None, None, "x", "y")]
+    rows += [(3, "http://far.org/" + "a/" * 50_000, "x", "y")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, host string, verdict string")
+    rules = [UrlRule("block", "net", "/ads/")]
+    got = judge_urls(pages, rules).collect()
+    assert Counter((r.page_id, r.verdict) for r in got) == {(1, "block"): 50, (2, "block"): 1, (None, "allow"): 1, (3, "allow"): 1}
+    assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_mined_rules_must_hold_outside_their_main_host(spark):
+    rows = [("big.net", "block")] * 95 + [("a.net", "allow"), ("b.net", "allow")]
+    labelled = spark.createDataFrame([(["path:buy", f"host:{h}"], v, h) for h, v in rows], "tokens array<string>, verdict string, host string")
+    mined = mine_rules(labelled, 0.02, 0.9)
+    found = {tuple(r.tokens) for r in mined.collect()}
+    kept = {tuple(r.tokens) for r in confirmed_rules(mined, labelled, 0.9).collect()}
+    # Most pages with this path are blocked, but only on one host.
+    assert ("path:buy",) in found and kept == found - {("path:buy",)} and ("host:big.net",) in kept
+
+
 def test_surrogates_keep_identity_and_format(spark):
     # All personal data here is made up for the test.
     text = "Mrs. Smith and Mr. Stone: ann.lee@mail.example, ANN.LEE@MAIL.EXAMPLE, +1 (222) 333-4444, 10.1.2.3"
