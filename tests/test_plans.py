@@ -41,6 +41,11 @@ def test_yearly_reports_prune_the_year_partition(spark, sf001):
     assert "(order_year#" in plan.split("PartitionFilters:")[1].split("\n")[0]
 
 
+def test_order_counts_by_month_need_no_sorted_lines(spark, sf001):
+    plan = plan_of(jobs.measures_by_shipped_month(spark, sf001))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 @pytest.mark.parametrize("name", SOURCE_JOBS)
 def test_source_queries_stay_in_the_jvm(spark, sf001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf001))
