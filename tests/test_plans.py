@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -46,6 +47,12 @@ def test_order_counts_by_month_need_no_sorted_lines(spark, sf001):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_shared_product_names_are_not_shuffled_with_every_order(spark, sf001):
+    plan = plan_of(jobs.top_products_by_name(spark, sf001))
+    assert re.search(r"hashpartitioning\(first_key#\d+L?, order_id#", plan)
+    assert not re.search(r"hashpartitioning\(product_name#\d+, category_name#\d+, order_id#", plan)
+
+
 @pytest.mark.parametrize("name", SOURCE_JOBS)
 def test_source_queries_stay_in_the_jvm(spark, sf001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf001))
