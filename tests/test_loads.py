@@ -280,3 +280,21 @@ def test_mirror_keeps_the_newest_rows_and_leaves_other_partitions_alone(spark):
     assert stored() == [(1, "B", 7), (2, "D", 8), (far, "C", 6)]
     assert far_files() == files
     assert merge_into_mirror(wh, later.limit(0), 2) == {}
+
+
+def test_mirror_partition_is_merged_by_several_tasks(spark):
+    wh = new_wh(spark)
+    columns = [F.col("id").cast(f.dataType) if f.name in ("order_id", "row_version") else F.lit(None).cast(f.dataType)
+               for f in SOURCE_SCHEMAS["order_headers"]]
+    named = [c.alias(name) for c, name in zip(columns, SOURCE_SCHEMAS["order_headers"].fieldNames(), strict=True)]
+    changes = spark.range(200).select(F.lit("order_headers").alias("table_name"), F.struct(*named).alias("order_headers"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        assert merge_into_mirror(wh, changes, 0) == {"order_headers": {0}}
+    finally:
+        spark.conf.set(setting, before)
+    merged = spark.read.option("recursiveFileLookup", "true").parquet(wh.table_path("staging/source_mirror"))
+    assert merged.select(F.input_file_name()).distinct().count() > 1
+    assert mirror_sources(wh)["order_headers"].select("order_id").distinct().count() == 200
