@@ -8,6 +8,7 @@ import pytest
 
 from starmart import jobs
 from starmart.operators.changes import version_window
+from starmart.operators.staging import distinct_lines, distinct_sorted_lines, stage_orders
 
 
 def plan_of(df) -> str:
@@ -24,6 +25,20 @@ def test_version_window_reaches_the_scan(spark, sf001):
     assert "ReadSchema: struct<order_id:bigint,row_version:bigint>" in plan
 
 
+def test_staged_lines_are_sorted_instead_of_hashed(spark, sf001):
+    src = jobs.sources(spark, sf001)
+    assert "Aggregate" not in plan_of(stage_orders(src["order_headers"], src["order_details"]))
+
+
+def test_sorting_drops_the_same_lines_as_distinct(spark):
+    rows = [(1, 7, 2.5, 3, 0.1), (1, 8, 2.5, 3, 0.1), (1, 7, 2.5, 3, 0.1), (1, 7, 2.6, 3, 0.1), (2, 7, None, 3, None),
+            (2, 7, None, 3, None), (2, None, None, None, None), (2, None, None, None, None), (None, 7, 2.5, 3, 0.1)]
+    lines = spark.createDataFrame(rows, "order_id long, product_id long, unit_price double, quantity int, discount double")
+    kept = distinct_sorted_lines(lines).collect()
+    assert len(kept) == 6
+    assert sorted(kept, key=str) == sorted(distinct_lines(lines).collect(), key=str)
+
+
 WAREHOUSE_JOBS = ["revenue_by_quarter", "top_customers", "sales_by_country", "core_measures", "late_shipments",
                   "report_sales_by_year"]
 SOURCE_JOBS = ["invoices", "order_subtotals", "customer_order_lines", "approx_monthly_active_customers",
